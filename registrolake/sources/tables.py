@@ -34,7 +34,8 @@ def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    table = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return table.select(*schema.fieldNames())
 
 
 def snapshot_filter(name: str, stamp: str | dt.datetime):

@@ -29,8 +29,8 @@ from registrolake.operators.relational import (
 )
 from registrolake.plans import layers, reports
 from registrolake.plans.warehouse import (
-    STAGES, Warehouse, build_gold, build_silver_companies, build_silver_partners,
-    load_bronze_companies, load_bronze_partners, replay_run_schedule, run_registry_job,
+    STAGES, Warehouse, backfill_run_schedule, build_gold, build_silver_companies,
+    build_silver_partners, load_bronze_companies, load_bronze_partners, run_registry_job,
 )
 from registrolake.schemas import COMPANY_LAYOUT, FILE_ORDER, PARTNER_LAYOUT, POSITION_COLUMNS
 from registrolake.session import scratch_folder
@@ -80,12 +80,16 @@ def registry_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def replay_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The stored replay of the run schedule over ``data_dir``, run once per session."""
+    """The stored replay of the run schedule over ``data_dir``, run once per session.
+
+    The tables are built by the set-based backfill, which stores the same rows as
+    running the schedule run by run, in one job per table.
+    """
     key = _memo_key(spark, data_dir, "replay")
     if key in _STORED and path_exists(spark, _STORED[key][0]):
         return Warehouse(spark, _STORED[key][0])
     wh = Warehouse(spark, scratch_folder(spark, "replay"))
-    counts = replay_run_schedule(wh, _raw(spark, data_dir, "empresas_brutas"),
+    counts = backfill_run_schedule(wh, _raw(spark, data_dir, "empresas_brutas"),
                                  _raw(spark, data_dir, "socios_brutos"),
                                  _raw(spark, data_dir, "execucoes"))
     _STORED[key] = (wh.root, counts)

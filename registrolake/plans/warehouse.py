@@ -21,7 +21,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from registrolake.functions.codes import decode_size, is_foreign, is_target
 from registrolake.functions.text import null_tokens, printable_ascii
+from registrolake.operators.asof import first_event_at_or_after
+from registrolake.operators.relational import COMPANY_REQUIRED, dedup_keep_first, require_fields
 from registrolake.functions.time import month_label_of, run_ts_text
 from registrolake.plans import layers
 from registrolake.schemas import FILE_ORDER, LAYER_TABLES, POSITION_COLUMNS, ddl_schema, table_path
@@ -254,3 +257,94 @@ def replay_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners: D
         counts += run_registry_job(wh, raw_companies.where(landed), raw_partners.where(landed),
                                    run_ts)
     return counts
+
+
+# Largest schedule the backfill inlines into its plans as a literal list of runs.
+MAX_BACKFILL_RUNS = 10_000
+
+
+def _runs_literal(runs: DataFrame) -> F.Column:
+    ordered = (runs.select(F.col("run_ts").cast("string").alias("t")).where(F.col("t").isNotNull())
+               .distinct().orderBy("t").collect())
+    return F.array(*[F.lit(r["t"]).cast("timestamp_ntz") for r in ordered]) \
+        .cast("array<timestamp_ntz>")
+
+
+def _into_snapshots(df: DataFrame, runs: F.Column, stamp_col: str) -> DataFrame:
+    # A first row belongs to every snapshot from its load's run on.
+    later = F.filter(runs, lambda r: r >= F.col("data_ingestao"))
+    return (df.withColumn(stamp_col, F.explode(later))
+            .withColumn("ano_mes", F.date_format(stamp_col, "yyyy_MM")))
+
+
+def _append_all(wh: Warehouse, name: str, rows: DataFrame) -> int:
+    stored = wh.read(name) if path_exists(wh.spark, wh.path(name)) else None
+    return append_monthly(new_rows(rows, stored, LAYER_TABLES[name][2]), wh.path(name))
+
+
+def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners: DataFrame,
+                          runs: DataFrame) -> list[StageCount]:
+    """Store exactly the tables that replaying the schedule run by run stores, with one
+    job per table instead of five jobs per run.
+
+    * bronze: each raw row belongs to the load of the first distinct run at or after its
+      landing (an as-of lookup), and is stamped with that run;
+    * silver: a key's first row by (load, file order) never changes once it has
+      appeared, so the snapshot of run r is every key's first row whose load is at or
+      before r; the first rows are computed once and copied into each later snapshot;
+    * gold: partners are counted per (company, snapshot) and joined to the company rows
+      of the same snapshot.
+
+    Restart rows of the schedule add nothing; a second backfill appends no rows.
+    Falls back to :func:`replay_run_schedule` for a schedule too long to inline.
+    """
+    distinct = runs.select("run_ts").where(F.col("run_ts").isNotNull()).distinct()
+    if distinct.limit(MAX_BACKFILL_RUNS + 1).count() > MAX_BACKFILL_RUNS:
+        return replay_run_schedule(wh, raw_companies, raw_partners, runs)
+    run_list = _runs_literal(distinct)
+
+    def loads(raw: DataFrame) -> DataFrame:
+        tagged = first_event_at_or_after(raw, "recebido_em", distinct, "run_ts", [])
+        return tagged.where(F.col("run_ts").isNotNull()) \
+            .withColumnRenamed("run_ts", "data_ingestao")
+
+    counts = []
+    bc = layers.bronze_companies(loads(raw_companies), run_ts=None)
+    _reject_on_violations(bc, "bronze.empresas")
+    counts.append(StageCount("bronze.empresas", 0, _append_all(wh, "bronze.empresas", bc)))
+    nulls = raw_partners.where(printable_ascii(null_tokens("cnpj")).isNull()).count()
+    if nulls:
+        raise LoadRejected(f"bronze.socios: load rejected, nothing written: "
+                           f"{{'cnpj_nulo': {nulls}}}")
+    bp = layers.bronze_partners(loads(raw_partners), run_ts=None)
+    counts.append(StageCount("bronze.socios", 0, _append_all(wh, "bronze.socios", bp)))
+
+    order = ("data_ingestao",) + FILE_ORDER
+    companies = dedup_keep_first(require_fields(wh.read("bronze.empresas"), COMPANY_REQUIRED),
+                                 ("cnpj",), order)
+    sc = (_into_snapshots(companies, run_list, "data_processamento")
+          .withColumn("capital_social",
+                      F.coalesce("capital_social", F.lit(0).cast("decimal(18,2)")))
+          .withColumn("porte_descricao", decode_size("cod_porte"))
+          .select(*layers.SILVER_COMPANY_COLUMNS))
+    partners = dedup_keep_first(layers.unmask_partners(wh.read("bronze.socios")),
+                                ("cnpj", "documento_socio"), order)
+    sp = _into_snapshots(partners, run_list, "data_processamento") \
+        .select(*layers.SILVER_PARTNER_COLUMNS)
+    counts.append(StageCount("silver.empresas", 0, _append_all(wh, "silver.empresas", sc)))
+    counts.append(StageCount("silver.socios", 0, _append_all(wh, "silver.socios", sp)))
+
+    key = ["cnpj", "data_processamento"]
+    summary = (wh.read("silver.socios").groupBy(*key)
+               .agg(F.count(F.lit(1)).cast("int").alias("total_socios"),
+                    F.bool_or(is_foreign("pais")).alias("algum_estrangeiro")))
+    gold = (wh.read("silver.empresas").select(*key, "razao_social", "capital_social",
+                                              "cod_porte", "ano_mes")
+            .join(summary, key, "left")
+            .withColumn("total_socios", F.coalesce("total_socios", F.lit(0)))
+            .withColumn("flag_socio_estrangeiro", F.coalesce("algum_estrangeiro", F.lit(False)))
+            .withColumn("doc_alvo", is_target("cod_porte", "total_socios"))
+            .withColumnRenamed("data_processamento", "data_analise")
+            .select(*layers.GOLD_COLUMNS))
+    counts.append(StageCount("gold.empresas", 0, _append_all(wh, "gold.empresas", gold)))
+    return counts

@@ -376,7 +376,6 @@ WHERE o.cnpj IS NULL OR n.cnpj IS NULL
    OR o.flag_socio_estrangeiro IS DISTINCT FROM n.flag_socio_estrangeiro
    OR o.doc_alvo IS DISTINCT FROM n.doc_alvo"""
 WRITE_DATABASE_SQL = GOLD_COMPANIES_SQL
-RESUME_INTERRUPTED_RUN_SQL = GOLD_COMPANIES_SQL
 READ_DATABASE_SQL = standard_run() + (
     "SELECT cnpj, razao_social, natureza_juridica, capital_social, cod_porte, data_ingestao, "
     f"{POSITION} FROM bc")
@@ -448,5 +447,4 @@ STATEMENTS = {
     "streaming_bronze_companies": STREAMING_BRONZE_COMPANIES_SQL,
     "streaming_bronze_partners": STREAMING_BRONZE_PARTNERS_SQL,
     "streaming_registry_report": STREAMING_REGISTRY_REPORT_SQL,
-    "resume_interrupted_run": RESUME_INTERRUPTED_RUN_SQL,
 }

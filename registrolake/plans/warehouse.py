@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from registrolake.functions.codes import decode_size, is_foreign, is_target
 from registrolake.functions.text import null_tokens, printable_ascii
 from registrolake.operators.asof import first_event_at_or_after
-from registrolake.operators.relational import COMPANY_REQUIRED, dedup_keep_first, require_fields
-from registrolake.functions.time import month_label_of, run_ts_text
+from registrolake.operators.relational import (
+    COMPANY_REQUIRED, anti_join_null_safe, dedup_keep_first, require_fields,
+)
+from registrolake.functions.time import month_label_of, run_ts_text, stamp_run
 from registrolake.plans import layers
 from registrolake.schemas import FILE_ORDER, LAYER_TABLES, POSITION_COLUMNS, ddl_schema, table_path
 from registrolake.sinks.append import (
@@ -86,6 +88,39 @@ class Warehouse:
         todo = new_rows(rows, self._stored_snapshot(name, run_ts), key)
         return append_monthly(todo, self.path(name))
 
+    # The ledger records each complete silver snapshot and how many bronze rows it was
+    # built from, so the next run can start from it instead of from all of bronze.
+    def _ledger(self, name: str) -> str:
+        # One folder per table: the two silver stages of a run write concurrently.
+        return f"{self.root}/_ledger/{name}"
+
+    def record_snapshot(self, name: str, run_ts: str, source_rows: int) -> None:
+        """Note that the snapshot ``name`` of ``run_ts`` is complete."""
+        row = [(name, run_ts_text(run_ts), int(source_rows))]
+        (self.spark.createDataFrame(row, "tabela string, run_ts string, linhas_fonte long")
+         .withColumn("run_ts", F.col("run_ts").cast("timestamp_ntz"))
+         .coalesce(1).write.mode("append").parquet(self._ledger(name)))
+
+    def previous_snapshot(self, name: str, run_ts: str) -> tuple[str, int] | None:
+        """The latest complete snapshot of ``name`` stamped before ``run_ts``."""
+        if not path_exists(self.spark, self._ledger(name)):
+            return None
+        row = (self.spark.read.parquet(self._ledger(name))
+               .where((F.col("tabela") == name) & (F.col("run_ts") < stamp_run(run_ts)))
+               .orderBy(F.col("run_ts").desc(), F.col("linhas_fonte").desc())
+               .select(F.col("run_ts").cast("string").alias("t"), "linhas_fonte").first())
+        return (row["t"], row["linhas_fonte"]) if row else None
+
+    def rows_at_or_before(self, name: str, stamp: str) -> int:
+        """Rows of a bronze table stamped at or before ``stamp``. Older months are
+        counted from Parquet footers; only the stamp's own month is scanned."""
+        table = self.read(name)
+        month = month_label_of(stamp)
+        older = table.where(F.col("ano_mes") < month).count()
+        same = table.where((F.col("ano_mes") == month)
+                           & (F.col("data_ingestao") <= stamp_run(stamp))).count()
+        return older + same
+
 
 def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     obs = Observation()
@@ -144,28 +179,67 @@ def _with_positions(df: DataFrame, keep: Sequence[str]) -> DataFrame:
     return out
 
 
-def build_silver_companies(wh: Warehouse, run_ts, keep: str = "first") -> StageCount:
-    """Silver company snapshot of ``run_ts`` from all bronze rows at or before it."""
-    name = "silver.empresas"
-    source = layers.bronze_as_of(wh.read("bronze.empresas"), run_ts)
+def _incremental_base(wh: Warehouse, name: str, bronze: str, run_ts: str):
+    """The previous complete snapshot to start from, when that is exact.
+
+    It is exact when no bronze row stamped at or before it has been added since it
+    was built (bronze is append-only, so equal counts mean equal rows): every later
+    bronze row then sorts after all rows it was built from.
+    """
+    previous = wh.previous_snapshot(name, run_ts)
+    if previous is None:
+        return None
+    stamp, source_rows = previous
+    if wh.rows_at_or_before(bronze, stamp) != source_rows:
+        return None
+    return stamp, source_rows
+
+
+def _build_silver(wh: Warehouse, name: str, bronze_name: str, run_ts: str, transform,
+                  key: Sequence[str], incremental: bool) -> StageCount:
+    source = layers.bronze_as_of(wh.read(bronze_name), run_ts)
     if skip_if_empty(source):
         log.info("%s: bronze is empty at %s, nothing written", name, run_ts)
         return StageCount(name, 0, 0)
-    counted, read_obs = _counted(source)
-    written = wh.append_new(name, layers.silver_companies(counted, run_ts, keep), run_ts)
-    return StageCount(name, observed_rows(read_obs), written)
+    base = _incremental_base(wh, name, bronze_name, run_ts) if incremental else None
+    if base is None:
+        counted, read_obs = _counted(source)
+        snapshot, earlier_rows = transform(counted), 0
+    else:
+        stamp, earlier_rows = base
+        later = source.where((F.col("ano_mes") >= month_label_of(stamp))
+                             & (F.col("data_ingestao") > stamp_run(stamp)))
+        counted, read_obs = _counted(later)
+        previous = wh.snapshot(name, stamp)
+        fresh = anti_join_null_safe(transform(counted), previous, key)
+        snapshot = (previous.withColumn(LAYER_TABLES[name][1], stamp_run(run_ts))
+                    .withColumn("ano_mes", F.lit(month_label_of(run_ts)))
+                    .unionByName(fresh))
+    written = wh.append_new(name, snapshot, run_ts)
+    read = earlier_rows + observed_rows(read_obs)
+    wh.record_snapshot(name, run_ts, read)
+    return StageCount(name, read, written)
+
+
+def build_silver_companies(wh: Warehouse, run_ts, keep: str = "first",
+                           incremental: bool = True) -> StageCount:
+    """Silver company snapshot of ``run_ts`` from all bronze rows at or before it.
+
+    With ``incremental`` (and ``keep='first'``) the snapshot starts from the previous
+    complete one plus the companies first seen since, which gives the same rows as
+    reading all of bronze whenever the ledger shows that to be exact.
+    """
+    return _build_silver(wh, "silver.empresas", "bronze.empresas", run_ts,
+                         lambda rows: layers.silver_companies(rows, run_ts, keep),
+                         ("cnpj",), incremental and keep == "first")
 
 
-def build_silver_partners(wh: Warehouse, run_ts) -> StageCount:
-    """Silver partner snapshot of ``run_ts`` from all bronze rows at or before it."""
-    name = "silver.socios"
-    source = layers.bronze_as_of(wh.read("bronze.socios"), run_ts)
-    if skip_if_empty(source):
-        log.info("%s: bronze is empty at %s, nothing written", name, run_ts)
-        return StageCount(name, 0, 0)
-    counted, read_obs = _counted(source)
-    written = wh.append_new(name, layers.silver_partners(counted, run_ts), run_ts)
-    return StageCount(name, observed_rows(read_obs), written)
+def build_silver_partners(wh: Warehouse, run_ts, incremental: bool = True) -> StageCount:
+    """Silver partner snapshot of ``run_ts`` from all bronze rows at or before it,
+    incremental in the same way as the company snapshot."""
+    return _build_silver(wh, "silver.socios", "bronze.socios", run_ts,
+                         lambda rows: layers.silver_partners(rows, run_ts),
+                         ("cnpj", "documento_socio"), incremental)
 
 
 def build_gold(wh: Warehouse, run_ts) -> StageCount:

@@ -137,3 +137,21 @@ def test_gold_laws(spark, small_dir):
     assert gold.agg(F.sum("total_socios")).first()[0] == with_company
     partnerless = gold.where("total_socios = 0")
     assert partnerless.where("flag_socio_estrangeiro OR doc_alvo").count() == 0
+
+
+def test_incremental_silver_equals_full_history(spark, small_dir, scratch):
+    from registrolake.plans.warehouse import _incremental_base
+
+    wh = Warehouse(spark, scratch)
+    c, p = raw_tables(spark, small_dir)
+    early = F.col("recebido_em") <= F.lit("2025-06-30 23:59:59").cast("timestamp_ntz")
+    run_registry_job(wh, c.where(early), p.where(early), "2025-07-01 00:00:00")
+    run_registry_job(wh, c.where(~early), p.where(~early), "2026-01-01 00:00:00")
+    assert _incremental_base(wh, "silver.empresas", "bronze.empresas",
+                             "2026-01-01 00:00:00")[0] == "2025-07-01 00:00:00"
+    for name, build, table in (("silver.empresas", layers.silver_companies, "bronze.empresas"),
+                               ("silver.socios", layers.silver_partners, "bronze.socios")):
+        stored = wh.snapshot(name, "2026-01-01 00:00:00")
+        full = build(wh.read(table), "2026-01-01 00:00:00")
+        assert stored.count() == full.count()
+        assert stored.exceptAll(full).isEmpty() and full.exceptAll(stored).isEmpty()

@@ -395,6 +395,29 @@ STREAMING_BRONZE_PARTNERS_SQL = _streamed() + "SELECT * EXCLUDE (recebido_em) FR
 STREAMING_REGISTRY_REPORT_SQL = _streamed() + (
     "SELECT cnpj, total_socios AS qtde_socios, flag_socio_estrangeiro, doc_alvo FROM gold")
 
+SIZE_SUMMARY_SQL = standard_run() + """
+SELECT s.porte_descricao, count(*) AS empresas, CAST(sum(g.total_socios) AS BIGINT) AS socios,
+       count(*) FILTER (WHERE g.flag_socio_estrangeiro) AS com_estrangeiro,
+       count(*) FILTER (WHERE g.doc_alvo) AS alvos,
+       CAST(sum(g.capital_social) AS DECIMAL(28,2)) AS capital_total
+FROM gold g JOIN sc s ON g.cnpj = s.cnpj GROUP BY s.porte_descricao"""
+PARTNER_AGE_PROFILE_SQL = standard_run() + """
+SELECT c.porte_descricao, p.faixa_etaria, count(*) AS socios, count(DISTINCT p.cnpj) AS empresas
+FROM sp p JOIN sc c ON p.cnpj = c.cnpj GROUP BY c.porte_descricao, p.faixa_etaria"""
+DELIVERY_AUDIT_SQL = standard_run() + """
+SELECT 'empresas' AS tabela, r.arquivo, r.recebido_em, r.linhas_brutas,
+       COALESCE(b.n, 0) AS linhas_bronze
+FROM (SELECT arquivo, recebido_em, count(*) AS linhas_brutas FROM empresas_brutas
+      GROUP BY arquivo, recebido_em) r
+LEFT JOIN (SELECT arquivo, recebido_em, count(*) AS n FROM bc GROUP BY arquivo, recebido_em) b
+  ON r.arquivo = b.arquivo AND r.recebido_em = b.recebido_em
+UNION ALL
+SELECT 'socios', r.arquivo, r.recebido_em, r.linhas_brutas, COALESCE(b.n, 0)
+FROM (SELECT arquivo, recebido_em, count(*) AS linhas_brutas FROM socios_brutos
+      GROUP BY arquivo, recebido_em) r
+LEFT JOIN (SELECT arquivo, recebido_em, count(*) AS n FROM bp GROUP BY arquivo, recebido_em) b
+  ON r.arquivo = b.arquivo AND r.recebido_em = b.recebido_em"""
+
 # Job name -> statement.
 STATEMENTS = {
     "null_tokens": NULL_TOKENS_SQL,
@@ -447,4 +470,7 @@ STATEMENTS = {
     "streaming_bronze_companies": STREAMING_BRONZE_COMPANIES_SQL,
     "streaming_bronze_partners": STREAMING_BRONZE_PARTNERS_SQL,
     "streaming_registry_report": STREAMING_REGISTRY_REPORT_SQL,
+    "size_summary": SIZE_SUMMARY_SQL,
+    "partner_age_profile": PARTNER_AGE_PROFILE_SQL,
+    "delivery_audit": DELIVERY_AUDIT_SQL,
 }

@@ -511,8 +511,10 @@ def run_write_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     gold = _layers(spark, data_dir)["gold.empresas"]
     url = _derby_url()
-    write_database(spark, gold, url, "gold_empresas", ("cnpj", "data_analise"),
-                   stamp_col="data_analise", properties=DERBY_PROPERTIES)
+    for attempt in (1, 2):
+        added = write_database(spark, gold, url, "gold_empresas", ("cnpj", "data_analise"),
+                               stamp_col="data_analise", properties=DERBY_PROPERTIES)
+        log.info("write %d of the gold snapshot appended %d rows", attempt, added)
     back = (spark.read.format("jdbc").options(url=url, dbtable="gold_empresas",
                                               preferTimestampNTZ="true", **DERBY_PROPERTIES)
             .load())
@@ -571,3 +573,25 @@ def run_streaming_registry_report(spark: SparkSession, data_dir: str) -> DataFra
     build_silver_partners(wh, RUN_TS)
     build_gold(wh, RUN_TS)
     return layers.registry_report(wh.snapshot("gold.empresas", RUN_TS))
+
+
+# ---------------------------------------------------------------- further reports
+
+def run_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies, partners, foreign-partner companies, targets and capital per size."""
+    lay = _layers(spark, data_dir)
+    return reports.size_summary(lay["gold.empresas"], lay["silver.empresas"])
+
+
+def run_partner_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partners and companies per company size and partner age band."""
+    lay = _layers(spark, data_dir)
+    return reports.partner_age_profile(lay["silver.empresas"], lay["silver.socios"])
+
+
+def run_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows against bronze rows loaded per delivery of the standard run."""
+    lay = _layers(spark, data_dir)
+    return reports.delivery_audit(_raw(spark, data_dir, "empresas_brutas"),
+                                  _raw(spark, data_dir, "socios_brutos"),
+                                  lay["bronze.empresas"], lay["bronze.socios"])

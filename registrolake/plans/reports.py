@@ -154,3 +154,41 @@ def any_foreign_by_company(silver_companies: DataFrame, silver_partners: DataFra
     """Per silver company, the OR of the foreign test over its partners (NULL allowed)."""
     summary = partner_summary(silver_partners).select("cnpj", "algum_estrangeiro")
     return silver_companies.select("cnpj").join(summary, "cnpj", "left")
+
+
+def size_summary(gold: DataFrame, silver_companies: DataFrame) -> DataFrame:
+    """Per size label of the gold snapshot: companies, partners, companies with a
+    foreign partner, targets and total share capital."""
+    labelled = gold.join(silver_companies.select("cnpj", "porte_descricao"), "cnpj")
+    return (labelled.groupBy("porte_descricao")
+            .agg(F.count(F.lit(1)).alias("empresas"),
+                 F.sum("total_socios").cast("long").alias("socios"),
+                 F.count_if("flag_socio_estrangeiro").alias("com_estrangeiro"),
+                 F.count_if("doc_alvo").alias("alvos"),
+                 F.sum("capital_social").cast("decimal(28,2)").alias("capital_total")))
+
+
+def partner_age_profile(silver_companies: DataFrame, silver_partners: DataFrame) -> DataFrame:
+    """Partners of silver companies per company size label and partner age band, with
+    the number of distinct companies they belong to."""
+    sized = silver_partners.select("cnpj", "faixa_etaria") \
+        .join(silver_companies.select("cnpj", "porte_descricao"), "cnpj")
+    return (sized.groupBy("porte_descricao", "faixa_etaria")
+            .agg(F.count(F.lit(1)).alias("socios"),
+                 F.count_distinct("cnpj").alias("empresas")))
+
+
+def delivery_audit(raw_companies: DataFrame, raw_partners: DataFrame,
+                   bronze_companies: DataFrame, bronze_partners: DataFrame) -> DataFrame:
+    """Per delivery (table, member, landing time): raw rows and the bronze rows of the
+    load that kept its file position; the gap is what the partner dedup removed."""
+    def audit(raw: DataFrame, bronze: DataFrame, table: str) -> DataFrame:
+        keys = ["arquivo", "recebido_em"]
+        landed = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("linhas_brutas"))
+        loaded = bronze.groupBy(*keys).agg(F.count(F.lit(1)).alias("linhas_bronze"))
+        return (landed.join(loaded, keys, "left")
+                .select(F.lit(table).alias("tabela"), *keys, "linhas_brutas",
+                        F.coalesce("linhas_bronze", F.lit(0)).alias("linhas_bronze")))
+
+    return audit(raw_companies, bronze_companies, "empresas") \
+        .unionByName(audit(raw_partners, bronze_partners, "socios"))

@@ -56,6 +56,9 @@ NEW_SNAPSHOT = RUN_TS
 # Landing time before which no raw row exists: a load of earlier rows is empty.
 EMPTY_BEFORE = "2024-01-01 00:00:00"
 
+# Rejected members named in the log (the rejection itself covers all of them).
+LOGGED_MEMBERS = 100
+
 _STORED: dict[tuple[str, str, str], tuple[str, object]] = {}
 
 
@@ -186,7 +189,7 @@ def run_read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_apply_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company lines named by the seven-field layout; members with a bad width fail."""
     rows, rejected = apply_layout(_split_lines(spark, data_dir), COMPANY_LAYOUT, "EMPRESAS")
-    for r in rejected.collect():
+    for r in rejected.limit(LOGGED_MEMBERS).collect():
         log.warning("member %s rejected: line %d has the wrong width", r["arquivo"],
                     r["primeira_linha"])
     return rows
@@ -199,7 +202,7 @@ def run_check_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _accepted_members(split: DataFrame, prefix: str, layout) -> DataFrame:
     failing = check_raw_lines(split).select("arquivo").distinct()
-    for r in failing.where(F.col("arquivo").startswith(prefix)).collect():
+    for r in failing.where(F.col("arquivo").startswith(prefix)).limit(LOGGED_MEMBERS).collect():
         log.warning("member %s rejected whole: it has failing lines", r["arquivo"])
     members = split.where(F.col("arquivo").startswith(prefix)).join(failing, "arquivo", "left_anti")
     return members.select("arquivo", F.col("num_linha").alias("linha"),

@@ -170,12 +170,16 @@ def size_summary(gold: DataFrame, silver_companies: DataFrame) -> DataFrame:
 
 def partner_age_profile(silver_companies: DataFrame, silver_partners: DataFrame) -> DataFrame:
     """Partners of silver companies per company size label and partner age band, with
-    the number of distinct companies they belong to."""
-    sized = silver_partners.select("cnpj", "faixa_etaria") \
-        .join(silver_companies.select("cnpj", "porte_descricao"), "cnpj")
+    the number of distinct companies they belong to.
+
+    Partners are first counted per (company, age band), so a company with very many
+    partners reaches the join as at most one row per age band.
+    """
+    per_company = silver_partners.groupBy("cnpj", "faixa_etaria") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    sized = per_company.join(silver_companies.select("cnpj", "porte_descricao"), "cnpj")
     return (sized.groupBy("porte_descricao", "faixa_etaria")
-            .agg(F.count(F.lit(1)).alias("socios"),
-                 F.count_distinct("cnpj").alias("empresas")))
+            .agg(F.sum("n").alias("socios"), F.count(F.lit(1)).alias("empresas")))
 
 
 def delivery_audit(raw_companies: DataFrame, raw_partners: DataFrame,

@@ -32,7 +32,9 @@ from registrolake.plans.warehouse import (
     STAGES, Warehouse, backfill_run_schedule, build_gold, build_silver_companies,
     build_silver_partners, load_bronze_companies, load_bronze_partners, run_registry_job,
 )
-from registrolake.schemas import COMPANY_LAYOUT, FILE_ORDER, PARTNER_LAYOUT, POSITION_COLUMNS
+from registrolake.schemas import (
+    COMPANY_LAYOUT, FILE_ORDER, LAYER_TABLES, PARTNER_LAYOUT, POSITION_COLUMNS,
+)
 from registrolake.session import scratch_folder
 from registrolake.sinks.append import append_if_absent, load_violations
 from registrolake.sinks.database import write_database
@@ -399,11 +401,8 @@ def run_append_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule violations of the standard run's two bronze loads before they are written."""
     bc = layers.bronze_companies(_raw(spark, data_dir, "empresas_brutas"), RUN_TS)
     bp = layers.bronze_partners(_raw(spark, data_dir, "socios_brutos"), RUN_TS)
-    return load_violations(bc, "bronze.empresas", ("cnpj",),
-                           ("cnpj", "data_ingestao", "arquivo", "linha", "recebido_em"),
-                           "data_ingestao").unionByName(
-        load_violations(bp, "bronze.socios", ("cnpj",),
-                        ("cnpj", "documento_socio", "data_ingestao"), "data_ingestao"))
+    return load_violations(bc, "bronze.empresas", LAYER_TABLES["bronze.empresas"][2]) \
+        .unionByName(load_violations(bp, "bronze.socios", LAYER_TABLES["bronze.socios"][2]))
 
 
 # ---------------------------------------------------------------- stored runs

@@ -24,13 +24,12 @@ from registrolake.functions.time import month_label, month_label_of, stamp_run
 from registrolake.operators.relational import (
     COMPANY_REQUIRED, PARTNER_REQUIRED, dedup_keep_first, partner_summary, require_fields,
 )
-from registrolake.schemas import COMPANY_LAYOUT, FILE_ORDER, PARTNER_LAYOUT, POSITION_COLUMNS
+from registrolake.schemas import FILE_ORDER, PARTNER_LAYOUT, POSITION_COLUMNS
 
 RunTs = str | dt.datetime
 
 COMPANY_TEXT = ("cnpj", "razao_social", "natureza_juridica", "qualificacao_responsavel",
                 "capital_social", "cod_porte")
-PARTNER_TEXT = tuple(c for c in PARTNER_LAYOUT if c != "data_entrada_sociedade")
 
 BRONZE_COMPANY_COLUMNS = ("cnpj", "razao_social", "natureza_juridica",
                           "qualificacao_responsavel", "capital_social", "cod_porte",
@@ -41,7 +40,6 @@ SILVER_COMPANY_COLUMNS = ("cnpj", "razao_social", "natureza_juridica", "capital_
 SILVER_PARTNER_COLUMNS = PARTNER_LAYOUT + ("data_processamento", "ano_mes")
 GOLD_COLUMNS = ("cnpj", "razao_social", "capital_social", "total_socios",
                 "flag_socio_estrangeiro", "doc_alvo", "data_analise", "ano_mes")
-REPORT_COLUMNS = ("cnpj", "qtde_socios", "flag_socio_estrangeiro", "doc_alvo")
 
 
 def _stamp(df: DataFrame, name: str, run_ts: RunTs | None) -> DataFrame:

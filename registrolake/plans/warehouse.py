@@ -31,7 +31,7 @@ from registrolake.functions.time import month_label_of, run_ts_text, stamp_run
 from registrolake.plans import layers
 from registrolake.schemas import FILE_ORDER, LAYER_TABLES, POSITION_COLUMNS, ddl_schema, table_path
 from registrolake.sinks.append import (
-    LoadRejected, append_monthly, load_violations, new_rows, observed_rows, skip_if_empty,
+    LoadRejected, append_monthly, check_load, new_rows, observed_rows, skip_if_empty,
     stored_rows,
 )
 from registrolake.sources.tables import latest_stamp, path_exists, read_stored, snapshot_filter
@@ -127,13 +127,8 @@ def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def _reject_on_violations(load: DataFrame, name: str, stamp_col: str = "data_ingestao",
-                          keys: Sequence[str] | None = None) -> None:
-    key = tuple(keys) if keys is not None else LAYER_TABLES[name][2]
-    report = load_violations(load, name, ("cnpj",), key, stamp_col).collect()
-    broken = {r["regra"]: r["violacoes"] for r in report if r["violacoes"]}
-    if broken:
-        raise LoadRejected(f"{name}: load rejected, nothing written: {broken}")
+def _reject_on_violations(load: DataFrame, name: str) -> None:
+    check_load(load, name, LAYER_TABLES[name][2])
 
 
 def load_bronze_companies(wh: Warehouse, raw: DataFrame, run_ts,

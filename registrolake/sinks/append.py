@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +23,6 @@ class LoadRejected(RuntimeError):
     """A load broke a required-column or key rule; nothing of it was written."""
 
 
-@dataclass
-class WriteResult:
-    """Rows a stage took in and rows it appended."""
-    read: int
-    written: int
-
-
 def append_monthly(df: DataFrame, path: str, partition_col: str = "ano_mes",
                    observation: Observation | None = None) -> int:
     """Append ``df`` under ``path``, one folder per value of ``partition_col``.
@@ -94,8 +86,8 @@ def append_if_absent(spark: SparkSession, incoming: DataFrame, path: str,
     return todo
 
 
-def load_violations(df: DataFrame, table: str, required: Sequence[str],
-                    keys: Sequence[str], stamp_col: str) -> DataFrame:
+def load_violations(df: DataFrame, table: str, keys: Sequence[str],
+                    stamp_col: str = "data_ingestao") -> DataFrame:
     """Rule violations of a load: NULL cnpj, NULL stamp, and key repeats.
 
     One aggregate over the key columns (NULLs equal) gives all three counts; repeats
@@ -114,18 +106,23 @@ def load_violations(df: DataFrame, table: str, required: Sequence[str],
         .withColumn("violacoes", F.col("violacoes").cast("long"))
 
 
+def check_load(df: DataFrame, table: str, keys: Sequence[str],
+               stamp_col: str = "data_ingestao") -> None:
+    """Raise :class:`LoadRejected` when the load breaks a rule; nothing is written."""
+    report = load_violations(df, table, keys, stamp_col).collect()
+    broken = {r["regra"]: r["violacoes"] for r in report if r["violacoes"]}
+    if broken:
+        raise LoadRejected(f"{table}: load rejected, nothing written: {broken}")
+
+
 def append_checked(df: DataFrame, path: str, table: str, keys: Sequence[str],
-                   stamp_col: str = "data_ingestao", required: Sequence[str] = ("cnpj",),
-                   partition_col: str = "ano_mes",
+                   stamp_col: str = "data_ingestao", partition_col: str = "ano_mes",
                    observation: Observation | None = None) -> int:
-    """Check a load for NULL required columns and repeated keys, then append it.
+    """Check a load for NULL cnpj or stamp and repeated keys, then append it.
 
     Any violation raises :class:`LoadRejected` before anything is written.
     """
-    report = load_violations(df, table, required, keys, stamp_col).collect()
-    broken = {r["regra"]: r["violacoes"] for r in report if r["violacoes"]}
-    if broken:
-        raise LoadRejected(f"{table}: load rejected, nothing written: {broken}")
+    check_load(df, table, keys, stamp_col)
     return append_monthly(df, path, partition_col, observation)
 
 

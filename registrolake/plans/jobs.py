@@ -542,10 +542,12 @@ def run_read_database(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 def _stream_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
+    # Both streams run side by side; each has its own checkpoint and target table.
     wh = Warehouse(spark, scratch_folder(spark, "stream"))
-    for start, name in ((stream_bronze_companies, "bronze.empresas"),
-                        (stream_bronze_partners, "bronze.socios")):
-        query = start(spark, data_dir, wh.path(name), f"{wh.root}/_checkpoints/{name}")
+    started = [start(spark, data_dir, wh.path(name), f"{wh.root}/_checkpoints/{name}")
+               for start, name in ((stream_bronze_companies, "bronze.empresas"),
+                                   (stream_bronze_partners, "bronze.socios"))]
+    for query in started:
         query.awaitTermination()
     return wh
 
@@ -571,9 +573,7 @@ def run_streaming_bronze_partners(spark: SparkSession, data_dir: str) -> DataFra
 def run_streaming_registry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report over the streamed bronze tables, with silver and gold built once."""
     wh = _stream_bronze(spark, data_dir)
-    build_silver_companies(wh, RUN_TS)
-    build_silver_partners(wh, RUN_TS)
-    build_gold(wh, RUN_TS)
+    run_registry_job(wh, None, None, RUN_TS, stages=STAGES[2:])
     return layers.registry_report(wh.snapshot("gold.empresas", RUN_TS))
 
 

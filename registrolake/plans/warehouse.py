@@ -27,14 +27,16 @@ from registrolake.operators.asof import first_event_at_or_after
 from registrolake.operators.relational import (
     COMPANY_REQUIRED, anti_join_null_safe, dedup_keep_first, require_fields,
 )
-from registrolake.functions.time import month_label_of, run_ts_text, stamp_run
+from registrolake.functions.time import month_label_of, run_ts_text, run_ts_value, stamp_run
 from registrolake.plans import layers
 from registrolake.schemas import FILE_ORDER, LAYER_TABLES, POSITION_COLUMNS, ddl_schema, table_path
 from registrolake.sinks.append import (
     LoadRejected, append_monthly, check_load, new_rows, observed_rows, skip_if_empty,
     stored_rows,
 )
-from registrolake.sources.tables import latest_stamp, path_exists, read_stored, snapshot_filter
+from registrolake.sources.tables import (
+    latest_stamp, list_names, path_exists, read_stored, snapshot_filter, touch,
+)
 
 log = logging.getLogger(__name__)
 
@@ -88,28 +90,34 @@ class Warehouse:
         todo = new_rows(rows, self._stored_snapshot(name, run_ts), key)
         return append_monthly(todo, self.path(name))
 
-    # The ledger records each complete silver snapshot and how many bronze rows it was
-    # built from, so the next run can start from it instead of from all of bronze.
+    # The ledger records each complete snapshot and how many source rows it was built
+    # from, as empty marker files named "<stamp>__<rows>" (listing them needs no job).
     def _ledger(self, name: str) -> str:
-        # One folder per table: the two silver stages of a run write concurrently.
         return f"{self.root}/_ledger/{name}"
 
+    def _ledger_entries(self, name: str) -> list[tuple[str, int]]:
+        entries = []
+        for marker in list_names(self.spark, self._ledger(name)):
+            stamp, _, rows = marker.partition("__")
+            if rows.isdigit():
+                entries.append((_stamp_from_marker(stamp), int(rows)))
+        return entries
+
     def record_snapshot(self, name: str, run_ts: str, source_rows: int) -> None:
         """Note that the snapshot ``name`` of ``run_ts`` is complete."""
-        row = [(name, run_ts_text(run_ts), int(source_rows))]
-        (self.spark.createDataFrame(row, "tabela string, run_ts string, linhas_fonte long")
-         .withColumn("run_ts", F.col("run_ts").cast("timestamp_ntz"))
-         .coalesce(1).write.mode("append").parquet(self._ledger(name)))
+        marker = f"{_marker_from_stamp(run_ts_text(run_ts))}__{int(source_rows)}"
+        touch(self.spark, f"{self._ledger(name)}/{marker}")
 
     def previous_snapshot(self, name: str, run_ts: str) -> tuple[str, int] | None:
         """The latest complete snapshot of ``name`` stamped before ``run_ts``."""
-        if not path_exists(self.spark, self._ledger(name)):
-            return None
-        row = (self.spark.read.parquet(self._ledger(name))
-               .where((F.col("tabela") == name) & (F.col("run_ts") < stamp_run(run_ts)))
-               .orderBy(F.col("run_ts").desc(), F.col("linhas_fonte").desc())
-               .select(F.col("run_ts").cast("string").alias("t"), "linhas_fonte").first())
-        return (row["t"], row["linhas_fonte"]) if row else None
+        now = run_ts_value(run_ts)
+        earlier = [e for e in self._ledger_entries(name) if run_ts_value(e[0]) < now]
+        return max(earlier, key=lambda e: (run_ts_value(e[0]), e[1])) if earlier else None
+
+    def is_complete(self, name: str, run_ts: str) -> bool:
+        """Whether the ledger records the snapshot of ``run_ts`` as complete."""
+        now = run_ts_value(run_ts)
+        return any(run_ts_value(e[0]) == now for e in self._ledger_entries(name))
 
     def rows_at_or_before(self, name: str, stamp: str) -> int:
         """Rows of a bronze table stamped at or before ``stamp``. Older months are
@@ -122,6 +130,14 @@ class Warehouse:
         return older + same
 
 
+def _marker_from_stamp(text: str) -> str:
+    return run_ts_value(text).strftime("%Y%m%dT%H%M%S%f")
+
+
+def _stamp_from_marker(marker: str) -> str:
+    return run_ts_text(dt.datetime.strptime(marker, "%Y%m%dT%H%M%S%f"))
+
+
 def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
     obs = Observation()
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -240,11 +256,18 @@ def build_silver_partners(wh: Warehouse, run_ts, incremental: bool = True) -> St
 def build_gold(wh: Warehouse, run_ts) -> StageCount:
     """Gold snapshot of ``run_ts`` from the latest silver snapshots at or before it."""
     name = "gold.empresas"
-    companies = wh.latest("silver.empresas", run_ts)
+
+    def latest(table: str) -> DataFrame:
+        # A complete snapshot of this very run is the latest one at or before it.
+        if wh.is_complete(table, run_ts):
+            return wh.snapshot(table, run_ts)
+        return wh.latest(table, run_ts)
+
+    companies = latest("silver.empresas")
     if skip_if_empty(companies):
         log.info("%s: silver is empty at %s, nothing written", name, run_ts)
         return StageCount(name, 0, 0)
-    partners = wh.latest("silver.socios", run_ts)
+    partners = latest("silver.socios")
     counted, read_obs = _counted(companies)
     written = wh.append_new(name, layers.gold_companies(counted, partners, run_ts), run_ts)
     return StageCount(name, observed_rows(read_obs), written)

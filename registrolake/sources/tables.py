@@ -27,6 +27,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file (and its parent folders); creation is atomic."""
+    hpath, fs = _filesystem(spark, path)
+    fs.create(hpath, True).close()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly under ``folder``; empty when it does not exist."""
+    hpath, fs = _filesystem(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored layer table with its declared schema; empty when never written."""
     ddl = LAYER_TABLES[name][0]

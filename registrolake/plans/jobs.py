@@ -211,20 +211,33 @@ def _accepted_members(split: DataFrame, prefix: str, layout) -> DataFrame:
                           *[F.col("campos")[i].alias(n) for i, n in enumerate(layout)])
 
 
+def _load_from_lines(spark: SparkSession, data_dir: str, prefix: str, layout, load) -> Warehouse:
+    # The split lines feed the check, the load's rule check and the write: split once
+    # and keep them for the duration of the load.
+    split = _split_lines(spark, data_dir).persist()
+    try:
+        rows = _accepted_members(split, prefix, layout)
+        wh = Warehouse(spark, scratch_folder(spark, "lines"))
+        load(wh, rows)
+    finally:
+        split.unpersist()
+    return wh
+
+
 def run_bronze_companies_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed company members of the landed lines, loaded into bronze."""
-    rows = _accepted_members(_split_lines(spark, data_dir), "EMPRESAS", COMPANY_LAYOUT)
-    wh = Warehouse(spark, scratch_folder(spark, "lines"))
-    load_bronze_companies(wh, rows, NEXT_RUN_TS, keep=("arquivo", "linha"))
+    wh = _load_from_lines(spark, data_dir, "EMPRESAS", COMPANY_LAYOUT,
+                          lambda wh, rows: load_bronze_companies(wh, rows, NEXT_RUN_TS,
+                                                                 keep=("arquivo", "linha")))
     return wh.snapshot("bronze.empresas", NEXT_RUN_TS).drop("recebido_em")
 
 
 def run_bronze_partners_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed partner members of the landed lines, deduplicated into bronze."""
-    rows = _accepted_members(_split_lines(spark, data_dir), "SOCIOS", PARTNER_LAYOUT)
-    wh = Warehouse(spark, scratch_folder(spark, "lines"))
-    load_bronze_partners(wh, rows, NEXT_RUN_TS, keep=("arquivo", "linha"),
-                         order=("arquivo", "linha"))
+    wh = _load_from_lines(spark, data_dir, "SOCIOS", PARTNER_LAYOUT,
+                          lambda wh, rows: load_bronze_partners(wh, rows, NEXT_RUN_TS,
+                                                                keep=("arquivo", "linha"),
+                                                                order=("arquivo", "linha")))
     return wh.snapshot("bronze.socios", NEXT_RUN_TS).drop("recebido_em")
 
 

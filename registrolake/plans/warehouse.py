@@ -35,7 +35,8 @@ from registrolake.sinks.append import (
     stored_rows,
 )
 from registrolake.sources.tables import (
-    latest_stamp, list_names, path_exists, read_stored, snapshot_filter, touch,
+    latest_stamp, list_names, path_exists, read_stored, snapshot_filter, spread_small_input,
+    touch,
 )
 
 log = logging.getLogger(__name__)
@@ -155,6 +156,7 @@ def load_bronze_companies(wh: Warehouse, raw: DataFrame, run_ts,
     numbers fail the write job, which then commits nothing.
     """
     name = "bronze.empresas"
+    raw = spread_small_input(raw)
     _reject_on_violations(_with_positions(layers.bronze_companies(raw, run_ts, keep), keep), name)
     counted_raw, read_obs = _counted(raw)
     load = layers.bronze_companies(counted_raw, run_ts, keep)
@@ -171,6 +173,7 @@ def load_bronze_partners(wh: Warehouse, raw: DataFrame, run_ts,
     check, and it reads just the cnpj column.
     """
     name = "bronze.socios"
+    raw = spread_small_input(raw)
     nulls = raw.where(printable_ascii(null_tokens("cnpj")).isNull()).count()
     if nulls:
         raise LoadRejected(f"{name}: load rejected, nothing written: {{'cnpj_nulo': {nulls}}}")
@@ -396,7 +399,8 @@ def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners:
     run_list = _runs_literal(distinct)
 
     def loads(raw: DataFrame) -> DataFrame:
-        tagged = first_event_at_or_after(raw, "recebido_em", distinct, "run_ts", [])
+        tagged = first_event_at_or_after(spread_small_input(raw), "recebido_em", distinct,
+                                         "run_ts", [])
         return tagged.where(F.col("run_ts").isNotNull()) \
             .withColumnRenamed("run_ts", "data_ingestao")
 

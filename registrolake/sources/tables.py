@@ -14,19 +14,22 @@ from registrolake.schemas import LAYER_TABLES, ddl_schema, table_path
 RAW_TABLES = ("empresas_brutas", "socios_brutos", "linhas_brutas", "execucoes")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str,
-               min_tasks: int | None = None) -> DataFrame:
-    """One Parquet table ``name`` stored under ``data_dir`` as ``name.parquet``.
-
-    Cleaning raw records is CPU work done before the first shuffle, so a scan with
-    fewer tasks than ``min_tasks`` (default: the cluster's default parallelism), as a
-    small table in one row group gives, is spread round-robin over that many tasks.
-    Large inputs already scan in at least that many tasks and are left as they are.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One Parquet table ``name`` stored under ``data_dir`` as ``name.parquet``."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread_small_input(df: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Spread an input that scans in fewer than ``min_tasks`` tasks (default: the
+    cluster's default parallelism) round-robin over that many.
+
+    Cleaning raw records is CPU work done before the first shuffle; a small table in
+    one row group would otherwise be cleaned by a single task. Inputs that already scan
+    in at least that many tasks, as any large input does, are returned unchanged.
     """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    wanted = min_tasks if min_tasks is not None else spark.sparkContext.defaultParallelism
+    wanted = min_tasks if min_tasks is not None else df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < wanted:
-        df = df.repartition(wanted)
+        return df.repartition(wanted)
     return df
 
 

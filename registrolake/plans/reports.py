@@ -55,12 +55,12 @@ def foreign_partner_companies(silver_companies: DataFrame, silver_partners: Data
                               domestic: tuple[str, ...] = DOMESTIC_COUNTRIES) -> DataFrame:
     """Companies with a foreign partner: how many, and their distinct countries.
 
-    Countries are first reduced to distinct (company, country) pairs, so the list
-    per company is bounded by the number of countries, not of partners.
+    Foreign partners are first counted per (company, country), so a company with very
+    many partners reaches the join, and its country list, as one row per country.
     """
-    foreign = silver_partners.where(is_foreign("pais", domestic)) \
-        .join(silver_companies.select("cnpj"), "cnpj", "left_semi")
-    per_country = foreign.groupBy("cnpj", "pais").agg(F.count(F.lit(1)).alias("n"))
+    per_country = (silver_partners.where(is_foreign("pais", domestic))
+                   .groupBy("cnpj", "pais").agg(F.count(F.lit(1)).alias("n"))
+                   .join(silver_companies.select("cnpj"), "cnpj", "left_semi"))
     return (per_country.groupBy("cnpj")
             .agg(F.sum("n").cast("int").alias("socios_estrangeiros"),
                  F.array_sort(F.collect_list("pais")).alias("paises")))

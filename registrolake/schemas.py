@@ -93,7 +93,7 @@ LAYER_TABLES = {
 
 def ddl_schema(ddl: str) -> T.StructType:
     """Parse a column list in DDL form into a StructType."""
-    return T._parse_datatype_string(ddl)
+    return T.StructType.fromDDL(ddl)
 
 
 def create_layer_tables(spark: SparkSession, root: str) -> list[str]:

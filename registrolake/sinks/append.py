@@ -90,20 +90,30 @@ def load_violations(df: DataFrame, table: str, keys: Sequence[str],
                     stamp_col: str = "data_ingestao") -> DataFrame:
     """Rule violations of a load: NULL cnpj, NULL stamp, and key repeats.
 
-    One aggregate over the key columns (NULLs equal) gives all three counts; repeats
-    count the rows beyond the first of each key. Rows: tabela, regra, violacoes.
+    Rows: tabela, regra, violacoes; repeats count the rows beyond the first of each key
+    (NULLs equal). The first aggregate shuffles only a 64-bit hash of the key per row,
+    with the NULL counts folded in; only rows whose hash repeats are grouped again by
+    the full key, so collisions never count as repeats.
     """
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    totals = per_key.agg(
-        F.coalesce(F.sum(F.when(F.col("cnpj").isNull(), F.col("n"))), F.lit(0)).alias("cnpj_nulo"),
-        F.coalesce(F.sum(F.when(F.col(stamp_col).isNull(), F.col("n"))), F.lit(0))
-        .alias("data_ingestao_nula"),
-        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("chave_repetida"),
-    )
-    rules = ("cnpj_nulo", "data_ingestao_nula", "chave_repetida")
-    stacked = F.expr("stack(3, " + ", ".join(f"'{r}', {r}" for r in rules) + ") AS (regra, violacoes)")
-    return totals.select(F.lit(table).alias("tabela"), stacked) \
-        .withColumn("violacoes", F.col("violacoes").cast("long"))
+    key_hash = F.xxhash64(*[F.struct(F.col(k).isNull(), F.col(k)) for k in keys])
+    hashed = df.select(key_hash.alias("_h"), *keys)
+    per_hash = hashed.groupBy("_h").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("cnpj").isNull()).alias("cnpj_nulo"),
+        F.count_if(F.col(stamp_col).isNull()).alias("data_ingestao_nula"))
+    totals = per_hash.agg(F.sum("cnpj_nulo").alias("cnpj_nulo"),
+                          F.sum("data_ingestao_nula").alias("data_ingestao_nula"),
+                          F.count_if(F.col("n") > 1).alias("suspeitos")).first()
+    repeated = 0
+    if totals["suspeitos"]:
+        suspects = per_hash.where(F.col("n") > 1).select("_h")
+        repeated = (hashed.join(suspects, "_h", "left_semi").groupBy(*keys)
+                    .agg(F.count(F.lit(1)).alias("n"))
+                    .agg(F.sum(F.col("n") - 1)).first()[0] or 0)
+    rows = [(table, "cnpj_nulo", int(totals["cnpj_nulo"] or 0)),
+            (table, "data_ingestao_nula", int(totals["data_ingestao_nula"] or 0)),
+            (table, "chave_repetida", int(repeated))]
+    return df.sparkSession.createDataFrame(rows, "tabela string, regra string, violacoes bigint")
 
 
 def check_load(df: DataFrame, table: str, keys: Sequence[str],

@@ -155,3 +155,20 @@ def test_incremental_silver_equals_full_history(spark, small_dir, scratch):
         full = build(wh.read(table), "2026-01-01 00:00:00")
         assert stored.count() == full.count()
         assert stored.exceptAll(full).isEmpty() and full.exceptAll(stored).isEmpty()
+
+
+def test_load_violations_counts_exact_repeats(spark):
+    from registrolake.sinks.append import load_violations
+
+    # Made-up load: two exact repeats, one key with a NULL part repeated, one NULL cnpj.
+    rows = [("1", "a", 1), ("1", "a", 1), ("1", "a", 1), ("2", None, 2), ("2", None, 2),
+            (None, "b", 3), ("3", "c", None), ("4", "d", 4)]
+    df = spark.createDataFrame(rows, "cnpj string, doc string, data_ingestao int")
+    got = {r["regra"]: r["violacoes"] for r in
+           load_violations(df, "t", ("cnpj", "doc", "data_ingestao")).collect()}
+    assert got == {"cnpj_nulo": 1, "data_ingestao_nula": 1, "chave_repetida": 3}
+    clean = spark.createDataFrame([("1", "a", 1), ("1", None, 1), (None, "a", 1)],
+                                  "cnpj string, doc string, data_ingestao int")
+    got = {r["regra"]: r["violacoes"] for r in
+           load_violations(clean, "t", ("cnpj", "doc", "data_ingestao")).collect()}
+    assert got == {"cnpj_nulo": 1, "data_ingestao_nula": 0, "chave_repetida": 0}

@@ -40,7 +40,9 @@ from registrolake.sinks.append import append_if_absent, load_violations
 from registrolake.sinks.database import write_database
 from registrolake.sources.database import read_database
 from registrolake.sources.tables import path_exists, read_layer, read_table
-from registrolake.streaming.bronze import stream_bronze_companies, stream_bronze_partners
+from registrolake.streaming.bronze import (
+    stream_bronze_companies, stream_bronze_partners, stream_registry_report,
+)
 
 log = logging.getLogger(__name__)
 
@@ -554,17 +556,6 @@ def run_read_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_bronze(spark: SparkSession, data_dir: str) -> Warehouse:
-    # Both streams run side by side; each has its own checkpoint and target table.
-    wh = Warehouse(spark, scratch_folder(spark, "stream"))
-    started = [start(spark, data_dir, wh.path(name), f"{wh.root}/_checkpoints/{name}")
-               for start, name in ((stream_bronze_companies, "bronze.empresas"),
-                                   (stream_bronze_partners, "bronze.socios"))]
-    for query in started:
-        query.awaitTermination()
-    return wh
-
-
 def run_streaming_bronze_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed company records streamed into bronze, one load per delivery."""
     wh = Warehouse(spark, scratch_folder(spark, "stream"))
@@ -584,10 +575,12 @@ def run_streaming_bronze_partners(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_streaming_registry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report over the streamed bronze tables, with silver and gold built once."""
-    wh = _stream_bronze(spark, data_dir)
-    run_registry_job(wh, None, None, RUN_TS, stages=STAGES[2:])
-    return layers.registry_report(wh.snapshot("gold.empresas", RUN_TS))
+    """The report kept current by one stream of both landing tables: the newest gold
+    snapshot once the stream has caught up."""
+    wh = Warehouse(spark, scratch_folder(spark, "stream"))
+    stream_registry_report(spark, data_dir, wh.root, f"{wh.root}/_checkpoints/report") \
+        .awaitTermination()
+    return layers.registry_report(wh.latest("gold.empresas", "9999-12-31 23:59:59"))
 
 
 # ---------------------------------------------------------------- further reports

@@ -12,11 +12,13 @@ file across micro-batches), which keeps the partner dedup inside one batch.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from registrolake.functions.time import run_ts_text, run_ts_value
 from registrolake.plans import layers
 from registrolake.schemas import RAW_COMPANIES_SCHEMA, RAW_PARTNERS_SCHEMA
 from registrolake.sinks.append import append_monthly, new_rows, stored_rows
@@ -44,11 +46,7 @@ def idempotent_sink(spark: SparkSession, path: str, transform: Callable[[DataFra
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = transform(batch).persist()
         try:
-            months = [r["ano_mes"] for r in rows.select("ano_mes").distinct().collect()]
-            if not months:
-                return
-            stored = stored_rows(spark, path, rows.schema, F.col("ano_mes").isin(months))
-            append_monthly(new_rows(rows, stored, key), path)
+            append_new_keys(spark, path, rows, key)
         finally:
             rows.unpersist()
 
@@ -88,3 +86,82 @@ def stream_bronze_partners(spark: SparkSession, source_dir: str, target: str, ch
     """Stream landed partner records into the bronze partner table."""
     return stream_into_bronze(spark, source_dir, file_glob, RAW_PARTNERS_SCHEMA, target,
                               checkpoint, bronze_partners_by_delivery, PARTNER_KEY, **kwargs)
+
+
+def append_new_keys(spark: SparkSession, path: str, rows: DataFrame,
+                    key: tuple[str, ...]) -> int:
+    """Append the rows whose key is not stored yet, probing only their months."""
+    months = [r["ano_mes"] for r in rows.select("ano_mes").distinct().collect()]
+    if not months:
+        return 0
+    stored = stored_rows(spark, path, rows.schema, F.col("ano_mes").isin(months))
+    return append_monthly(new_rows(rows, stored, key), path)
+
+
+def _as_fields(stream: DataFrame, table: str, layout: tuple[str, ...]) -> DataFrame:
+    return stream.select(F.lit(table).alias("tabela"),
+                         F.array(*[F.col(c) for c in layout]).alias("campos"),
+                         "arquivo", "linha", "recebido_em")
+
+
+def _from_fields(batch: DataFrame, table: str, layout: tuple[str, ...]) -> DataFrame:
+    return batch.where(F.col("tabela") == table).select(
+        *[F.col("campos")[i].alias(c) for i, c in enumerate(layout)],
+        "arquivo", "linha", "recebido_em")
+
+
+def stream_registry_report(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None,
+                           available_now: bool = True):
+    """One stream of both landing tables that keeps the report current.
+
+    Each micro-batch appends its deliveries to the two bronze tables (idempotently),
+    then refreshes silver and gold as of the latest landing time seen so far, so the
+    newest gold snapshot is always the report over everything landed. Silver is
+    incremental from the previous snapshot, so a refresh costs about one snapshot.
+    Returns the started query.
+    """
+    from registrolake.plans.warehouse import STAGES, Warehouse, run_registry_job
+    from registrolake.schemas import COMPANY_LAYOUT, PARTNER_LAYOUT
+
+    wh = Warehouse(spark, root)
+
+    def reader(glob: str, schema):
+        r = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+        if max_files_per_trigger:
+            r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return r.parquet(source_dir)
+
+    both = _as_fields(reader("empresas_brutas*.parquet", RAW_COMPANIES_SCHEMA), "empresas",
+                      COMPANY_LAYOUT).unionByName(
+        _as_fields(reader("socios_brutos*.parquet", RAW_PARTNERS_SCHEMA), "socios",
+                   PARTNER_LAYOUT))
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            latest = batch.agg(F.max("recebido_em").cast("string")).first()[0]
+            if latest is None:
+                return
+            append_new_keys(spark, wh.path("bronze.empresas"),
+                            bronze_companies_by_delivery(_from_fields(batch, "empresas",
+                                                                      COMPANY_LAYOUT)),
+                            COMPANY_KEY)
+            append_new_keys(spark, wh.path("bronze.socios"),
+                            bronze_partners_by_delivery(_from_fields(batch, "socios",
+                                                                     PARTNER_LAYOUT)),
+                            PARTNER_KEY)
+        finally:
+            batch.unpersist()
+        # Each refresh is a new snapshot stamped after the previous one, even when a
+        # late file lands rows older than the last refresh.
+        as_of = run_ts_value(latest)
+        previous = wh.previous_snapshot("silver.empresas", "9999-12-31 23:59:59")
+        if previous and run_ts_value(previous[0]) >= as_of:
+            as_of = run_ts_value(previous[0]) + dt.timedelta(microseconds=1)
+        run_registry_job(wh, None, None, run_ts_text(as_of), stages=STAGES[2:])
+
+    writer = (both.writeStream.foreachBatch(refresh)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

@@ -54,3 +54,33 @@ def test_company_stream_matches_batch(spark, small_dir, scratch):
     expected = layers.bronze_companies(raw.withColumn("data_ingestao", F.col("recebido_em")), None)
     stored = stored.select(*expected.columns)
     assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+
+
+def test_report_stream_stays_current_and_restarts(spark, small_dir, scratch):
+    from registrolake.plans.warehouse import Warehouse
+    from registrolake.streaming.bronze import stream_registry_report
+
+    c = read_table(spark, small_dir, "empresas_brutas")
+    p = read_table(spark, small_dir, "socios_brutos")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    months = sorted(r[0] for r in c.select(F.date_format("recebido_em", "yyyy_MM"))
+                    .distinct().collect())
+    half = len(months) // 2
+    root, checkpoint = os.path.join(scratch, "wh"), os.path.join(scratch, "cp")
+    wh = Warehouse(spark, root)
+    # Later half first: the second landing holds older rows, as a late file would.
+    land(c, landing, "empresas_brutas_b", months[half:])
+    land(p, landing, "socios_brutos_b", months[half:])
+    stream_registry_report(spark, landing, root, checkpoint).awaitTermination()
+    land(c, landing, "empresas_brutas_a", months[:half])
+    land(p, landing, "socios_brutos_a", months[:half])
+    for _ in range(2):
+        stream_registry_report(spark, landing, root, checkpoint).awaitTermination()
+    current = layers.registry_report(wh.latest("gold.empresas", "9999-12-31 23:59:59"))
+    bc = layers.bronze_companies(c.withColumn("data_ingestao", F.col("recebido_em")), None)
+    bp = layers.bronze_partners(p.withColumn("data_ingestao", F.col("recebido_em")), None)
+    run_ts = "2026-01-01 00:00:00"
+    expected = layers.registry_report(layers.gold_companies(
+        layers.silver_companies(bc, run_ts), layers.silver_partners(bp, run_ts), run_ts))
+    assert current.exceptAll(expected).isEmpty() and expected.exceptAll(current).isEmpty()

@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from registrolake.functions.codes import decode_size, is_foreign, is_target
 from registrolake.functions.text import null_tokens, printable_ascii
+from registrolake.functions.time import month_label_of, run_ts_text, run_ts_value, stamp_run
 from registrolake.operators.asof import first_event_at_or_after
 from registrolake.operators.relational import (
     COMPANY_REQUIRED, anti_join_null_safe, dedup_keep_first, require_fields,
 )
-from registrolake.functions.time import month_label_of, run_ts_text, run_ts_value, stamp_run
 from registrolake.plans import layers
 from registrolake.schemas import FILE_ORDER, LAYER_TABLES, POSITION_COLUMNS, ddl_schema, table_path
 from registrolake.sinks.append import (
@@ -372,6 +372,22 @@ def _into_snapshots(df: DataFrame, runs: F.Column, stamp_col: str) -> DataFrame:
             .withColumn("ano_mes", F.date_format(stamp_col, "yyyy_MM")))
 
 
+def _record_backfilled(wh: Warehouse, silver: str, bronze: str, runs: DataFrame) -> None:
+    # Ledger markers for the backfilled snapshots, so later runs can start from them:
+    # bronze rows per load stamp (one row per run), accumulated in stamp order.
+    per_load = {r["t"]: r["n"] for r in wh.read(bronze).groupBy(
+        F.col("data_ingestao").cast("string").alias("t")).agg(F.count(F.lit(1)).alias("n"))
+        .collect()}
+    stamps = sorted((run_ts_value(r["t"]) for r in runs.select(
+        F.col("run_ts").cast("string").alias("t")).collect()))
+    per_load = {run_ts_value(t): n for t, n in per_load.items()}
+    total = 0
+    for stamp in stamps:
+        total += per_load.get(stamp, 0)
+        if total:
+            wh.record_snapshot(silver, run_ts_text(stamp), total)
+
+
 def _append_all(wh: Warehouse, name: str, rows: DataFrame) -> int:
     stored = wh.read(name) if path_exists(wh.spark, wh.path(name)) else None
     return append_monthly(new_rows(rows, stored, LAYER_TABLES[name][2]), wh.path(name))
@@ -429,6 +445,9 @@ def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners:
         .select(*layers.SILVER_PARTNER_COLUMNS)
     counts.append(StageCount("silver.empresas", 0, _append_all(wh, "silver.empresas", sc)))
     counts.append(StageCount("silver.socios", 0, _append_all(wh, "silver.socios", sp)))
+    for silver, bronze in (("silver.empresas", "bronze.empresas"),
+                           ("silver.socios", "bronze.socios")):
+        _record_backfilled(wh, silver, bronze, distinct)
 
     key = ["cnpj", "data_processamento"]
     summary = (wh.read("silver.socios").groupBy(*key)

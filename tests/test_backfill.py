@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from registrolake.plans.warehouse import (
-    STAGES, Warehouse, backfill_run_schedule, replay_run_schedule,
+    STAGES, Warehouse, _incremental_base, backfill_run_schedule, replay_run_schedule,
 )
 from registrolake.sources.tables import read_table
 
@@ -24,3 +24,9 @@ def test_backfill_equals_replay(spark, small_dir, scratch):
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
     again = backfill_run_schedule(batched, c, p, runs)
     assert [s.linhas_gravadas for s in again] == [0] * 5
+    for name, bronze in (("silver.empresas", "bronze.empresas"),
+                         ("silver.socios", "bronze.socios")):
+        assert _incremental_base(batched, name, bronze, "2026-02-01 00:00:00") == \
+            _incremental_base(looped, name, bronze, "2026-02-01 00:00:00")
+        assert _incremental_base(batched, name, bronze, "2026-02-01 00:00:00")[0] == \
+            "2026-01-01 00:00:00"

@@ -39,7 +39,7 @@ from registrolake.session import scratch_folder
 from registrolake.sinks.append import append_if_absent, load_violations
 from registrolake.sinks.database import write_database
 from registrolake.sources.database import read_database
-from registrolake.sources.tables import path_exists, read_layer, read_table
+from registrolake.sources.tables import path_exists, read_layer, read_table, spread_small_input
 from registrolake.streaming.bronze import (
     stream_bronze_companies, stream_bronze_partners, stream_registry_report,
 )
@@ -70,6 +70,12 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _raw_to_load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    # Raw records about to be cleaned and loaded: a small table scanned in one task is
+    # spread over the cluster's cores first.
+    return spread_small_input(read_table(spark, data_dir, name))
+
+
 def _memo_key(spark: SparkSession, data_dir: str, kind: str) -> tuple[str, str, str]:
     return (spark.sparkContext.applicationId, os.path.realpath(data_dir), kind)
 
@@ -80,8 +86,8 @@ def registry_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     if key in _STORED and path_exists(spark, _STORED[key][0]):
         return Warehouse(spark, _STORED[key][0])
     wh = Warehouse(spark, scratch_folder(spark, "registry"))
-    counts = run_registry_job(wh, _raw(spark, data_dir, "empresas_brutas"),
-                              _raw(spark, data_dir, "socios_brutos"), RUN_TS)
+    counts = run_registry_job(wh, _raw_to_load(spark, data_dir, "empresas_brutas"),
+                              _raw_to_load(spark, data_dir, "socios_brutos"), RUN_TS)
     _STORED[key] = (wh.root, counts)
     return wh
 
@@ -96,8 +102,8 @@ def replay_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     if key in _STORED and path_exists(spark, _STORED[key][0]):
         return Warehouse(spark, _STORED[key][0])
     wh = Warehouse(spark, scratch_folder(spark, "replay"))
-    counts = backfill_run_schedule(wh, _raw(spark, data_dir, "empresas_brutas"),
-                                 _raw(spark, data_dir, "socios_brutos"),
+    counts = backfill_run_schedule(wh, _raw_to_load(spark, data_dir, "empresas_brutas"),
+                                 _raw_to_load(spark, data_dir, "socios_brutos"),
                                  _raw(spark, data_dir, "execucoes"))
     _STORED[key] = (wh.root, counts)
     return wh
@@ -273,8 +279,8 @@ def run_gold_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_registry_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end run from the raw records to the report, writing every layer."""
     wh = Warehouse(spark, scratch_folder(spark, "registry"))
-    counts = run_registry_job(wh, _raw(spark, data_dir, "empresas_brutas"),
-                              _raw(spark, data_dir, "socios_brutos"), RUN_TS)
+    counts = run_registry_job(wh, _raw_to_load(spark, data_dir, "empresas_brutas"),
+                              _raw_to_load(spark, data_dir, "socios_brutos"), RUN_TS)
     _STORED[_memo_key(spark, data_dir, "registry")] = (wh.root, counts)
     return layers.registry_report(wh.snapshot("gold.empresas", RUN_TS))
 
@@ -456,7 +462,8 @@ def _table_counts(wh: Warehouse) -> dict[str, int]:
 def run_rerun_same_run_ts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of every table after a run and after rerunning the same run_ts."""
     wh = Warehouse(spark, scratch_folder(spark, "rerun"))
-    c, p = _raw(spark, data_dir, "empresas_brutas"), _raw(spark, data_dir, "socios_brutos")
+    c = _raw_to_load(spark, data_dir, "empresas_brutas")
+    p = _raw_to_load(spark, data_dir, "socios_brutos")
     run_registry_job(wh, c, p, RUN_TS)
     before = _table_counts(wh)
     run_registry_job(wh, c, p, RUN_TS)
@@ -476,7 +483,8 @@ def _same_snapshot(wh: Warehouse, name: str, first: str, second: str) -> bool:
 def run_repeat_run_later_ts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same input run again later: every table doubles, snapshots stay equal."""
     wh = Warehouse(spark, scratch_folder(spark, "repeat"))
-    c, p = _raw(spark, data_dir, "empresas_brutas"), _raw(spark, data_dir, "socios_brutos")
+    c = _raw_to_load(spark, data_dir, "empresas_brutas")
+    p = _raw_to_load(spark, data_dir, "socios_brutos")
     run_registry_job(wh, c, p, RUN_TS)
     run_registry_job(wh, c, p, NEXT_RUN_TS)
     counts = _table_counts(wh)

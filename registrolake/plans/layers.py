@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrolake.functions.codes import decode_size, is_target
+from registrolake.functions.codes import DOMESTIC_COUNTRIES, decode_size, is_target
 from registrolake.functions.parse import parse_date_or_null, parse_decimal_comma, parse_int_code
 from registrolake.functions.text import null_tokens, printable_ascii, strip_mask, strip_whitespace
 from registrolake.functions.time import month_label, month_label_of, stamp_run
@@ -71,22 +71,24 @@ def bronze_companies(raw: DataFrame, run_ts: RunTs | None,
     return _stamp(typed, "data_ingestao", run_ts).select(*BRONZE_COMPANY_COLUMNS, *keep)
 
 
-def clean_partner_fields(raw: DataFrame, keep: Sequence[str] = POSITION_COLUMNS) -> DataFrame:
-    """Null tokens on every partner field; the joining date parsed; other text made
-    printable ASCII and trimmed. No dedup."""
+def clean_partner_fields(raw: DataFrame, keep: Sequence[str] = POSITION_COLUMNS,
+                         date_pattern: str = "yyyyMMdd") -> DataFrame:
+    """Null tokens on every partner field; the joining date parsed with
+    ``date_pattern``; other text made printable ASCII and trimmed. No dedup."""
     return raw.select(
-        *[(parse_date_or_null(null_tokens(c)) if c == "data_entrada_sociedade"
+        *[(parse_date_or_null(null_tokens(c), date_pattern) if c == "data_entrada_sociedade"
            else printable_ascii(null_tokens(c))).alias(c) for c in PARTNER_LAYOUT],
         *keep)
 
 
 def bronze_partners(raw: DataFrame, run_ts: RunTs | None,
                     keep: Sequence[str] = POSITION_COLUMNS,
-                    order: Sequence[str] = FILE_ORDER) -> DataFrame:
+                    order: Sequence[str] = FILE_ORDER,
+                    date_pattern: str = "yyyyMMdd") -> DataFrame:
     """Cleaned bronze partner rows of one load: one per (cnpj, documento_socio) as
     cleaned, NULL documents equal, the first by ``order``. Masks stay."""
     extra = () if run_ts is not None else ("data_ingestao",)
-    cleaned = clean_partner_fields(raw, tuple(keep) + extra)
+    cleaned = clean_partner_fields(raw, tuple(keep) + extra, date_pattern)
     keys = ("cnpj", "documento_socio") + extra
     deduped = dedup_keep_first(cleaned, keys, order)
     return _stamp(deduped, "data_ingestao", run_ts).select(*BRONZE_PARTNER_COLUMNS, *keep)
@@ -132,13 +134,15 @@ def silver_partners(bronze: DataFrame, run_ts: RunTs,
     return _stamp(survivors, "data_processamento", run_ts).select(*SILVER_PARTNER_COLUMNS)
 
 
-def gold_companies(companies: DataFrame, partners: DataFrame, run_ts: RunTs) -> DataFrame:
+def gold_companies(companies: DataFrame, partners: DataFrame, run_ts: RunTs,
+                   domestic: tuple[str, ...] = DOMESTIC_COUNTRIES) -> DataFrame:
     """One gold row per silver company: partner count, foreign flag, target flag.
 
     Partners are aggregated per company before the join (map-side combine absorbs a
-    hot company), so the join sees one row per company on each side.
+    hot company), so the join sees one row per company on each side. ``domestic``
+    lists the country values that do not count as foreign.
     """
-    summary = partner_summary(partners)
+    summary = partner_summary(partners, domestic=domestic)
     joined = (companies.select("cnpj", "razao_social", "capital_social", "cod_porte")
               .join(summary, "cnpj", "left"))
     total = F.coalesce("total_socios", F.lit(0)).cast("int")

@@ -416,34 +416,47 @@ def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners:
         return tagged.where(F.col("run_ts").isNotNull()) \
             .withColumnRenamed("run_ts", "data_ingestao")
 
-    counts = []
-    bc = layers.bronze_companies(loads(raw_companies), run_ts=None)
-    _reject_on_violations(bc, "bronze.empresas")
-    counts.append(StageCount("bronze.empresas", 0, _append_all(wh, "bronze.empresas", bc)))
-    nulls = raw_partners.where(printable_ascii(null_tokens("cnpj")).isNull()).count()
-    if nulls:
-        raise LoadRejected(f"bronze.socios: load rejected, nothing written: "
-                           f"{{'cnpj_nulo': {nulls}}}")
-    bp = layers.bronze_partners(loads(raw_partners), run_ts=None)
-    counts.append(StageCount("bronze.socios", 0, _append_all(wh, "bronze.socios", bp)))
+    def bronze_companies() -> StageCount:
+        bc = layers.bronze_companies(loads(raw_companies), run_ts=None)
+        _reject_on_violations(bc, "bronze.empresas")
+        return StageCount("bronze.empresas", 0, _append_all(wh, "bronze.empresas", bc))
+
+    def bronze_partners() -> StageCount:
+        nulls = raw_partners.where(printable_ascii(null_tokens("cnpj")).isNull()).count()
+        if nulls:
+            raise LoadRejected(f"bronze.socios: load rejected, nothing written: "
+                               f"{{'cnpj_nulo': {nulls}}}")
+        bp = layers.bronze_partners(loads(raw_partners), run_ts=None)
+        return StageCount("bronze.socios", 0, _append_all(wh, "bronze.socios", bp))
 
     order = ("data_ingestao",) + FILE_ORDER
-    companies = dedup_keep_first(require_fields(wh.read("bronze.empresas"), COMPANY_REQUIRED),
-                                 ("cnpj",), order)
-    sc = (_into_snapshots(companies, run_list, "data_processamento")
-          .withColumn("capital_social",
-                      F.coalesce("capital_social", F.lit(0).cast("decimal(18,2)")))
-          .withColumn("porte_descricao", decode_size("cod_porte"))
-          .select(*layers.SILVER_COMPANY_COLUMNS))
-    partners = dedup_keep_first(layers.unmask_partners(wh.read("bronze.socios")),
-                                ("cnpj", "documento_socio"), order)
-    sp = _into_snapshots(partners, run_list, "data_processamento") \
-        .select(*layers.SILVER_PARTNER_COLUMNS)
-    counts.append(StageCount("silver.empresas", 0, _append_all(wh, "silver.empresas", sc)))
-    counts.append(StageCount("silver.socios", 0, _append_all(wh, "silver.socios", sp)))
-    for silver, bronze in (("silver.empresas", "bronze.empresas"),
-                           ("silver.socios", "bronze.socios")):
-        _record_backfilled(wh, silver, bronze, distinct)
+
+    def silver_companies() -> StageCount:
+        companies = dedup_keep_first(require_fields(wh.read("bronze.empresas"),
+                                                    COMPANY_REQUIRED), ("cnpj",), order)
+        sc = (_into_snapshots(companies, run_list, "data_processamento")
+              .withColumn("capital_social",
+                          F.coalesce("capital_social", F.lit(0).cast("decimal(18,2)")))
+              .withColumn("porte_descricao", decode_size("cod_porte"))
+              .select(*layers.SILVER_COMPANY_COLUMNS))
+        written = _append_all(wh, "silver.empresas", sc)
+        _record_backfilled(wh, "silver.empresas", "bronze.empresas", distinct)
+        return StageCount("silver.empresas", 0, written)
+
+    def silver_partners() -> StageCount:
+        partners = dedup_keep_first(layers.unmask_partners(wh.read("bronze.socios")),
+                                    ("cnpj", "documento_socio"), order)
+        sp = _into_snapshots(partners, run_list, "data_processamento") \
+            .select(*layers.SILVER_PARTNER_COLUMNS)
+        written = _append_all(wh, "silver.socios", sp)
+        _record_backfilled(wh, "silver.socios", "bronze.socios", distinct)
+        return StageCount("silver.socios", 0, written)
+
+    # Company and partner tables of one layer are independent: two concurrent jobs.
+    counts = []
+    for pair in ((bronze_companies, bronze_partners), (silver_companies, silver_partners)):
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            counts += [f.result() for f in [pool.submit(step) for step in pair]]
 
     key = ["cnpj", "data_processamento"]
     summary = (wh.read("silver.socios").groupBy(*key)

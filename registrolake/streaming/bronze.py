@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,14 +144,14 @@ def stream_registry_report(spark: SparkSession, source_dir: str, root: str, chec
             latest = batch.agg(F.max("recebido_em").cast("string")).first()[0]
             if latest is None:
                 return
-            append_new_keys(spark, wh.path("bronze.empresas"),
-                            bronze_companies_by_delivery(_from_fields(batch, "empresas",
-                                                                      COMPANY_LAYOUT)),
-                            COMPANY_KEY)
-            append_new_keys(spark, wh.path("bronze.socios"),
-                            bronze_partners_by_delivery(_from_fields(batch, "socios",
-                                                                     PARTNER_LAYOUT)),
-                            PARTNER_KEY)
+            loads = ((wh.path("bronze.empresas"), bronze_companies_by_delivery(
+                          _from_fields(batch, "empresas", COMPANY_LAYOUT)), COMPANY_KEY),
+                     (wh.path("bronze.socios"), bronze_partners_by_delivery(
+                          _from_fields(batch, "socios", PARTNER_LAYOUT)), PARTNER_KEY))
+            # The two bronze tables are independent: append them concurrently.
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                for done in [pool.submit(append_new_keys, spark, *load) for load in loads]:
+                    done.result()
         finally:
             batch.unpersist()
         # Each refresh is a new snapshot stamped after the previous one, even when a

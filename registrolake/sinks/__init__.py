@@ -1,0 +1 @@
+"""Writers: month-partitioned append, append-if-absent, checked loads, JDBC append."""

@@ -1,0 +1 @@
+"""Structured Streaming ingestion into bronze and a report kept current per micro-batch."""

@@ -75,3 +75,16 @@ def test_attach_partners_keeps_every_row_of_a_hot_company(spark):
     assert joined.count() == 30000 + 1
     assert joined.where("cnpj = '99999001'").count() == 10000
     assert joined.where("documento_socio IS NULL").select("cnpj").first()[0] == "77777777"
+
+
+def test_hot_company_is_split_over_salts(spark):
+    from registrolake.operators.relational import hot_keys
+
+    partners = skewed_partners(spark)
+    companies = partners.select("cnpj").distinct().withColumn("razao_social", F.lit("X"))
+    assert hot_keys(partners, "cnpj", hot_rows=5000) == ["99999001"]
+    split = attach_partners(companies, partners, hot_rows=5000)
+    plain = attach_partners(companies, partners, hot_rows=10 ** 9)
+    assert split.count() == plain.count() == 30000
+    assert split.exceptAll(plain).isEmpty() and plain.exceptAll(split).isEmpty()
+    assert "_salt" in split._jdf.queryExecution().optimizedPlan().toString()

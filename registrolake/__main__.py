@@ -1,6 +1,8 @@
 """Command line: run one registry run, replay the run schedule, or run one job.
 
     python -m registrolake run --data DIR --warehouse DIR --run-ts "2026-01-01 00:00:00"
+    python -m registrolake run-zip --companies-zip Z --companies-member M \
+        --partners-zip Z --partners-member M --warehouse DIR --run-ts TS
     python -m registrolake replay --data DIR --warehouse DIR
     python -m registrolake job NAME --data DIR --out DIR
 """
@@ -23,6 +25,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder with the landing tables")
     run.add_argument("--warehouse", required=True, help="root folder of the layer tables")
     run.add_argument("--run-ts", required=True, help="run timestamp, 'yyyy-MM-dd HH:mm:ss'")
+    run_zip = sub.add_parser("run-zip", help="run one run from the members of two ZIP archives")
+    run_zip.add_argument("--companies-zip", required=True)
+    run_zip.add_argument("--companies-member", required=True)
+    run_zip.add_argument("--partners-zip", required=True)
+    run_zip.add_argument("--partners-member", required=True)
+    run_zip.add_argument("--warehouse", required=True)
+    run_zip.add_argument("--run-ts", required=True)
     replay = sub.add_parser("replay", help="replay the run schedule in execucoes")
     replay.add_argument("--data", required=True)
     replay.add_argument("--warehouse", required=True)
@@ -43,6 +52,17 @@ def main(argv: list[str] | None = None) -> int:
                                   read_table(spark, args.data, "empresas_brutas"),
                                   read_table(spark, args.data, "socios_brutos"), args.run_ts)
         print(json.dumps([c.__dict__ for c in counts]))
+    elif args.command == "run-zip":
+        from registrolake.schemas import COMPANY_LAYOUT, PARTNER_LAYOUT
+        from registrolake.sources.zipped import read_zipped_records
+
+        companies = read_zipped_records(spark, [(args.companies_zip, args.companies_member)],
+                                        COMPANY_LAYOUT)
+        partners = read_zipped_records(spark, [(args.partners_zip, args.partners_member)],
+                                       PARTNER_LAYOUT)
+        counts = run_registry_job(Warehouse(spark, args.warehouse), companies, partners,
+                                  args.run_ts)
+        print(json.dumps([c.__dict__ for c in counts]))
     elif args.command == "replay":
         counts = replay_run_schedule(Warehouse(spark, args.warehouse),
                                      read_table(spark, args.data, "empresas_brutas"),

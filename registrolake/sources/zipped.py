@@ -117,3 +117,26 @@ def read_zipped_csv(spark: SparkSession, requests: Sequence[tuple[str, str]]) ->
     return (spark.read.format(FORMAT_NAME)
             .option("requests", json.dumps([list(r) for r in requests]))
             .load())
+
+
+def read_zipped_records(spark: SparkSession, requests: Sequence[tuple[str, str]],
+                        layout: Sequence[str]) -> DataFrame:
+    """Records of requested ZIP members, their fields named by ``layout``.
+
+    Lines are split as delimited text and named by position; a member holding a line of
+    another width fails the read, naming the member and its first such line. Positions:
+    ``arquivo`` is the member, ``linha`` the line number and ``recebido_em`` is NULL, so
+    file order is (arquivo, linha).
+    """
+    from pyspark.sql import functions as F
+
+    from registrolake.operators.layout import apply_layout, read_delimited
+
+    split = read_delimited(read_zipped_csv(spark, requests))
+    rows, rejected = apply_layout(split, tuple(layout), prefix="")
+    bad = rejected.orderBy("arquivo").limit(1).collect()
+    if bad:
+        raise ValueError(f"member {bad[0]['arquivo']!r} has a line of the wrong width: "
+                         f"line {bad[0]['primeira_linha']}")
+    return (rows.withColumnRenamed("num_linha", "linha")
+            .withColumn("recebido_em", F.lit(None).cast("timestamp_ntz")))

@@ -17,7 +17,7 @@ from registrolake.operators.layout import apply_layout, read_delimited
 from registrolake.plans.warehouse import Warehouse, run_registry_job
 from registrolake.schemas import COMPANY_LAYOUT, PARTNER_LAYOUT
 from registrolake.sources.delimited import read_delimited_files
-from registrolake.sources.zipped import read_zipped_csv
+from registrolake.sources.zipped import read_zipped_csv, read_zipped_records
 
 COMPANIES = '''"00000001";"  AÇÚCAR UNIÃO LTDA ";"2062";"49";"1000,50";"03";""
 "00000002";"BETA; ""FILIAL"" SA";"2054";"10";"000000250000,00";"03";""
@@ -101,7 +101,13 @@ def raw_from_csv(spark, folder):
     return out
 
 
-@pytest.mark.parametrize("reader", [raw_from_zip, raw_from_csv])
+def raw_from_zip_records(spark, folder):
+    requests = write_archives(folder)
+    return (read_zipped_records(spark, [requests[0]], COMPANY_LAYOUT),
+            read_zipped_records(spark, [requests[1]], PARTNER_LAYOUT))
+
+
+@pytest.mark.parametrize("reader", [raw_from_zip, raw_from_csv, raw_from_zip_records])
 def test_golden_fixture(spark, scratch, reader):
     companies, partners = reader(spark, scratch)
     wh = Warehouse(spark, os.path.join(scratch, "warehouse"))
@@ -125,3 +131,11 @@ def test_golden_fixture(spark, scratch, reader):
     assert partners_silver[("00000001", "111111")]["nome_socio"] == "JOO SILVA"
     assert partners_silver[("00000003", "444444")]["data_entrada_sociedade"] is None
     assert ("00000099", "12345678000199") in partners_silver
+
+
+def test_zip_member_with_wrong_width_fails(spark, scratch):
+    path = os.path.join(scratch, "bad.zip")
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("M.CSV", '"1";"A";"2062";"49";"1,00";"01";""\n"2";"B"\n'.encode("iso-8859-1"))
+    with pytest.raises(ValueError, match="M.CSV.*line 2"):
+        read_zipped_records(spark, [(path, "M.CSV")], COMPANY_LAYOUT)

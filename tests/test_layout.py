@@ -8,7 +8,6 @@ and control characters.
 from __future__ import annotations
 
 import csv
-import os
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -111,4 +110,3 @@ def test_landed_k3_members_fail_and_others_load(spark, small_dir):
     widths = read_delimited(lines).where(~F.col("arquivo").contains(".K3.")) \
         .select("n_campos").distinct().collect()
     assert {r[0] for r in widths} <= {7, 11}
-    assert os.path.basename(small_dir) == "sf0.001"

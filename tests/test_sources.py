@@ -62,3 +62,27 @@ def test_jdbc_round_trip_skips_stored_keys(spark):
                          properties=DERBY_PROPERTIES)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_delimited_files_quoted_line_break_is_one_row(spark, scratch):
+    from registrolake.schemas import COMPANY_LAYOUT
+    from registrolake.sources.delimited import read_delimited_files
+
+    path = os.path.join(scratch, "empresas.csv")
+    with open(path, "wb") as f:
+        f.write('"1";"LINHA\nQUEBRADA";"2062";"49";"1,00";"01";""\n'
+                '"2";"B";"2062";"49";"2,00";"02";""\n'.encode("iso-8859-1"))
+    rows = read_delimited_files(spark, path, COMPANY_LAYOUT, multi_line=True).orderBy("linha")
+    assert [r["razao_social"] for r in rows.collect()] == ["LINHA\nQUEBRADA", "B"]
+
+
+@pytest.mark.parametrize("line", ['"1";"A";"2062"', '"1";"A";"2062";"49";"1,00";"01";"";"x"'])
+def test_delimited_files_wrong_width_fails(spark, scratch, line):
+    from registrolake.schemas import COMPANY_LAYOUT
+    from registrolake.sources.delimited import read_delimited_files
+
+    path = os.path.join(scratch, "empresas.csv")
+    with open(path, "wb") as f:
+        f.write(('"1";"A";"2062";"49";"1,00";"01";""\n' + line + "\n").encode("iso-8859-1"))
+    with pytest.raises(Exception, match="(?i)malformed|FAILFAST"):
+        read_delimited_files(spark, path, COMPANY_LAYOUT).select("cnpj").collect()

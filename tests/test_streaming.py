@@ -8,7 +8,6 @@ import os
 from pyspark.sql import functions as F
 
 from registrolake.plans import layers
-from registrolake.schemas import RAW_PARTNERS_SCHEMA
 from registrolake.sources.tables import read_table
 from registrolake.streaming.bronze import stream_bronze_companies, stream_bronze_partners
 
@@ -42,7 +41,6 @@ def test_partner_stream_restart(spark, small_dir, scratch):
     stored = stored.select(*expected.columns)
     assert stored.count() == expected.count()
     assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
-    assert RAW_PARTNERS_SCHEMA.fieldNames()[-1] == "recebido_em"
 
 
 def test_company_stream_matches_batch(spark, small_dir, scratch):

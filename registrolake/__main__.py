@@ -3,7 +3,7 @@
     python -m registrolake run --data DIR --warehouse DIR --run-ts "2026-01-01 00:00:00"
     python -m registrolake run-zip --companies-zip Z --companies-member M \
         --partners-zip Z --partners-member M --warehouse DIR --run-ts TS
-    python -m registrolake replay --data DIR --warehouse DIR
+    python -m registrolake replay --data DIR --warehouse DIR [--backfill]
     python -m registrolake job NAME --data DIR --out DIR
 """
 
@@ -20,6 +20,9 @@ from registrolake.session import build_session
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="registrolake")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument("--catalog", action="store_true",
+                        help="also declare the layer tables over the warehouse in the session's "
+                             "catalog (kept across sessions with a persistent metastore)")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run", help="run the five stages of one run")
     run.add_argument("--data", required=True, help="folder with the landing tables")
@@ -35,6 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     replay = sub.add_parser("replay", help="replay the run schedule in execucoes")
     replay.add_argument("--data", required=True)
     replay.add_argument("--warehouse", required=True)
+    replay.add_argument("--backfill", action="store_true",
+                        help="store the same tables with one job per table")
     job = sub.add_parser("job", help="run one job and write its result as Parquet")
     job.add_argument("name")
     job.add_argument("--data", required=True)
@@ -44,7 +49,9 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = build_session(args.master) if args.master else build_session()
     from registrolake.plans import jobs
-    from registrolake.plans.warehouse import Warehouse, replay_run_schedule, run_registry_job
+    from registrolake.plans.warehouse import (
+        Warehouse, backfill_run_schedule, replay_run_schedule, run_registry_job,
+    )
     from registrolake.sources.tables import read_table
 
     if args.command == "run":
@@ -64,12 +71,18 @@ def main(argv: list[str] | None = None) -> int:
                                   args.run_ts)
         print(json.dumps([c.__dict__ for c in counts]))
     elif args.command == "replay":
-        counts = replay_run_schedule(Warehouse(spark, args.warehouse),
+        replay = backfill_run_schedule if args.backfill else replay_run_schedule
+        counts = replay(Warehouse(spark, args.warehouse),
                                      read_table(spark, args.data, "empresas_brutas"),
                                      read_table(spark, args.data, "socios_brutos"),
                                      read_table(spark, args.data, "execucoes"))
         print(json.dumps([c.__dict__ for c in counts]))
-    else:
+    if args.command in ("run", "run-zip", "replay") and args.catalog:
+        from registrolake.schemas import create_layer_tables, refresh_layer_tables
+
+        create_layer_tables(spark, args.warehouse)
+        refresh_layer_tables(spark)
+    if args.command == "job":
         function = getattr(jobs, f"run_{args.name}", None)
         if function is None:
             parser.error(f"unknown job {args.name!r}")

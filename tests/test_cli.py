@@ -30,3 +30,12 @@ def test_cli_unknown_job_fails(small_dir, scratch):
     done = cli("job", "no_such_job", "--data", small_dir, "--out", os.path.join(scratch, "o"))
     assert done.returncode != 0
     assert "unknown job" in done.stderr
+
+
+def test_cli_backfill_replay(small_dir, scratch):
+    done = cli("replay", "--backfill", "--data", small_dir,
+               "--warehouse", os.path.join(scratch, "wh"))
+    assert done.returncode == 0, done.stderr[-2000:]
+    counts = {c["etapa"]: c["linhas_gravadas"] for c in
+              json.loads(done.stdout.strip().splitlines()[-1])}
+    assert counts["gold.empresas"] == counts["silver.empresas"] > 0

@@ -113,9 +113,21 @@ def create_layer_tables(spark: SparkSession, root: str) -> list[str]:
             f"PARTITIONED BY (ano_mes) LOCATION '{location}' COMMENT '{comment}'"
         )
         created.append(name)
+    spark.sql(REPORT_VIEW_SQL)
     return created
 
 
+# The documented report over the latest gold snapshot, for SQL users of the catalog.
+REPORT_VIEW = "gold.relatorio"
+REPORT_VIEW_SQL = f"""
+CREATE OR REPLACE VIEW {REPORT_VIEW} AS
+SELECT cnpj, total_socios AS qtde_socios, flag_socio_estrangeiro, doc_alvo, data_analise
+FROM gold.empresas
+WHERE ano_mes = (SELECT max(ano_mes) FROM gold.empresas)
+  AND data_analise = (SELECT max(data_analise) FROM gold.empresas)
+"""
+
+
 def refresh_layer_tables(spark: SparkSession) -> None:
     """Register partitions that the jobs added by path since the tables were declared."""
     for name in LAYER_TABLES:

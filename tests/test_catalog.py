@@ -23,5 +23,10 @@ def test_layer_tables_read_what_the_jobs_wrote(spark, small_dir, scratch):
     assert [r[0] for r in partitions] == ["ano_mes=2026_01"]
     comment = spark.sql("DESCRIBE TABLE EXTENDED gold.empresas").where("col_name = 'Comment'")
     assert "foreign-partner" in comment.first()["data_type"]
+    report = spark.table("gold.relatorio")
+    assert report.columns == ["cnpj", "qtde_socios", "flag_socio_estrangeiro", "doc_alvo",
+                              "data_analise"]
+    assert report.count() == counts[-1].linhas_gravadas
+    spark.sql("DROP VIEW gold.relatorio")
     for name in LAYER_TABLES:
         spark.sql(f"DROP TABLE {name}")

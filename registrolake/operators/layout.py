@@ -22,8 +22,10 @@ MEMBER_LAYOUTS = {
 
 def _separator_outside_quotes(sep: str, quote: str) -> str:
     # A separator is outside quotes when an even number of quote characters follows it.
+    # Possessive quantifiers: a run of non-quote characters is never given back, so a
+    # long line with an unbalanced quote cannot make the lookahead backtrack.
     s, q = sep, quote
-    return f"{s}(?=(?:[^{q}]*{q}[^{q}]*{q})*[^{q}]*\\z)"
+    return f"{s}(?=(?:[^{q}]*+{q}[^{q}]*+{q})*+[^{q}]*+\\z)"
 
 
 def decode_latin1(c: Column | str) -> Column:

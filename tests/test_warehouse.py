@@ -172,3 +172,26 @@ def test_load_violations_counts_exact_repeats(spark):
     got = {r["regra"]: r["violacoes"] for r in
            load_violations(clean, "t", ("cnpj", "doc", "data_ingestao")).collect()}
     assert got == {"cnpj_nulo": 1, "data_ingestao_nula": 0, "chave_repetida": 0}
+
+
+def test_rerun_completes_an_interrupted_run(spark, small_dir, scratch):
+    from registrolake.sinks.append import append_monthly
+
+    c, p = raw_tables(spark, small_dir)
+    run_ts = "2026-01-01 00:00:00"
+    clean = Warehouse(spark, os.path.join(scratch, "clean"))
+    run_registry_job(clean, c, p, run_ts)
+    # A stopped run: companies loaded, about half of the partner load and of the silver
+    # company snapshot committed, nothing else.
+    wh = Warehouse(spark, os.path.join(scratch, "stopped"))
+    run_registry_job(wh, c, p, run_ts, stages=("bronze.empresas",))
+    half = F.xxhash64("cnpj") < 0
+    append_monthly(layers.bronze_partners(p, run_ts).where(half), wh.path("bronze.socios"))
+    source = layers.bronze_as_of(wh.read("bronze.empresas"), run_ts)
+    append_monthly(layers.silver_companies(source, run_ts).where(half),
+                   wh.path("silver.empresas"))
+    run_registry_job(wh, c, p, run_ts)
+    for name in STAGES:
+        a, b = wh.read(name), clean.read(name)
+        assert a.count() == b.count(), name
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name

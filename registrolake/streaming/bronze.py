@@ -58,11 +58,12 @@ def stream_into_bronze(spark: SparkSession, source_dir: str, file_glob: str, sch
                        target: str, checkpoint: str,
                        transform: Callable[[DataFrame], DataFrame], key: tuple[str, ...],
                        max_files_per_trigger: int | None = None,
-                       available_now: bool = True):
+                       available_now: bool = True, every: str | None = None):
     """Start a stream of landed Parquet files under ``source_dir`` into ``target``.
 
     With ``available_now`` the query processes everything landed so far and stops;
-    otherwise it keeps running. Returns the started query.
+    otherwise it keeps running, starting a micro-batch ``every`` interval (for example
+    '5 minutes') when given. Returns the started query.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -71,8 +72,13 @@ def stream_into_bronze(spark: SparkSession, source_dir: str, file_glob: str, sch
     writer = (stream.writeStream
               .foreachBatch(idempotent_sink(spark, target, transform, key))
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _triggered(writer, available_now, every).start()
+
+
+def _triggered(writer, available_now: bool, every: str | None):
+    if available_now:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=every) if every else writer
 
 
 def stream_bronze_companies(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
@@ -113,14 +119,15 @@ def _from_fields(batch: DataFrame, table: str, layout: tuple[str, ...]) -> DataF
 
 def stream_registry_report(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                            max_files_per_trigger: int | None = None,
-                           available_now: bool = True):
+                           available_now: bool = True, every: str | None = None):
     """One stream of both landing tables that keeps the report current.
 
     Each micro-batch appends its deliveries to the two bronze tables (idempotently),
     then refreshes silver and gold as of the latest landing time seen so far, so the
     newest gold snapshot is always the report over everything landed. Silver is
-    incremental from the previous snapshot, so a refresh costs about one snapshot.
-    Returns the started query.
+    incremental from the previous snapshot, so a refresh costs about one snapshot;
+    ``every`` (for a running stream) sets how often that happens. Returns the started
+    query.
     """
     from registrolake.plans.warehouse import STAGES, Warehouse, run_registry_job
     from registrolake.schemas import COMPANY_LAYOUT, PARTNER_LAYOUT
@@ -164,5 +171,4 @@ def stream_registry_report(spark: SparkSession, source_dir: str, root: str, chec
 
     writer = (both.writeStream.foreachBatch(refresh)
               .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return _triggered(writer, available_now, every).start()

@@ -82,3 +82,25 @@ def test_report_stream_stays_current_and_restarts(spark, small_dir, scratch):
     expected = layers.registry_report(layers.gold_companies(
         layers.silver_companies(bc, run_ts), layers.silver_partners(bp, run_ts), run_ts))
     assert current.exceptAll(expected).isEmpty() and expected.exceptAll(current).isEmpty()
+
+
+def test_running_company_stream_processes_new_files(spark, small_dir, scratch):
+    raw = read_table(spark, small_dir, "empresas_brutas")
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    months = sorted(r[0] for r in raw.select(F.date_format("recebido_em", "yyyy_MM"))
+                    .distinct().collect())
+    land(raw, landing, "empresas_brutas_a", months[:3])
+    target, checkpoint = os.path.join(scratch, "bronze"), os.path.join(scratch, "cp")
+    query = stream_bronze_companies(spark, landing, target, checkpoint,
+                                    available_now=False, every="1 second")
+    try:
+        query.processAllAvailable()
+        land(raw, landing, "empresas_brutas_b", months[3:])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = spark.read.parquet(target)
+    expected = layers.bronze_companies(raw.withColumn("data_ingestao", F.col("recebido_em")), None)
+    stored = stored.select(*expected.columns)
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()

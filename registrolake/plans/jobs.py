@@ -25,7 +25,8 @@ from registrolake.functions.text import null_tokens, printable_ascii, strip_mask
 from registrolake.functions.time import month_end, month_label, month_start, stamp_run
 from registrolake.operators.layout import apply_layout, check_raw_lines, read_delimited
 from registrolake.operators.relational import (
-    attach_partners, dedup_keep_first, group_by_company, partner_summary,
+    any_foreign, attach_partners, count_partners, dedup_keep_first, group_by_company,
+    partner_summary,
 )
 from registrolake.plans import layers, reports
 from registrolake.plans.warehouse import (
@@ -365,15 +366,13 @@ def run_group_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_count_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per silver company, its number of silver partner rows."""
     lay = _layers(spark, data_dir)
-    counts = partner_summary(lay["silver.socios"]).select("cnpj", "total_socios")
-    return (lay["silver.empresas"].select("cnpj").join(counts, "cnpj", "left")
-            .select("cnpj", F.coalesce("total_socios", F.lit(0)).alias("total_socios")))
+    return count_partners(lay["silver.empresas"], lay["silver.socios"])
 
 
 def run_any_foreign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per silver company, whether any partner is foreign (NULL when unknown)."""
     lay = _layers(spark, data_dir)
-    return reports.any_foreign_by_company(lay["silver.empresas"], lay["silver.socios"])
+    return any_foreign(lay["silver.empresas"], lay["silver.socios"])
 
 
 # ---------------------------------------------------------------- reports

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from registrolake.functions.codes import DOMESTIC_COUNTRIES, is_foreign
 from registrolake.operators.asof import first_event_at_or_after
 from registrolake.operators.relational import (
-    COMPANY_REQUIRED, PARTNER_REQUIRED, partner_summary, require_fields, required_field_rejects,
+    COMPANY_REQUIRED, PARTNER_REQUIRED, require_fields, required_field_rejects,
 )
 from registrolake.plans.layers import unmask_partners
 
@@ -150,12 +150,6 @@ def late_deliveries(raw_companies: DataFrame, raw_partners: DataFrame,
             .select("tabela", "arquivo", "recebido_em", "mes_lote", "execucao_id", "linhas"))
 
 
-def any_foreign_by_company(silver_companies: DataFrame, silver_partners: DataFrame) -> DataFrame:
-    """Per silver company, the OR of the foreign test over its partners (NULL allowed)."""
-    summary = partner_summary(silver_partners).select("cnpj", "algum_estrangeiro")
-    return silver_companies.select("cnpj").join(summary, "cnpj", "left")
-
-
 def size_summary(gold: DataFrame, silver_companies: DataFrame) -> DataFrame:
     """Per size label of the gold snapshot: companies, partners, companies with a
     foreign partner, targets and total share capital."""

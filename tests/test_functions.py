@@ -147,3 +147,18 @@ def test_month_bucket_and_stamp_ignore_session_time_zone(spark):
             assert first == "2026_01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", original)
+
+
+def test_bad_numbers_fail_without_ansi_mode(spark):
+    original = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        df = one_column(spark, ["1,00", "abc"])
+        with pytest.raises(Exception, match="not a decimal number"):
+            df.select(parse_decimal_comma("v")).collect()
+        with pytest.raises(Exception, match="not an integer"):
+            df.select(parse_int_code("v")).collect()
+        assert [r[0] for r in one_column(spark, ["20230230", "20200115"])
+                .select(parse_date_or_null("v")).collect()] == [None, dt.date(2020, 1, 15)]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", original)

@@ -195,3 +195,18 @@ def test_rerun_completes_an_interrupted_run(spark, small_dir, scratch):
         a, b = wh.read(name), clean.read(name)
         assert a.count() == b.count(), name
         assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+
+
+def test_read_layer_between_snapshots_takes_the_earlier(spark, small_dir, scratch):
+    wh = Warehouse(spark, scratch)
+    c, p = raw_tables(spark, small_dir)
+    run_registry_job(wh, c, p, "2025-07-01 00:00:00", stages=("bronze.empresas",
+                                                              "silver.empresas"))
+    run_registry_job(wh, c, p, "2026-01-01 00:00:00", stages=("bronze.empresas",
+                                                              "silver.empresas"))
+    got = read_layer(spark, wh.root, "silver.empresas", "2025-09-15 00:00:00",
+                     ["cnpj", "data_processamento"])
+    assert got.columns == ["cnpj", "data_processamento"]
+    stamps = {r[0] for r in got.select(F.col("data_processamento").cast("string")).collect()}
+    assert stamps == {"2025-07-01 00:00:00"}
+    assert got.count() == wh.snapshot("silver.empresas", "2025-07-01 00:00:00").count()

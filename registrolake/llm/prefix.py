@@ -13,7 +13,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 # Rows that one interval holds on average when a group has all rows.
-ROWS_PER_INTERVAL = 20_000
+ROWS_PER_INTERVAL = 2_000
 
 
 def uniform_key(seed: int, *columns: str | Column) -> Column:

@@ -82,9 +82,15 @@ def drop_boilerplate(pages: DataFrame, ratio: float = BOILERPLATE_RATIO,
 
 
 def clean_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text of every page without the boilerplate lines of its site."""
-    pages = read_table(spark, data_dir, "pages").select(
-        "page_id", host_of(F.col("url")).alias("host"), html_lines(F.col("html")).alias("lines"))
-    return drop_boilerplate(pages).select(
+    """Text of every page without the boilerplate lines of its site.
+
+    Lines are needed for the counts and for the result, and finding them costs more than
+    all else, so they are stored in the shared folder once.
+    """
+    path = scratch_folder(spark, "page-lines")
+    read_table(spark, data_dir, "pages").select(
+        "page_id", host_of(F.col("url")).alias("host"), html_lines(F.col("html")).alias("lines")
+    ).write.parquet(path)
+    return drop_boilerplate(spark.read.parquet(path)).select(
         "page_id", "host", F.array_join("kept", "\n").alias("text"),
         F.size("kept").cast("long").alias("n_kept"), "n_dropped")

@@ -47,7 +47,8 @@ def boilerplate_lines(pages: DataFrame, ratio: float = BOILERPLATE_RATIO,
     ``pages`` has ``host`` and ``lines``. The shares of a host's lines add up to its mean
     number of lines per page, so ``common`` has at most that number divided by ``ratio``.
     """
-    hashes = F.transform(F.array_distinct("lines"), lambda line: F.xxhash64(line))
+    lines = F.coalesce("lines", F.array().cast("array<string>"))
+    hashes = F.transform(F.array_distinct(lines), lambda line: F.xxhash64(line))
     # A null stands for the page itself, so one pass counts pages and lines.
     counts = (pages.where("host is not null")
               .select("host", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), hashes))
@@ -75,10 +76,11 @@ def drop_boilerplate(pages: DataFrame, ratio: float = BOILERPLATE_RATIO,
     lines = F.coalesce("lines", F.array().cast("array<string>"))
     known = F.coalesce("common", F.array().cast("array<bigint>"))
     kept = F.filter(lines, lambda line: ~F.array_contains(known, F.xxhash64(line)))
-    return (pages.join(common, F.col("host") == F.col("common_host"), "left")
-            .withColumn("kept", kept)
-            .withColumn("n_dropped", (F.size(lines) - F.size("kept")).cast("long"))
-            .drop("lines", "common", "common_host"))
+    rows = pages.select(F.struct(*[F.col(f"`{c}`") for c in pages.columns
+                                   if c not in ("lines", "kept", "n_dropped")]).alias("row"), "lines", F.col("host").alias("site"))
+    return (rows.join(common, F.col("site") == F.col("common_host"), "left")
+            .select("row", lines.alias("lines"), kept.alias("kept"))
+            .select("row.*", "kept", (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped")))
 
 
 def clean_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,8 +186,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents in which no benchmark window occurs; columns are those of ``docs``."""
     hit = contamination(docs, benchmark).where("n_hit > 0").select(F.col("doc").alias("hit")).distinct()
-    key = F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
-    return docs.join(hit, key == F.col("hit"), "left_anti")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                       F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"))
+    return rows.join(hit, F.col("doc") == F.col("hit"), "left_anti").select("row.*")
 
 
 def find_contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,11 +135,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group stays, the one with the smallest ``doc_id``; of rows that
-    share that id, one stays. Columns are those of ``docs``."""
-    groups = near_duplicate_groups(docs)
+    """One document of each group stays, the one with the smallest ``doc_id``.
+
+    Rows that share an id are one document, of which one row stays; rows without an id
+    belong to no document and all stay. Columns are those of ``docs``.
+    """
+    named = docs.where(F.col("doc_id").isNotNull())
+    groups = near_duplicate_groups(named.select("doc_id", "text"))
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(
+        docs.where(F.col("doc_id").isNull()))
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:

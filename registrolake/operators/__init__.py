@@ -8,15 +8,13 @@ from registrolake.operators.layout import (
 from registrolake.operators.relational import (
     COMPANY_REQUIRED, PARTNER_REQUIRED, anti_join_null_safe, any_foreign, attach_partners,
     count_partners, dedup_keep_first, fill_defaults, first_missing_field, group_by_company,
-    hot_keys, partner_summary, project_columns, require_fields, required_field_rejects,
-    skew_split_join,
+    partner_summary, project_columns, require_fields, required_field_rejects,
 )
 
 __all__ = [
     "COMPANY_REQUIRED", "PARTNER_REQUIRED", "anti_join_null_safe", "any_foreign",
     "apply_layout", "attach_partners", "check_raw_lines", "count_partners", "decode_latin1",
     "dedup_keep_first", "fill_defaults", "first_event_at_or_after", "first_missing_field",
-    "group_by_company", "hot_keys", "member_width_failures", "partner_summary",
-    "project_columns", "skew_split_join",
-    "read_delimited", "require_fields", "required_field_rejects", "split_delimited",
+    "group_by_company", "member_width_failures", "partner_summary",
+    "project_columns", "read_delimited", "require_fields", "required_field_rejects", "split_delimited",
 ]

@@ -89,70 +89,36 @@ def anti_join_null_safe(df: DataFrame, existing: DataFrame, keys: Sequence[str])
     return df.join(right, _null_safe_condition(df, right, keys), "left_anti")
 
 
-# A key with more rows than this on the many side of a join is split over salts.
-HOT_KEY_ROWS = 1_000_000
-# Most hot keys handled by salting; more would mean the data is not skewed but large.
-MAX_HOT_KEYS = 10_000
-# Salts a hot key's rows are spread over.
-HOT_KEY_SALTS = 64
-
-
-def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS,
-             max_keys: int = MAX_HOT_KEYS) -> list:
-    """Values of ``key`` holding more than ``hot_rows`` rows (a partial aggregate, so
-    each map task ships one count per key). At most ``total / hot_rows`` keys qualify;
-    beyond ``max_keys`` none are returned."""
-    found = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > hot_rows).select(key).limit(max_keys + 1).collect())
-    return [] if len(found) > max_keys else [r[0] for r in found]
-
-
-def skew_split_join(many: DataFrame, one: DataFrame, key: str,
-                    hot_rows: int = HOT_KEY_ROWS, salts: int = HOT_KEY_SALTS) -> DataFrame:
-    """Inner join of ``many`` (many rows per key) with ``one`` (one row per key).
-
-    Rows of keys with more than ``hot_rows`` rows are spread over ``salts`` tasks by a
-    hash of the whole row, and the one matching row of such a key is copied once per
-    salt, so no task receives a hot key whole. Other keys join as usual.
-    """
-    hot = hot_keys(many, key, hot_rows)
-    if not hot:
-        return one.join(many, key, "inner")
-    is_hot = F.col(key).isin(hot)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in many.columns]), F.lit(salts))
-    many_hot = many.where(is_hot).withColumn("_salt", salt)
-    one_hot = one.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0),
-                                                                         F.lit(salts - 1))))
-    split = one_hot.join(many_hot, [key, "_salt"], "inner").drop("_salt")
-    rest = one.where(~is_hot).join(many.where(~is_hot), key, "inner")
-    return split.unionByName(rest)
-
-
 def attach_partners(companies: DataFrame, partners: DataFrame, key: str = "cnpj",
-                    partner_columns: Sequence[str] = ("documento_socio", "nome_socio", "pais"),
-                    hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+                    partner_columns: Sequence[str] = ("documento_socio", "nome_socio", "pais")
+                    ) -> DataFrame:
     """Left outer join of companies to their partners on ``key``.
 
     Companies without partners keep one row with NULL partner columns; partners with
-    no company are dropped. Written as an inner join, in which a company with more
-    than ``hot_rows`` partners is split over several tasks, plus the unmatched
-    companies, found by an anti-join against the distinct partner keys.
+    no company are dropped. Written as an inner join plus the unmatched companies (an
+    anti-join against the distinct partner keys), because adaptive execution can split a
+    company with very many partners in an inner join, but not in an outer one.
     """
     p = partners.select(key, *partner_columns)
-    matched = skew_split_join(p, companies, key, hot_rows)
-    partner_keys = partners.select(key).distinct()
-    unmatched = companies.join(partner_keys, key, "left_anti")
+    matched = companies.join(p, key)
+    unmatched = companies.join(partners.select(key).distinct(), key, "left_anti")
     for name, dtype in p.dtypes:
         if name != key:
             unmatched = unmatched.withColumn(name, F.lit(None).cast(dtype))
     return matched.unionByName(unmatched)
 
 
-def group_by_company(joined: DataFrame, keys: Sequence[str] = ("cnpj", "razao_social",
-                                                               "capital_social"),
+def group_by_company(companies: DataFrame, partners: DataFrame, key: str = "cnpj",
+                     attributes: Sequence[str] = ("razao_social", "capital_social"),
                      name: str = "linhas") -> DataFrame:
-    """One row per group of ``keys`` (NULLs group together) with its joined-row count."""
-    return joined.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    """The rows of :func:`attach_partners` counted per company and ``attributes``.
+
+    Partners are counted before the join, so a company with very many partners is one row
+    in it. A company without partners has one joined row. NULLs group together.
+    """
+    counts = partners.groupBy(key).agg(F.count(F.lit(1)).alias("_partners"))
+    return (companies.join(counts, key, "left").groupBy(key, *attributes)
+            .agg(F.sum(F.coalesce("_partners", F.lit(1))).alias(name)))
 
 
 def partner_summary(partners: DataFrame, key: str = "cnpj", country: str = "pais",

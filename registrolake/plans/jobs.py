@@ -7,13 +7,13 @@ write under a fresh folder inside the session's shared checkpoint folder.
 
 The run of the standard job (one load of each raw table, run at ``RUN_TS``) and the
 replay of the run schedule are stored once per session and data folder; the reports
-over them read the stored layers instead of recomputing them.
+over them read the stored layers instead of recomputing them. A run is stored anew when
+the files of its input have changed.
 """
 
 from __future__ import annotations
 
 import logging
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,9 @@ from registrolake.session import scratch_folder
 from registrolake.sinks.append import append_if_absent, load_violations
 from registrolake.sinks.database import write_database
 from registrolake.sources.database import read_database
-from registrolake.sources.tables import path_exists, read_layer, read_table, spread_small_input
+from registrolake.sources.tables import (
+    path_exists, read_layer, read_table, spread_small_input, table_files,
+)
 from registrolake.streaming.bronze import (
     stream_bronze_companies, stream_bronze_partners, stream_registry_report,
 )
@@ -61,10 +63,7 @@ NEW_SNAPSHOT = RUN_TS
 # Landing time before which no raw row exists: a load of earlier rows is empty.
 EMPTY_BEFORE = "2024-01-01 00:00:00"
 
-# Rejected members named in the log (the rejection itself covers all of them).
-LOGGED_MEMBERS = 100
-
-_STORED: dict[tuple[str, str, str], tuple[str, object]] = {}
+_STORED: dict[tuple, tuple[str, object]] = {}
 
 
 def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -77,8 +76,11 @@ def _raw_to_load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_small_input(read_table(spark, data_dir, name))
 
 
-def _memo_key(spark: SparkSession, data_dir: str, kind: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, os.path.realpath(data_dir), kind)
+def _memo_key(spark: SparkSession, data_dir: str, kind: str) -> tuple:
+    # A table whose files change is new input: names, sizes and times are in the key.
+    files = tuple(table_files(spark, data_dir, name)
+                  for name in ("empresas_brutas", "socios_brutos", "execucoes"))
+    return (spark.sparkContext.applicationId, data_dir, files, kind)
 
 
 def registry_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -200,7 +202,7 @@ def run_read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_apply_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company lines named by the seven-field layout; members with a bad width fail."""
     rows, rejected = apply_layout(_split_lines(spark, data_dir), COMPANY_LAYOUT, "EMPRESAS")
-    for r in rejected.limit(LOGGED_MEMBERS).collect():
+    for r in rejected.toLocalIterator():
         log.warning("member %s rejected: line %d has the wrong width", r["arquivo"],
                     r["primeira_linha"])
     return rows
@@ -213,7 +215,7 @@ def run_check_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _accepted_members(split: DataFrame, prefix: str, layout) -> DataFrame:
     failing = check_raw_lines(split).select("arquivo").distinct()
-    for r in failing.where(F.col("arquivo").startswith(prefix)).limit(LOGGED_MEMBERS).collect():
+    for r in failing.where(F.col("arquivo").startswith(prefix)).toLocalIterator():
         log.warning("member %s rejected whole: it has failing lines", r["arquivo"])
     members = split.where(F.col("arquivo").startswith(prefix)).join(failing, "arquivo", "left_anti")
     return members.select("arquivo", F.col("num_linha").alias("linha"),
@@ -359,8 +361,7 @@ def run_group_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company-partner join grouped per company name and capital."""
     lay = _layers(spark, data_dir)
     companies = lay["silver.empresas"].select("cnpj", "razao_social", "capital_social")
-    joined = attach_partners(companies, lay["silver.socios"])
-    return group_by_company(joined)
+    return group_by_company(companies, lay["silver.socios"])
 
 
 def run_count_partners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -104,7 +103,8 @@ class Warehouse:
         return entries
 
     def record_snapshot(self, name: str, run_ts: str, source_rows: int) -> None:
-        """Note that the snapshot ``name`` of ``run_ts`` is complete."""
+        """Note that the snapshot ``name`` of ``run_ts`` was built in one go from
+        ``source_rows`` bronze rows, the first row of each key winning."""
         marker = f"{_marker_from_stamp(run_ts_text(run_ts))}__{int(source_rows)}"
         touch(self.spark, f"{self._ledger(name)}/{marker}")
 
@@ -207,7 +207,7 @@ def _incremental_base(wh: Warehouse, name: str, bronze: str, run_ts: str):
 
 
 def _build_silver(wh: Warehouse, name: str, bronze_name: str, run_ts: str, transform,
-                  key: Sequence[str], incremental: bool) -> StageCount:
+                  key: Sequence[str], incremental: bool, first_wins: bool = True) -> StageCount:
     source = layers.bronze_as_of(wh.read(bronze_name), run_ts)
     if skip_if_empty(source):
         log.info("%s: bronze is empty at %s, nothing written", name, run_ts)
@@ -226,9 +226,14 @@ def _build_silver(wh: Warehouse, name: str, bronze_name: str, run_ts: str, trans
         snapshot = (previous.withColumn(LAYER_TABLES[name][1], stamp_run(run_ts))
                     .withColumn("ano_mes", F.lit(month_label_of(run_ts)))
                     .unionByName(fresh))
+    stored = wh._stored_snapshot(name, run_ts)
+    in_one_go = stored is None or stored.isEmpty()
     written = wh.append_new(name, snapshot, run_ts)
     read = earlier_rows + observed_rows(read_obs)
-    wh.record_snapshot(name, run_ts, read)
+    # Rows of an earlier attempt may come from other bronze rows or rules than these, and
+    # rows kept by another survivor rule are no base for later snapshots.
+    if in_one_go and first_wins:
+        wh.record_snapshot(name, run_ts, read)
     return StageCount(name, read, written)
 
 
@@ -242,7 +247,7 @@ def build_silver_companies(wh: Warehouse, run_ts, keep: str = "first",
     """
     return _build_silver(wh, "silver.empresas", "bronze.empresas", run_ts,
                          lambda rows: layers.silver_companies(rows, run_ts, keep),
-                         ("cnpj",), incremental and keep == "first")
+                         ("cnpj",), incremental and keep == "first", keep == "first")
 
 
 def build_silver_partners(wh: Warehouse, run_ts, incremental: bool = True) -> StageCount:
@@ -290,31 +295,12 @@ def run_registry_job(wh: Warehouse, raw_companies: DataFrame, raw_partners: Data
         "gold.empresas": lambda: build_gold(wh, run_ts),
     }
     counts = []
-    # Company and partner stages of one layer are independent; each pair runs as two
-    # concurrent Spark jobs, and the next layer starts once both have finished.
-    for group in _layer_groups(stages):
-        if len(group) == 1:
-            results = [steps[group[0]]()]
-        else:
-            with ThreadPoolExecutor(max_workers=len(group)) as pool:
-                futures = [pool.submit(steps[stage]) for stage in group]
-                results = [f.result() for f in futures]
-        for result in results:
-            log.info("run %s %s: read %d, wrote %d", run_ts, result.etapa, result.linhas_lidas,
-                     result.linhas_gravadas)
-        counts.extend(results)
-    return counts
-
-
-def _layer_groups(stages: Sequence[str]) -> list[list[str]]:
-    groups: list[list[str]] = []
     for stage in stages:
-        layer = stage.split(".")[0]
-        if groups and groups[-1][0].split(".")[0] == layer:
-            groups[-1].append(stage)
-        else:
-            groups.append([stage])
-    return groups
+        result = steps[stage]()
+        log.info("run %s %s: read %d, wrote %d", run_ts, result.etapa, result.linhas_lidas,
+                 result.linhas_gravadas)
+        counts.append(result)
+    return counts
 
 
 def replay_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners: DataFrame,
@@ -351,10 +337,6 @@ def replay_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners: D
     return counts
 
 
-# Largest schedule the backfill inlines into its plans as a literal list of runs.
-MAX_BACKFILL_RUNS = 10_000
-
-
 def _runs_literal(runs: DataFrame) -> F.Column:
     ordered = (runs.select(F.col("run_ts").cast("string").alias("t")).where(F.col("t").isNotNull())
                .distinct().orderBy("t").collect())
@@ -385,9 +367,21 @@ def _record_backfilled(wh: Warehouse, silver: str, bronze: str, runs: DataFrame)
             wh.record_snapshot(silver, run_ts_text(stamp), total)
 
 
+def _store_silver(wh: Warehouse, silver: str, bronze: str, rows: DataFrame,
+                  runs: DataFrame) -> StageCount:
+    # Snapshots completed over older ones are no base for later runs: see _build_silver.
+    in_one_go = not path_exists(wh.spark, wh.path(silver))
+    written = _append_all(wh, silver, rows)
+    if in_one_go:
+        _record_backfilled(wh, silver, bronze, runs)
+    return StageCount(silver, wh.read(bronze).count(), written)
+
+
 def _append_all(wh: Warehouse, name: str, rows: DataFrame) -> int:
     stored = wh.read(name) if path_exists(wh.spark, wh.path(name)) else None
-    return append_monthly(new_rows(rows, stored, LAYER_TABLES[name][2]), wh.path(name))
+    # All rows of a month meet in few tasks, each of which writes one file per month.
+    todo = new_rows(rows, stored, LAYER_TABLES[name][2]).hint("rebalance", "ano_mes")
+    return append_monthly(todo, wh.path(name))
 
 
 def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners: DataFrame,
@@ -404,11 +398,8 @@ def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners:
       of the same snapshot.
 
     Restart rows of the schedule add nothing; a second backfill appends no rows.
-    Falls back to :func:`replay_run_schedule` for a schedule too long to inline.
     """
     distinct = runs.select("run_ts").where(F.col("run_ts").isNotNull()).distinct()
-    if distinct.limit(MAX_BACKFILL_RUNS + 1).count() > MAX_BACKFILL_RUNS:
-        return replay_run_schedule(wh, raw_companies, raw_partners, runs)
     run_list = _runs_literal(distinct)
 
     def loads(raw: DataFrame) -> DataFrame:
@@ -419,7 +410,8 @@ def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners:
     def bronze_companies() -> StageCount:
         bc = layers.bronze_companies(loads(raw_companies), run_ts=None)
         _reject_on_violations(bc, "bronze.empresas")
-        return StageCount("bronze.empresas", 0, _append_all(wh, "bronze.empresas", bc))
+        return StageCount("bronze.empresas", raw_companies.count(),
+                          _append_all(wh, "bronze.empresas", bc))
 
     def bronze_partners() -> StageCount:
         nulls = raw_partners.where(printable_ascii(null_tokens("cnpj")).isNull()).count()
@@ -427,7 +419,8 @@ def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners:
             raise LoadRejected(f"bronze.socios: load rejected, nothing written: "
                                f"{{'cnpj_nulo': {nulls}}}")
         bp = layers.bronze_partners(loads(raw_partners), run_ts=None)
-        return StageCount("bronze.socios", 0, _append_all(wh, "bronze.socios", bp))
+        return StageCount("bronze.socios", raw_partners.count(),
+                          _append_all(wh, "bronze.socios", bp))
 
     order = ("data_ingestao",) + FILE_ORDER
 
@@ -439,24 +432,17 @@ def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners:
                           F.coalesce("capital_social", F.lit(0).cast("decimal(18,2)")))
               .withColumn("porte_descricao", decode_size("cod_porte"))
               .select(*layers.SILVER_COMPANY_COLUMNS))
-        written = _append_all(wh, "silver.empresas", sc)
-        _record_backfilled(wh, "silver.empresas", "bronze.empresas", distinct)
-        return StageCount("silver.empresas", 0, written)
+        return _store_silver(wh, "silver.empresas", "bronze.empresas", sc, distinct)
 
     def silver_partners() -> StageCount:
         partners = dedup_keep_first(layers.unmask_partners(wh.read("bronze.socios")),
                                     ("cnpj", "documento_socio"), order)
         sp = _into_snapshots(partners, run_list, "data_processamento") \
             .select(*layers.SILVER_PARTNER_COLUMNS)
-        written = _append_all(wh, "silver.socios", sp)
-        _record_backfilled(wh, "silver.socios", "bronze.socios", distinct)
-        return StageCount("silver.socios", 0, written)
+        return _store_silver(wh, "silver.socios", "bronze.socios", sp, distinct)
 
-    # Company and partner tables of one layer are independent: two concurrent jobs.
-    counts = []
-    for pair in ((bronze_companies, bronze_partners), (silver_companies, silver_partners)):
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            counts += [f.result() for f in [pool.submit(step) for step in pair]]
+    counts = [step() for step in (bronze_companies, bronze_partners, silver_companies,
+                                  silver_partners)]
 
     key = ["cnpj", "data_processamento"]
     summary = (wh.read("silver.socios").groupBy(*key)
@@ -470,5 +456,6 @@ def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners:
             .withColumn("doc_alvo", is_target("cod_porte", "total_socios"))
             .withColumnRenamed("data_processamento", "data_analise")
             .select(*layers.GOLD_COLUMNS))
-    counts.append(StageCount("gold.empresas", 0, _append_all(wh, "gold.empresas", gold)))
+    counts.append(StageCount("gold.empresas", wh.read("silver.empresas").count(),
+                             _append_all(wh, "gold.empresas", gold)))
     return counts

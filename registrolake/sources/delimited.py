@@ -7,16 +7,16 @@ row of the wrong width fail the read instead of being padded or cut. Every field
 read as text with the layout's names. An empty field reads as NULL, which the null
 tokens would make of it anyway.
 
-Positions: ``arquivo`` is the file name, ``recebido_em`` the file's modification time,
-and ``linha`` an order key that increases with the position in the file (it is not a
-line number: Spark does not count lines across splits).
+Positions: ``arquivo`` is the file name, ``recebido_em`` the file's modification time and
+``linha`` the number of the record in the file, from 1. It does not depend on how Spark
+splits the file: records are counted per split first, then numbered through the file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from registrolake.schemas import layout_schema
@@ -28,6 +28,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "header": "false",
     "mode": "FAILFAST",
+    "columnPruning": "false",
 }
 
 
@@ -38,14 +39,24 @@ def read_delimited_files(spark: SparkSession, paths: str | Sequence[str],
     ``multi_line`` allows quoted line breaks inside a field, at the cost of reading
     each file in one task.
     """
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     reader = spark.read.schema(layout_schema(tuple(layout))).options(**CSV_OPTIONS)
     if multi_line:
         reader = reader.option("multiLine", "true")
-    df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
-    return df.select(
+    df = reader.csv(list(paths) if not isinstance(paths, str) else paths).select(
         *layout,
+        F.struct(F.col("_metadata.file_path").alias("file"),
+                 F.col("_metadata.file_block_start").alias("start")).alias("_split"),
         F.col("_metadata.file_name").alias("arquivo"),
-        F.monotonically_increasing_id().alias("linha"),
+        F.monotonically_increasing_id().alias("_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("recebido_em"),
     )
+    # Ids are consecutive within a split, so its lowest id and the records of earlier
+    # splits give every record its number.
+    splits = df.groupBy(F.col("_split").alias("_of")).agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_of.file").orderBy("_of.start").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return df.join(splits, F.col("_split") == F.col("_of")).select(
+        *layout, "arquivo", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("linha"),
+        "recebido_em")

@@ -47,6 +47,19 @@ def _filesystem(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def table_files(spark: SparkSession, data_dir: str, name: str) -> tuple[tuple[str, int, int], ...]:
+    """Path, size and modification time of every file of a table, a file or a folder;
+    empty when there is none."""
+    path, fs = _filesystem(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
+    if not fs.exists(path):
+        return ()
+    found, files = fs.listFiles(path, True), []
+    while found.hasNext():
+        status = found.next()
+        files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(files))
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file (and its parent folders); creation is atomic."""
     hpath, fs = _filesystem(spark, path)

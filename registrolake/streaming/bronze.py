@@ -1,28 +1,33 @@
 """Continuous bronze ingestion with Structured Streaming.
 
-Landed records are read as a file stream. Inside each micro-batch every delivery
-(distinct ``recebido_em``) is one load, stamped with its landing time, so the result
-does not depend on how deliveries fall into micro-batches. The sink is idempotent:
-a micro-batch that Spark replays after a failure, or a restarted query, appends
-only rows whose key is not stored yet, and the checkpoint records progress.
-
-A delivery is assumed to arrive within one landed file (file sources never split a
-file across micro-batches), which keeps the partner dedup inside one batch.
+Landed records are read as a file stream. Every delivery (distinct ``recebido_em``) is one
+load, stamped with its landing time, so the result does not depend on how files fall into
+micro-batches:
+
+* company rows are appended as they come, if their key is not stored yet;
+* partner rows are deduplicated within their delivery, which needs all its files. They are
+  kept beside the checkpoint until a later delivery lands, or a stream that only catches
+  up has done so; then the delivery is loaded whole.
+
+A micro-batch that Spark replays after a failure, or a restarted query, adds nothing twice,
+and a record without a cnpj fails the stream before any of its micro-batch is written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from registrolake.functions.text import null_tokens, printable_ascii
 from registrolake.functions.time import run_ts_text, run_ts_value
 from registrolake.plans import layers
 from registrolake.schemas import RAW_COMPANIES_SCHEMA, RAW_PARTNERS_SCHEMA
-from registrolake.sinks.append import append_monthly, new_rows, stored_rows
+from registrolake.sinks.append import LoadRejected, append_monthly, new_rows, stored_rows
+from registrolake.sources.tables import list_names, touch
 
 COMPANY_KEY = ("arquivo", "linha", "recebido_em")
 PARTNER_KEY = ("cnpj", "documento_socio", "data_ingestao")
@@ -40,69 +45,120 @@ def bronze_partners_by_delivery(batch: DataFrame) -> DataFrame:
                                   run_ts=None)
 
 
-def idempotent_sink(spark: SparkSession, path: str, transform: Callable[[DataFrame], DataFrame],
-                    key: tuple[str, ...]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function appending a batch's new keys to a partitioned table."""
+def reject_missing_ids(raw: DataFrame, table: str) -> None:
+    """Raise :class:`LoadRejected` if any raw record has no cnpj."""
+    missing = raw.where(F.coalesce(printable_ascii(null_tokens("cnpj")), F.lit("")) == "").count()
+    if missing:
+        raise LoadRejected(f"{table}: load rejected, nothing written: {{'cnpj_nulo': {missing}}}")
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch).persist()
-        try:
-            append_new_keys(spark, path, rows, key)
-        finally:
-            rows.unpersist()
 
-    return write_batch
+def append_new_keys(spark: SparkSession, path: str, rows: DataFrame,
+                    key: tuple[str, ...]) -> int:
+    """Append the rows whose key is not stored yet, probing only their months."""
+    months = [r["ano_mes"] for r in rows.select("ano_mes").distinct().collect()]
+    if not months:
+        return 0
+    stored = stored_rows(spark, path, rows.schema, F.col("ano_mes").isin(months))
+    return append_monthly(new_rows(rows, stored, key), path)
 
 
-def stream_into_bronze(spark: SparkSession, source_dir: str, file_glob: str, schema,
-                       target: str, checkpoint: str,
-                       transform: Callable[[DataFrame], DataFrame], key: tuple[str, ...],
-                       max_files_per_trigger: int | None = None,
-                       available_now: bool = True, every: str | None = None):
-    """Start a stream of landed Parquet files under ``source_dir`` into ``target``.
+class PartnerDeliveries:
+    """Landed partner records that wait in ``waiting`` until their delivery is complete,
+    and then go to the bronze table at ``target``.
 
-    With ``available_now`` the query processes everything landed so far and stops;
-    otherwise it keeps running, starting a micro-batch ``every`` interval (for example
-    '5 minutes') when given. Returns the started query.
+    Every micro-batch is kept as a lot of its own. Markers name the lots that are loaded,
+    so a load reads only the months that unfinished lots touch.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+
+    def __init__(self, spark: SparkSession, waiting: str, target: str):
+        self.spark, self.waiting, self.target = spark, waiting, target
+
+    def add(self, raw: DataFrame) -> None:
+        """Keep the records of one micro-batch."""
+        (raw.withColumn("lote", F.lit(uuid.uuid4().hex))
+         .withColumn("ano_mes", F.date_format("recebido_em", "yyyy_MM"))
+         .write.mode("append").partitionBy("lote", "ano_mes").parquet(f"{self.waiting}/lotes"))
+
+    def load(self, hold_newest: bool = False) -> int:
+        """Load waiting deliveries; ``hold_newest`` leaves the newest one, of which more
+        files may land. Rows whose key is stored are skipped, so a repeat adds nothing."""
+        done = set(list_names(self.spark, f"{self.waiting}/loaded"))
+        lots = [name.partition("=")[2] for name in list_names(self.spark, f"{self.waiting}/lotes")
+                if name.startswith("lote=") and name.partition("=")[2] not in done]
+        if not lots:
+            return 0
+        schema = T.StructType([*RAW_PARTNERS_SCHEMA.fields, T.StructField("lote", T.StringType()),
+                               T.StructField("ano_mes", T.StringType())])
+        landed = stored_rows(self.spark, f"{self.waiting}/lotes", schema)
+        ends = landed.where(F.col("lote").isin(lots)).groupBy("lote").agg(
+            F.max("recebido_em").alias("newest"), F.collect_set("ano_mes").alias("months")).collect()
+        newest = max((e["newest"] for e in ends), default=None)
+        here = F.col("ano_mes").isin(sorted({m for e in ends for m in e["months"]}))
+        rows = landed.where(here)
+        if hold_newest:
+            rows = rows.where(F.col("recebido_em") < F.lit(newest))
+        loads = bronze_partners_by_delivery(rows.drop("lote", "ano_mes"))
+        stored = stored_rows(self.spark, self.target, loads.schema, here)
+        written = append_monthly(new_rows(loads, stored, PARTNER_KEY), self.target)
+        for end in ends:
+            if not hold_newest or end["newest"] < newest:
+                touch(self.spark, f"{self.waiting}/loaded/{end['lote']}")
+        return written
+
+
+def _landed_files(spark: SparkSession, source_dir: str, file_glob: str, schema,
+                  max_files_per_trigger: int | None) -> DataFrame:
+    # As part of the path the pattern matches files as well as tables stored as folders.
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_dir)
-    writer = (stream.writeStream
-              .foreachBatch(idempotent_sink(spark, target, transform, key))
-              .option("checkpointLocation", checkpoint))
-    return _triggered(writer, available_now, every).start()
+    return reader.parquet(f"{source_dir.rstrip('/')}/{file_glob}")
 
 
-def _triggered(writer, available_now: bool, every: str | None):
-    if available_now:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=every) if every else writer
+def _start(stream: DataFrame, write_batch, checkpoint: str, available_now: bool,
+           every: str | None, caught_up=None):
+    """Start the query. With ``available_now`` it handles everything landed so far, calls
+    ``caught_up`` and has ended on return; otherwise it keeps running, starting a
+    micro-batch ``every`` interval (for example '5 minutes') when given."""
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if not available_now:
+        return (writer.trigger(processingTime=every) if every else writer).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if caught_up:
+        caught_up()
+    return query
 
 
 def stream_bronze_companies(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                            file_glob: str = "empresas_brutas*.parquet", **kwargs):
-    """Stream landed company records into the bronze company table."""
-    return stream_into_bronze(spark, source_dir, file_glob, RAW_COMPANIES_SCHEMA, target,
-                              checkpoint, bronze_companies_by_delivery, COMPANY_KEY, **kwargs)
+                            file_glob: str = "empresas_brutas*.parquet",
+                            max_files_per_trigger: int | None = None,
+                            available_now: bool = True, every: str | None = None):
+    """Stream landed company records into the bronze company table; returns the query."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        reject_missing_ids(batch, "bronze.empresas")
+        append_new_keys(spark, target, bronze_companies_by_delivery(batch), COMPANY_KEY)
+
+    stream = _landed_files(spark, source_dir, file_glob, RAW_COMPANIES_SCHEMA, max_files_per_trigger)
+    return _start(stream, write_batch, checkpoint, available_now, every)
 
 
 def stream_bronze_partners(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                           file_glob: str = "socios_brutos*.parquet", **kwargs):
-    """Stream landed partner records into the bronze partner table."""
-    return stream_into_bronze(spark, source_dir, file_glob, RAW_PARTNERS_SCHEMA, target,
-                              checkpoint, bronze_partners_by_delivery, PARTNER_KEY, **kwargs)
+                           file_glob: str = "socios_brutos*.parquet",
+                           max_files_per_trigger: int | None = None,
+                           available_now: bool = True, every: str | None = None):
+    """Stream landed partner records into the bronze partner table; returns the query. A
+    running stream holds the newest delivery back until a later one lands."""
+    deliveries = PartnerDeliveries(spark, f"{checkpoint}/waiting", target)
 
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        reject_missing_ids(batch, "bronze.socios")
+        deliveries.add(batch)
+        if not available_now:
+            deliveries.load(hold_newest=True)
 
-def append_new_keys(spark: SparkSession, path: str, rows: DataFrame,
-                    key: tuple[str, ...]) -> int:
-    """Append the rows whose key is not stored yet, probing only their months."""
-    months = [r["ano_mes"] for r in rows.select("ano_mes").distinct().collect()]
-    if not months:
-        return 0
-    stored = stored_rows(spark, path, rows.schema, F.col("ano_mes").isin(months))
-    return append_monthly(new_rows(rows, stored, key), path)
+    stream = _landed_files(spark, source_dir, file_glob, RAW_PARTNERS_SCHEMA, max_files_per_trigger)
+    return _start(stream, write_batch, checkpoint, available_now, every, deliveries.load)
 
 
 def _as_fields(stream: DataFrame, table: str, layout: tuple[str, ...]) -> DataFrame:
@@ -122,53 +178,57 @@ def stream_registry_report(spark: SparkSession, source_dir: str, root: str, chec
                            available_now: bool = True, every: str | None = None):
     """One stream of both landing tables that keeps the report current.
 
-    Each micro-batch appends its deliveries to the two bronze tables (idempotently),
-    then refreshes silver and gold as of the latest landing time seen so far, so the
-    newest gold snapshot is always the report over everything landed. Silver is
-    incremental from the previous snapshot, so a refresh costs about one snapshot;
-    ``every`` (for a running stream) sets how often that happens. Returns the started
-    query.
+    Micro-batches load their deliveries into the two bronze tables. A running stream then
+    refreshes silver and gold as of the latest landing time; ``every`` sets how often that
+    happens. With ``available_now`` they are refreshed once, when everything landed so far
+    has been loaded. Either way the newest gold snapshot is the report. Returns the query.
     """
     from registrolake.plans.warehouse import STAGES, Warehouse, run_registry_job
     from registrolake.schemas import COMPANY_LAYOUT, PARTNER_LAYOUT
 
     wh = Warehouse(spark, root)
+    deliveries = PartnerDeliveries(spark, f"{checkpoint}/waiting", wh.path("bronze.socios"))
 
-    def reader(glob: str, schema):
-        r = spark.readStream.schema(schema).option("pathGlobFilter", glob)
-        if max_files_per_trigger:
-            r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return r.parquet(source_dir)
+    both = _as_fields(_landed_files(spark, source_dir, "empresas_brutas*.parquet",
+                                    RAW_COMPANIES_SCHEMA, max_files_per_trigger),
+                      "empresas", COMPANY_LAYOUT).unionByName(
+        _as_fields(_landed_files(spark, source_dir, "socios_brutos*.parquet",
+                                 RAW_PARTNERS_SCHEMA, max_files_per_trigger),
+                   "socios", PARTNER_LAYOUT))
 
-    both = _as_fields(reader("empresas_brutas*.parquet", RAW_COMPANIES_SCHEMA), "empresas",
-                      COMPANY_LAYOUT).unionByName(
-        _as_fields(reader("socios_brutos*.parquet", RAW_PARTNERS_SCHEMA), "socios",
-                   PARTNER_LAYOUT))
+    def refresh(latest: dt.datetime) -> None:
+        # Each refresh is a new snapshot stamped after the previous one, even when a
+        # late file lands rows older than the last refresh.
+        previous = wh.previous_snapshot("silver.empresas", "9999-12-31 23:59:59")
+        if previous and run_ts_value(previous[0]) >= latest:
+            latest = run_ts_value(previous[0]) + dt.timedelta(microseconds=1)
+        run_registry_job(wh, None, None, run_ts_text(latest), stages=STAGES[2:])
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             latest = batch.agg(F.max("recebido_em").cast("string")).first()[0]
             if latest is None:
                 return
-            loads = ((wh.path("bronze.empresas"), bronze_companies_by_delivery(
-                          _from_fields(batch, "empresas", COMPANY_LAYOUT)), COMPANY_KEY),
-                     (wh.path("bronze.socios"), bronze_partners_by_delivery(
-                          _from_fields(batch, "socios", PARTNER_LAYOUT)), PARTNER_KEY))
-            # The two bronze tables are independent: append them concurrently.
-            with ThreadPoolExecutor(max_workers=2) as pool:
-                for done in [pool.submit(append_new_keys, spark, *load) for load in loads]:
-                    done.result()
+            companies = _from_fields(batch, "empresas", COMPANY_LAYOUT)
+            partners = _from_fields(batch, "socios", PARTNER_LAYOUT)
+            reject_missing_ids(companies, "bronze.empresas")
+            reject_missing_ids(partners, "bronze.socios")
+            append_new_keys(spark, wh.path("bronze.empresas"),
+                            bronze_companies_by_delivery(companies), COMPANY_KEY)
+            deliveries.add(partners)
         finally:
             batch.unpersist()
-        # Each refresh is a new snapshot stamped after the previous one, even when a
-        # late file lands rows older than the last refresh.
-        as_of = run_ts_value(latest)
-        previous = wh.previous_snapshot("silver.empresas", "9999-12-31 23:59:59")
-        if previous and run_ts_value(previous[0]) >= as_of:
-            as_of = run_ts_value(previous[0]) + dt.timedelta(microseconds=1)
-        run_registry_job(wh, None, None, run_ts_text(as_of), stages=STAGES[2:])
-
-    writer = (both.writeStream.foreachBatch(refresh)
-              .option("checkpointLocation", checkpoint))
-    return _triggered(writer, available_now, every).start()
+        if not available_now:
+            deliveries.load(hold_newest=True)
+            refresh(run_ts_value(latest))
+
+    def caught_up() -> None:
+        deliveries.load()
+        latest = wh.read("bronze.empresas").select("data_ingestao").union(
+            wh.read("bronze.socios").select("data_ingestao")).agg(
+            F.max("data_ingestao").cast("string")).first()[0]
+        if latest is not None:
+            refresh(run_ts_value(latest))
+
+    return _start(both, write_batch, checkpoint, available_now, every, caught_up)

@@ -77,14 +77,22 @@ def test_attach_partners_keeps_every_row_of_a_hot_company(spark):
     assert joined.where("documento_socio IS NULL").select("cnpj").first()[0] == "77777777"
 
 
-def test_hot_company_is_split_over_salts(spark):
-    from registrolake.operators.relational import hot_keys
-
+def test_hot_company_is_split_in_the_join(spark):
     partners = skewed_partners(spark)
-    companies = partners.select("cnpj").distinct().withColumn("razao_social", F.lit("X"))
-    assert hot_keys(partners, "cnpj", hot_rows=5000) == ["99999001"]
-    split = attach_partners(companies, partners, hot_rows=5000)
-    plain = attach_partners(companies, partners, hot_rows=10 ** 9)
-    assert split.count() == plain.count() == 30000
-    assert split.exceptAll(plain).isEmpty() and plain.exceptAll(split).isEmpty()
-    assert "_salt" in split._jdf.queryExecution().optimizedPlan().toString()
+    companies = spark.range(5001).select(
+        F.when(F.col("id") == 5000, "99999001").otherwise(F.lpad(F.col("id").cast("string"), 8, "0"))
+        .alias("cnpj"), F.lit("X").alias("razao_social"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        joined = attach_partners(companies, partners)
+        assert len(joined.collect()) == 30000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

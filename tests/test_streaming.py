@@ -4,7 +4,9 @@ nothing."""
 from __future__ import annotations
 
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from registrolake.plans import layers
@@ -104,3 +106,45 @@ def test_running_company_stream_processes_new_files(spark, small_dir, scratch):
     expected = layers.bronze_companies(raw.withColumn("data_ingestao", F.col("recebido_em")), None)
     stored = stored.select(*expected.columns)
     assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+
+
+def test_tables_stored_as_folders_are_streamed(spark, small_dir, scratch):
+    landing = os.path.join(scratch, "landing")
+    raw = {n: read_table(spark, small_dir, n) for n in ("empresas_brutas", "socios_brutos")}
+    for name, table in raw.items():
+        table.repartition(3).write.parquet(os.path.join(landing, f"{name}.parquet"))
+    companies, partners = os.path.join(scratch, "c"), os.path.join(scratch, "p")
+    stream_bronze_companies(spark, landing, companies, os.path.join(scratch, "cc"))
+    stream_bronze_partners(spark, landing, partners, os.path.join(scratch, "cp"),
+                           max_files_per_trigger=1)
+    assert spark.read.parquet(companies).count() == raw["empresas_brutas"].count()
+    expected = layers.bronze_partners(
+        raw["socios_brutos"].withColumn("data_ingestao", F.col("recebido_em")), None)
+    stored = spark.read.parquet(partners).select(*expected.columns)
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+
+
+@pytest.mark.parametrize("first", [0, 1])
+def test_delivery_in_two_files_keeps_its_first_row(spark, small_dir, scratch, first):
+    """One delivery with a repeated document, cut in two files that arrive in either order."""
+    row = read_table(spark, small_dir, "socios_brutos").where(
+        "documento_socio LIKE '***%' AND tipo_socio = '2'").limit(1)
+    halves = [row.withColumn("linha", F.lit(n).cast("bigint")).withColumn("nome_socio", F.lit(name))
+              for n, name in ((1, "FIRST"), (2, "SECOND"))]
+    landing = os.path.join(scratch, "landing")
+    for i in (first, 1 - first):
+        halves[i].coalesce(1).write.mode("append").parquet(f"{landing}/socios_brutos.parquet")
+        time.sleep(1.1)     # files are taken in the order of their modification times
+    target = os.path.join(scratch, "bronze")
+    stream_bronze_partners(spark, landing, target, os.path.join(scratch, "cp"), max_files_per_trigger=1)
+    assert [r["nome_socio"] for r in spark.read.parquet(target).collect()] == ["FIRST"]
+
+
+def test_record_without_cnpj_fails_the_stream(spark, small_dir, scratch):
+    landing, target = os.path.join(scratch, "landing"), os.path.join(scratch, "bronze")
+    raw = read_table(spark, small_dir, "empresas_brutas").limit(20)
+    raw.withColumn("cnpj", F.when(F.col("linha") == F.lit(raw.first()["linha"]), "NA").otherwise(F.col("cnpj"))) \
+        .write.parquet(f"{landing}/empresas_brutas.parquet")
+    with pytest.raises(Exception, match="cnpj_nulo"):
+        stream_bronze_companies(spark, landing, target, os.path.join(scratch, "cp"))
+    assert not os.path.exists(target)

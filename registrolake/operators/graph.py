@@ -48,3 +48,23 @@ def _ordered(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     return edges.where(F.col(a) != F.col(b)).select(
         F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+
+
+def steps_to_reach(links: DataFrame, goals: DataFrame) -> DataFrame:
+    """Rows (``node``, ``steps``): the fewest links from each node to one of ``goals``.
+
+    Links lead from ``a`` to ``b`` and may form circles; ``goals`` (``node``) have 0 steps,
+    and nodes that reach none are left out. Each round takes one step back from the nodes
+    found last and is checkpointed, so there are as many rounds as the longest way.
+    """
+    checkpoint_root(links.sparkSession)
+    links = links.select("a", "b").distinct().checkpoint()
+    found = goals.select("node").distinct().withColumn("steps", F.lit(0)).checkpoint()
+    latest, steps = found, 0
+    while not latest.isEmpty():
+        steps += 1
+        latest = (links.join(latest.select(F.col("node").alias("b")), "b").select(
+            F.col("a").alias("node")).distinct().join(found, "node", "left_anti")
+            .withColumn("steps", F.lit(steps)).checkpoint())
+        found = found.union(latest).checkpoint()
+    return found

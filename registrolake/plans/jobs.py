@@ -60,6 +60,8 @@ AS_OF = "2025-07-15 00:00:00"
 # The two replayed gold snapshots that are compared.
 OLD_SNAPSHOT = "2025-12-02 03:00:00"
 NEW_SNAPSHOT = RUN_TS
+# The run after which the schedule's first load is stored late.
+LATE_LOAD_AFTER = "2025-06-02 03:00:00"
 # Landing time before which no raw row exists: a load of earlier rows is empty.
 EMPTY_BEFORE = "2024-01-01 00:00:00"
 
@@ -448,6 +450,60 @@ def run_append_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("linhas")))
 
 
+def run_backfill_run_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gold snapshot of the run schedule, filled in one job per table."""
+    return replay_warehouse(spark, data_dir).read("gold.empresas")
+
+
+def run_incremental_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both silver snapshots of the schedule's last run, built snapshot from snapshot while
+    the first load is stored late, after the run of ``LATE_LOAD_AFTER``."""
+    wh = Warehouse(spark, scratch_folder(spark, "incremental"))
+    raw = [_raw(spark, data_dir, name) for name in ("empresas_brutas", "socios_brutos")]
+    runs = [r["t"] for r in _raw(spark, data_dir, "execucoes").select(
+        F.col("run_ts").cast("string").alias("t")).distinct().orderBy("t").collect()]
+    landed = F.col("recebido_em")
+
+    def load(previous: str | None, run_ts: str) -> None:
+        new = landed <= F.lit(run_ts).cast("timestamp_ntz")
+        if previous:
+            new = new & (landed > F.lit(previous).cast("timestamp_ntz"))
+        run_registry_job(wh, *[table.where(new) for table in raw], run_ts, stages=STAGES[:2])
+
+    for previous, run_ts in zip([None, *runs], runs):
+        if previous:
+            load(previous, run_ts)
+        build_silver_companies(wh, run_ts)
+        build_silver_partners(wh, run_ts)
+        if run_ts == LATE_LOAD_AFTER:
+            load(None, runs[0])
+    companies, partners = (wh.snapshot(name, runs[-1]) for name in ("silver.empresas", "silver.socios"))
+    both = companies.withColumn("tabela", F.lit("empresas")).unionByName(
+        partners.withColumn("tabela", F.lit("socios")), allowMissingColumns=True)
+    return both.select("tabela", "cnpj", "documento_socio", *[
+        c for c in both.columns if c not in ("tabela", "cnpj", "documento_socio",
+                                             "data_processamento", "ano_mes")],
+        "data_processamento", "ano_mes")
+
+
+def run_company_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of every company's registered data with their validity periods."""
+    return reports.company_history(_layers(spark, data_dir)["bronze.empresas"])
+
+
+def run_company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Economic group of every silver company of the standard run."""
+    lay = _layers(spark, data_dir)
+    return reports.company_groups(lay["silver.empresas"], lay["silver.socios"])
+
+
+def run_indirect_foreign_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies with a foreign partner at any depth behind their company partners."""
+    lay = _layers(spark, data_dir)
+    return reports.indirect_foreign_partners(lay["gold.empresas"], lay["silver.empresas"],
+                                             lay["silver.socios"])
+
+
 def run_gold_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies new, gone or changed between two replayed gold snapshots."""
     wh = replay_warehouse(spark, data_dir)

@@ -7,13 +7,14 @@ into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrolake.functions.codes import DOMESTIC_COUNTRIES, is_foreign
 from registrolake.operators.asof import first_event_at_or_after
+from registrolake.operators.graph import connected_components, steps_to_reach
 from registrolake.operators.relational import (
-    COMPANY_REQUIRED, PARTNER_REQUIRED, require_fields, required_field_rejects,
+    COMPANY_REQUIRED, PARTNER_REQUIRED, dedup_keep_first, require_fields, required_field_rejects,
 )
 from registrolake.plans.layers import unmask_partners
 
@@ -190,3 +191,51 @@ def delivery_audit(raw_companies: DataFrame, raw_partners: DataFrame,
 
     return audit(raw_companies, bronze_companies, "empresas") \
         .unionByName(audit(raw_partners, bronze_partners, "socios"))
+
+
+def company_links(companies: DataFrame, partners: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) from a silver company to a silver company that is its partner:
+    a partner whose document has 14 digits, the first eight of which are its cnpj."""
+    ids = companies.select(F.col("cnpj").alias("b"))
+    return (partners.where(F.col("documento_socio").rlike("^[0-9]{14}$"))
+            .select(F.col("cnpj").alias("a"), F.substring("documento_socio", 1, 8).alias("b"))
+            .distinct().join(ids, "b", "left_semi")
+            .join(ids.withColumnRenamed("b", "a"), "a", "left_semi").select("a", "b"))
+
+
+def company_groups(companies: DataFrame, partners: DataFrame) -> DataFrame:
+    """Economic group of every silver company: companies tied by being partners of each
+    other, directly or through others. ``grupo`` is the smallest cnpj of the group and
+    ``empresas`` its size; a company without such ties is a group of its own."""
+    groups = connected_components(company_links(companies, partners))
+    placed = (companies.select("cnpj").join(groups, F.col("cnpj") == F.col("node"), "left")
+              .select("cnpj", F.coalesce("component", "cnpj").alias("grupo")))
+    sizes = placed.groupBy("grupo").agg(F.count(F.lit(1)).alias("empresas"))
+    return placed.join(sizes, "grupo").select("cnpj", "grupo", "empresas")
+
+
+def indirect_foreign_partners(gold: DataFrame, companies: DataFrame,
+                              partners: DataFrame) -> DataFrame:
+    """Companies behind which a foreign partner stands, and how many company partners
+    away (``passos``); 0 for companies that have one themselves."""
+    flagged = gold.where("flag_socio_estrangeiro").select(F.col("cnpj").alias("node"))
+    return steps_to_reach(company_links(companies, partners), flagged).select(
+        F.col("node").alias("cnpj"), F.col("steps").alias("passos"))
+
+
+def company_history(bronze_companies: DataFrame) -> DataFrame:
+    """Versions of every company's registered data with their validity periods.
+
+    At each landing time the company's last listing counts. Successive landings with
+    equal values are one version; ``valido_ate`` is NULL for the current one.
+    """
+    values = ("razao_social", "natureza_juridica", "capital_social", "cod_porte")
+    listed = require_fields(bronze_companies, COMPANY_REQUIRED).withColumn(
+        "capital_social", F.coalesce("capital_social", F.lit(0).cast("decimal(18,2)")))
+    states = dedup_keep_first(listed, ("cnpj", "recebido_em"), ("arquivo", "linha"), keep="last")
+    in_time = Window.partitionBy("cnpj").orderBy("recebido_em")
+    state = F.struct(*values)
+    return (states.withColumn("_before", F.lag(state).over(in_time))
+            .where(~state.eqNullSafe(F.col("_before")))
+            .select("cnpj", F.col("recebido_em").alias("valido_de"),
+                    F.lead("recebido_em").over(in_time).alias("valido_ate"), *values))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution (runtime broadcast, partition
 # coalescing, skew-join splitting) and ANSI casts.
@@ -60,3 +60,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's tables."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_copy(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new scratch folder and read again, so that it is computed once
+    and Spark knows its size when it plans joins with it."""
+    path = scratch_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

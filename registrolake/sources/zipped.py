@@ -4,7 +4,8 @@ Spark's file readers cannot open a ZIP, and a compressed member cannot be split,
 the unit of parallelism is one member: the reader plans one input partition per
 requested (archive, member) and each executor streams its member, splitting lines at
 0x0A and yielding Arrow batches. Nothing is unpacked to local disk and no archive is
-held in memory whole.
+held in memory whole. Archives may lie on any file system that Arrow can open by its
+address: a shared folder, HDFS or object storage.
 
 A requested member that an archive lacks fails the read while it is planned, with an
 error naming the member, before any row is produced. Members that were not requested
@@ -16,7 +17,9 @@ from __future__ import annotations
 import json
 import zipfile
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -25,6 +28,8 @@ FORMAT_NAME = "zip_member_lines"
 
 CHUNK_BYTES = 1 << 20
 BATCH_LINES = 8192
+# Archives whose member lists are read at a time while the read is planned.
+OPEN_ARCHIVES = 16
 
 
 class MissingMember(FileNotFoundError):
@@ -38,6 +43,18 @@ class MemberPartition(InputPartition):
         self.member = member
 
 
+def open_archive(path: str) -> zipfile.ZipFile:
+    """The ZIP archive at an absolute path or an address such as ``hdfs://...``."""
+    files, inner = FileSystem.from_uri(path)
+    return zipfile.ZipFile(files.open_input_file(inner))
+
+
+def member_names(path: str) -> set[str]:
+    """Names of the members of one archive."""
+    with open_archive(path) as archive:
+        return set(archive.namelist())
+
+
 def iter_lines(stream, chunk_bytes: int = CHUNK_BYTES) -> Iterator[bytes]:
     """Lines of a byte stream split only at 0x0A; a final unterminated line counts."""
     pending = b""
@@ -58,13 +75,13 @@ class ZipMemberLinesReader(DataSourceReader):
         self.batch_lines = int(options.get("batchLines", BATCH_LINES))
 
     def partitions(self) -> Sequence[InputPartition]:
-        parts = []
+        archives = sorted({archive for archive, _ in self.requests})
+        with ThreadPoolExecutor(OPEN_ARCHIVES) as pool:
+            members = dict(zip(archives, pool.map(member_names, archives)))
         for archive, member in self.requests:
-            with zipfile.ZipFile(archive) as zf:
-                if member not in zf.namelist():
-                    raise MissingMember(f"member {member!r} not found in archive {archive!r}")
-            parts.append(MemberPartition(archive, member))
-        return parts
+            if member not in members[archive]:
+                raise MissingMember(f"member {member!r} not found in archive {archive!r}")
+        return [MemberPartition(*request) for request in self.requests]
 
     def read(self, partition: MemberPartition):
         import pyarrow as pa
@@ -73,7 +90,7 @@ class ZipMemberLinesReader(DataSourceReader):
                             ("conteudo", pa.binary())])
         number = 0
         batch: list[bytes] = []
-        with zipfile.ZipFile(partition.archive) as zf, zf.open(partition.member) as stream:
+        with open_archive(partition.archive) as zf, zf.open(partition.member) as stream:
             for line in iter_lines(stream):
                 batch.append(line)
                 if len(batch) >= self.batch_lines:
@@ -110,8 +127,8 @@ class ZipMemberLinesSource(DataSource):
 def read_zipped_csv(spark: SparkSession, requests: Sequence[tuple[str, str]]) -> DataFrame:
     """Lines (arquivo, num_linha from 1, conteudo bytes) of each requested member.
 
-    ``requests`` lists (archive path, member name) pairs; paths must be readable from
-    the executors (a shared folder on a cluster).
+    ``requests`` lists (archive path, member name) pairs. Paths are absolute or
+    addresses, and must be readable from the executors.
     """
     spark.dataSource.register(ZipMemberLinesSource)
     return (spark.read.format(FORMAT_NAME)

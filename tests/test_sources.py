@@ -6,6 +6,7 @@ import os
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from registrolake.plans.jobs import DERBY_PROPERTIES
 from registrolake.sinks.database import write_database
@@ -28,6 +29,11 @@ def test_zip_lines_split_only_at_newline(spark, scratch):
         ("M.CSV", 1, b"one\r"), ("M.CSV", 2, b"two\x85"), ("M.CSV", 3, b""), ("M.CSV", 4, b"last")]
 
 
+def test_zip_archive_named_by_address(spark, scratch):
+    path = make_archive(scratch, "u.zip", {"M.CSV": b"one\n"})
+    assert read_zipped_csv(spark, [(f"file://{path}", "M.CSV")]).count() == 1
+
+
 def test_zip_missing_member_fails_naming_it(spark, scratch):
     path = make_archive(scratch, "b.zip", {"OTHER.CSV": b"x\n"})
     with pytest.raises(Exception, match="WANTED.CSV"):
@@ -58,10 +64,16 @@ def test_jdbc_round_trip_skips_stored_keys(spark):
                           stamp_col="data_analise", properties=DERBY_PROPERTIES) == 10
     assert write_database(spark, df, url, "t_gold", ("cnpj", "data_analise"),
                           stamp_col="data_analise", properties=DERBY_PROPERTIES) == 0
+    # Another snapshot of the same companies is new; a row without a stamp is stored once.
+    later = df.withColumn("data_analise", F.expr(
+        "IF(linha = 1, NULL, data_analise + INTERVAL 1 MONTH)"))
+    for added in (10, 0):
+        assert write_database(spark, later, url, "t_gold", ("cnpj", "data_analise"),
+                              stamp_col="data_analise", properties=DERBY_PROPERTIES) == added
     back = read_database(spark, url, "t_gold", df.columns, "linha", slices=4,
                          properties=DERBY_PROPERTIES)
     assert back.rdd.getNumPartitions() == 4
-    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.union(later).collect()))
 
 
 def test_delimited_files_quoted_line_break_is_one_row(spark, scratch):

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -397,7 +398,10 @@ def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners:
     * gold: partners are counted per (company, snapshot) and joined to the company rows
       of the same snapshot.
 
-    Restart rows of the schedule add nothing; a second backfill appends no rows.
+    Both bronze loads are checked before anything is written. Company and partner tables
+    are then filled side by side, since neither needs the other before gold. Restart rows
+    of the schedule add nothing; a second backfill appends no rows, and completes one that
+    failed.
     """
     distinct = runs.select("run_ts").where(F.col("run_ts").isNotNull()).distinct()
     run_list = _runs_literal(distinct)
@@ -407,17 +411,18 @@ def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners:
         return tagged.where(F.col("run_ts").isNotNull()) \
             .withColumnRenamed("run_ts", "data_ingestao")
 
+    bc = layers.bronze_companies(loads(raw_companies), run_ts=None)
+    _reject_on_violations(bc, "bronze.empresas")
+    nulls = raw_partners.where(printable_ascii(null_tokens("cnpj")).isNull()).count()
+    if nulls:
+        raise LoadRejected(f"bronze.socios: load rejected, nothing written: "
+                           f"{{'cnpj_nulo': {nulls}}}")
+
     def bronze_companies() -> StageCount:
-        bc = layers.bronze_companies(loads(raw_companies), run_ts=None)
-        _reject_on_violations(bc, "bronze.empresas")
         return StageCount("bronze.empresas", raw_companies.count(),
                           _append_all(wh, "bronze.empresas", bc))
 
     def bronze_partners() -> StageCount:
-        nulls = raw_partners.where(printable_ascii(null_tokens("cnpj")).isNull()).count()
-        if nulls:
-            raise LoadRejected(f"bronze.socios: load rejected, nothing written: "
-                               f"{{'cnpj_nulo': {nulls}}}")
         bp = layers.bronze_partners(loads(raw_partners), run_ts=None)
         return StageCount("bronze.socios", raw_partners.count(),
                           _append_all(wh, "bronze.socios", bp))
@@ -441,8 +446,10 @@ def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners:
             .select(*layers.SILVER_PARTNER_COLUMNS)
         return _store_silver(wh, "silver.socios", "bronze.socios", sp, distinct)
 
-    counts = [step() for step in (bronze_companies, bronze_partners, silver_companies,
-                                  silver_partners)]
+    chains = ((bronze_companies, silver_companies), (bronze_partners, silver_partners))
+    with ThreadPoolExecutor(len(chains)) as pool:
+        filled = list(pool.map(lambda chain: [step() for step in chain], chains))
+    counts = [count for layer in zip(*filled) for count in layer]
 
     key = ["cnpj", "data_processamento"]
     summary = (wh.read("silver.socios").groupBy(*key)

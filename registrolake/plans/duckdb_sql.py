@@ -395,6 +395,32 @@ STREAMING_BRONZE_PARTNERS_SQL = _streamed() + "SELECT * EXCLUDE (recebido_em) FR
 STREAMING_REGISTRY_REPORT_SQL = _streamed() + (
     "SELECT cnpj, total_socios AS qtde_socios, flag_socio_estrangeiro, doc_alvo FROM gold")
 
+# Every gold snapshot, one per landing time, and of each company the rows that differ from
+# its row in the snapshot before.
+STREAMING_REPORT_HISTORY_SQL = _streamed() + f""", times AS (
+  SELECT recebido_em AS t FROM empresas_brutas UNION SELECT recebido_em FROM socios_brutos),
+companies AS (
+  SELECT t, cnpj, razao_social, CAST(COALESCE(capital_social, 0) AS DECIMAL(18,2)) AS capital_social,
+         cod_porte
+  FROM times JOIN bc ON data_ingestao <= t
+  WHERE cnpj IS NOT NULL AND razao_social IS NOT NULL AND natureza_juridica IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY t, cnpj ORDER BY {_order('ASC')}) = 1),
+partners AS (
+  SELECT t, cnpj, pais FROM times JOIN ({unmasked_partners('bp', "TIMESTAMP '9999-12-31'")})
+    ON data_ingestao <= t
+  QUALIFY row_number() OVER (PARTITION BY t, cnpj, documento_socio ORDER BY {_order('ASC')}) = 1),
+snapshots AS (
+  SELECT c.cnpj, c.razao_social, c.capital_social, CAST(count(p.t) AS INTEGER) AS total_socios,
+         COALESCE(bool_or({foreign('p.pais')}), FALSE) AS flag_socio_estrangeiro,
+         COALESCE(c.cod_porte = '03' AND count(p.t) > 1, FALSE) AS doc_alvo, c.t AS data_analise,
+         {month('c.t')} AS ano_mes
+  FROM companies c LEFT JOIN partners p ON c.cnpj = p.cnpj AND c.t = p.t
+  GROUP BY c.cnpj, c.razao_social, c.capital_social, c.cod_porte, c.t)
+SELECT * FROM snapshots
+QUALIFY row(razao_social, capital_social, total_socios, flag_socio_estrangeiro, doc_alvo)
+  IS DISTINCT FROM lag(row(razao_social, capital_social, total_socios, flag_socio_estrangeiro,
+                           doc_alvo)) OVER (PARTITION BY cnpj ORDER BY data_analise)"""
+
 SIZE_SUMMARY_SQL = standard_run() + """
 SELECT s.porte_descricao, count(*) AS empresas, CAST(sum(g.total_socios) AS BIGINT) AS socios,
        count(*) FILTER (WHERE g.flag_socio_estrangeiro) AS com_estrangeiro,
@@ -470,6 +496,7 @@ STATEMENTS = {
     "streaming_bronze_companies": STREAMING_BRONZE_COMPANIES_SQL,
     "streaming_bronze_partners": STREAMING_BRONZE_PARTNERS_SQL,
     "streaming_registry_report": STREAMING_REGISTRY_REPORT_SQL,
+    "streaming_report_history": STREAMING_REPORT_HISTORY_SQL,
     "size_summary": SIZE_SUMMARY_SQL,
     "partner_age_profile": PARTNER_AGE_PROFILE_SQL,
     "delivery_audit": DELIVERY_AUDIT_SQL,

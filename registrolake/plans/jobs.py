@@ -29,6 +29,7 @@ from registrolake.operators.relational import (
     partner_summary,
 )
 from registrolake.plans import layers, reports
+from registrolake.plans.releases import RELEASE_ORDER, accepted_members
 from registrolake.plans.warehouse import (
     STAGES, Warehouse, backfill_run_schedule, build_gold, build_silver_companies,
     build_silver_partners, load_bronze_companies, load_bronze_partners, run_registry_job,
@@ -44,7 +45,8 @@ from registrolake.sources.tables import (
     path_exists, read_layer, read_table, spread_small_input, table_files,
 )
 from registrolake.streaming.bronze import (
-    stream_bronze_companies, stream_bronze_partners, stream_registry_report,
+    HISTORY, stream_bronze_companies, stream_bronze_partners, stream_registry_report,
+    stream_report_history,
 )
 
 log = logging.getLogger(__name__)
@@ -215,21 +217,12 @@ def run_check_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_raw_lines(_split_lines(spark, data_dir))
 
 
-def _accepted_members(split: DataFrame, prefix: str, layout) -> DataFrame:
-    failing = check_raw_lines(split).select("arquivo").distinct()
-    for r in failing.where(F.col("arquivo").startswith(prefix)).toLocalIterator():
-        log.warning("member %s rejected whole: it has failing lines", r["arquivo"])
-    members = split.where(F.col("arquivo").startswith(prefix)).join(failing, "arquivo", "left_anti")
-    return members.select("arquivo", F.col("num_linha").alias("linha"),
-                          *[F.col("campos")[i].alias(n) for i, n in enumerate(layout)])
-
-
 def _load_from_lines(spark: SparkSession, data_dir: str, prefix: str, layout, load) -> Warehouse:
     # The split lines feed the check, the load's rule check and the write: split once
     # and keep them for the duration of the load.
     split = _split_lines(spark, data_dir).persist()
     try:
-        rows = _accepted_members(split, prefix, layout)
+        rows = accepted_members(split, prefix, layout)
         wh = Warehouse(spark, scratch_folder(spark, "lines"))
         load(wh, rows)
     finally:
@@ -241,7 +234,7 @@ def run_bronze_companies_from_lines(spark: SparkSession, data_dir: str) -> DataF
     """Well-formed company members of the landed lines, loaded into bronze."""
     wh = _load_from_lines(spark, data_dir, "EMPRESAS", COMPANY_LAYOUT,
                           lambda wh, rows: load_bronze_companies(wh, rows, NEXT_RUN_TS,
-                                                                 keep=("arquivo", "linha")))
+                                                                 keep=RELEASE_ORDER))
     return wh.snapshot("bronze.empresas", NEXT_RUN_TS).drop("recebido_em")
 
 
@@ -249,8 +242,8 @@ def run_bronze_partners_from_lines(spark: SparkSession, data_dir: str) -> DataFr
     """Well-formed partner members of the landed lines, deduplicated into bronze."""
     wh = _load_from_lines(spark, data_dir, "SOCIOS", PARTNER_LAYOUT,
                           lambda wh, rows: load_bronze_partners(wh, rows, NEXT_RUN_TS,
-                                                                keep=("arquivo", "linha"),
-                                                                order=("arquivo", "linha")))
+                                                                keep=RELEASE_ORDER,
+                                                                order=RELEASE_ORDER))
     return wh.snapshot("bronze.socios", NEXT_RUN_TS).drop("recebido_em")
 
 
@@ -647,6 +640,13 @@ def run_streaming_registry_report(spark: SparkSession, data_dir: str) -> DataFra
     return layers.registry_report(wh.latest("gold.empresas", "9999-12-31 23:59:59"))
 
 
+def run_streaming_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a company's report while both landing tables stream in."""
+    wh = Warehouse(spark, scratch_folder(spark, "stream"))
+    stream_report_history(spark, data_dir, wh.root, f"{wh.root}/_checkpoints/history")
+    return wh.read(HISTORY)
+
+
 # ---------------------------------------------------------------- further reports
 
 def run_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:

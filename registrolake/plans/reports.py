@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from registrolake.functions.codes import DOMESTIC_COUNTRIES, is_foreign
+from registrolake.functions.codes import DOMESTIC_COUNTRIES, is_foreign, is_target
+from registrolake.functions.time import month_label
 from registrolake.operators.asof import first_event_at_or_after
 from registrolake.operators.graph import connected_components, steps_to_reach
 from registrolake.operators.relational import (
     COMPANY_REQUIRED, PARTNER_REQUIRED, dedup_keep_first, require_fields, required_field_rejects,
 )
-from registrolake.plans.layers import unmask_partners
+from registrolake.plans.layers import GOLD_COLUMNS, unmask_partners
 
 POSITION = ("arquivo", "linha", "recebido_em")
 
@@ -239,3 +240,38 @@ def company_history(bronze_companies: DataFrame) -> DataFrame:
             .where(~state.eqNullSafe(F.col("_before")))
             .select("cnpj", F.col("recebido_em").alias("valido_de"),
                     F.lead("recebido_em").over(in_time).alias("valido_ate"), *values))
+
+
+def report_changes(bronze_companies: DataFrame, bronze_partners: DataFrame) -> DataFrame:
+    """Every change of a company's gold row over the loads of the bronze tables.
+
+    One row per company and load stamp at which the company appears or gains partners. The
+    first row of a company or partner never changes, since later loads sort after it, so
+    each counts from its own stamp on (a partner not before its company) and running totals
+    over one row per company and stamp give all snapshots. A gain of partners always
+    changes the total, and nothing else changes a row.
+    """
+    order = ("data_ingestao", "recebido_em", "arquivo", "linha")
+    companies = dedup_keep_first(require_fields(bronze_companies, COMPANY_REQUIRED), ("cnpj",), order)
+    companies = companies.select(
+        "cnpj", "razao_social", F.coalesce("capital_social", F.lit(0).cast("decimal(18,2)"))
+        .alias("capital_social"), "cod_porte", F.col("data_ingestao").alias("desde"))
+    gained = (dedup_keep_first(unmask_partners(bronze_partners), ("cnpj", "documento_socio"), order)
+              .groupBy("cnpj", "data_ingestao")
+              .agg(F.count(F.lit(1)).alias("novos"), F.bool_or(is_foreign("pais")).alias("estrangeiro")))
+    entered = companies.select("cnpj", F.col("desde").alias("data_analise"), F.lit(0).alias("novos"),
+                               F.lit(False).alias("estrangeiro"))
+    steps = (gained.join(companies.select("cnpj", "desde"), "cnpj")
+             .select("cnpj", F.greatest("data_ingestao", "desde").alias("data_analise"), "novos",
+                     "estrangeiro").union(entered)
+             .groupBy("cnpj", "data_analise")
+             .agg(F.sum("novos").alias("novos"), F.bool_or("estrangeiro").alias("estrangeiro")))
+    so_far = Window.partitionBy("cnpj").orderBy("data_analise") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = steps.select("cnpj", "data_analise",
+                          F.sum("novos").over(so_far).cast("int").alias("total_socios"),
+                          F.bool_or("estrangeiro").over(so_far).alias("flag_socio_estrangeiro"))
+    return (totals.join(companies, "cnpj")
+            .withColumn("doc_alvo", is_target("cod_porte", "total_socios"))
+            .withColumn("ano_mes", month_label("data_analise"))
+            .select(*GOLD_COLUMNS))

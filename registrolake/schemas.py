@@ -88,6 +88,8 @@ LAYER_TABLES = {
                       "One row per company and unmasked document in each snapshot"),
     "gold.empresas": (GOLD_COMPANIES_DDL, "data_analise", ("cnpj", "data_analise"),
                       "Partner count, foreign-partner flag and target flag per company"),
+    "gold.historico": (GOLD_COMPANIES_DDL, "data_analise", ("cnpj", "data_analise"),
+                       "Changes of the gold rows, each stamped with the landing time that caused it"),
 }
 
 
@@ -97,7 +99,7 @@ def ddl_schema(ddl: str) -> T.StructType:
 
 
 def create_layer_tables(spark: SparkSession, root: str) -> list[str]:
-    """Declare the three layer schemas and five partitioned tables over ``root``.
+    """Declare the three layer schemas and the partitioned tables over ``root``.
 
     The tables are external Parquet tables partitioned by ``ano_mes``; the jobs write
     to the same folders by path, so the catalog is a convenience for SQL users.
@@ -129,9 +131,15 @@ WHERE ano_mes = (SELECT max(ano_mes) FROM gold.empresas)
 
 
 def refresh_layer_tables(spark: SparkSession) -> None:
-    """Register partitions that the jobs added by path since the tables were declared."""
+    """Register partitions that the jobs added by path since the tables were declared.
+    Tables that no job has written yet have none."""
+    from registrolake.sources.tables import path_exists
+
     for name in LAYER_TABLES:
-        if spark.catalog.tableExists(name):
+        if not spark.catalog.tableExists(name):
+            continue
+        location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        if path_exists(spark, location["data_type"]):
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 

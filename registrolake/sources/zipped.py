@@ -141,15 +141,17 @@ def read_zipped_records(spark: SparkSession, requests: Sequence[tuple[str, str]]
     """Records of requested ZIP members, their fields named by ``layout``.
 
     Lines are split as delimited text and named by position; a member holding a line of
-    another width fails the read, naming the member and its first such line. Positions:
+    another width fails the read, naming the member and its first such line. Members are
+    decompressed once, into a scratch table that every later step reads. Positions:
     ``arquivo`` is the member, ``linha`` the line number and ``recebido_em`` is NULL, so
     file order is (arquivo, linha).
     """
     from pyspark.sql import functions as F
 
     from registrolake.operators.layout import apply_layout, read_delimited
+    from registrolake.session import stored_copy
 
-    split = read_delimited(read_zipped_csv(spark, requests))
+    split = stored_copy(read_delimited(read_zipped_csv(spark, requests)), "members")
     rows, rejected = apply_layout(split, tuple(layout), prefix="")
     bad = rejected.orderBy("arquivo").limit(1).collect()
     if bad:

@@ -25,12 +25,16 @@ from pyspark.sql import types as T
 from registrolake.functions.text import null_tokens, printable_ascii
 from registrolake.functions.time import run_ts_text, run_ts_value
 from registrolake.plans import layers
-from registrolake.schemas import RAW_COMPANIES_SCHEMA, RAW_PARTNERS_SCHEMA
+from registrolake.schemas import (
+    COMPANY_LAYOUT, PARTNER_LAYOUT, RAW_COMPANIES_SCHEMA, RAW_PARTNERS_SCHEMA,
+)
 from registrolake.sinks.append import LoadRejected, append_monthly, new_rows, stored_rows
 from registrolake.sources.tables import list_names, touch
 
 COMPANY_KEY = ("arquivo", "linha", "recebido_em")
 PARTNER_KEY = ("cnpj", "documento_socio", "data_ingestao")
+# Stored table of all changes of the report.
+HISTORY = "gold.historico"
 
 
 def bronze_companies_by_delivery(batch: DataFrame) -> DataFrame:
@@ -173,6 +177,28 @@ def _from_fields(batch: DataFrame, table: str, layout: tuple[str, ...]) -> DataF
         "arquivo", "linha", "recebido_em")
 
 
+def _both_tables(spark: SparkSession, source_dir: str,
+                 max_files_per_trigger: int | None) -> DataFrame:
+    """One stream of both landing tables, the fields of each record in an array."""
+    tables = [_as_fields(_landed_files(spark, source_dir, f"{name}*.parquet", schema,
+                                       max_files_per_trigger), table, layout)
+              for name, table, schema, layout in (
+                  ("empresas_brutas", "empresas", RAW_COMPANIES_SCHEMA, COMPANY_LAYOUT),
+                  ("socios_brutos", "socios", RAW_PARTNERS_SCHEMA, PARTNER_LAYOUT))]
+    return tables[0].unionByName(tables[1])
+
+
+def _load_both(spark: SparkSession, batch: DataFrame, companies_path: str,
+               deliveries: PartnerDeliveries) -> None:
+    """Load the companies of a micro-batch of both tables and keep its partner records."""
+    companies = _from_fields(batch, "empresas", COMPANY_LAYOUT)
+    partners = _from_fields(batch, "socios", PARTNER_LAYOUT)
+    reject_missing_ids(companies, "bronze.empresas")
+    reject_missing_ids(partners, "bronze.socios")
+    append_new_keys(spark, companies_path, bronze_companies_by_delivery(companies), COMPANY_KEY)
+    deliveries.add(partners)
+
+
 def stream_registry_report(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True, every: str | None = None):
@@ -184,17 +210,11 @@ def stream_registry_report(spark: SparkSession, source_dir: str, root: str, chec
     has been loaded. Either way the newest gold snapshot is the report. Returns the query.
     """
     from registrolake.plans.warehouse import STAGES, Warehouse, run_registry_job
-    from registrolake.schemas import COMPANY_LAYOUT, PARTNER_LAYOUT
 
     wh = Warehouse(spark, root)
     deliveries = PartnerDeliveries(spark, f"{checkpoint}/waiting", wh.path("bronze.socios"))
 
-    both = _as_fields(_landed_files(spark, source_dir, "empresas_brutas*.parquet",
-                                    RAW_COMPANIES_SCHEMA, max_files_per_trigger),
-                      "empresas", COMPANY_LAYOUT).unionByName(
-        _as_fields(_landed_files(spark, source_dir, "socios_brutos*.parquet",
-                                 RAW_PARTNERS_SCHEMA, max_files_per_trigger),
-                   "socios", PARTNER_LAYOUT))
+    both = _both_tables(spark, source_dir, max_files_per_trigger)
 
     def refresh(latest: dt.datetime) -> None:
         # Each refresh is a new snapshot stamped after the previous one, even when a
@@ -210,13 +230,7 @@ def stream_registry_report(spark: SparkSession, source_dir: str, root: str, chec
             latest = batch.agg(F.max("recebido_em").cast("string")).first()[0]
             if latest is None:
                 return
-            companies = _from_fields(batch, "empresas", COMPANY_LAYOUT)
-            partners = _from_fields(batch, "socios", PARTNER_LAYOUT)
-            reject_missing_ids(companies, "bronze.empresas")
-            reject_missing_ids(partners, "bronze.socios")
-            append_new_keys(spark, wh.path("bronze.empresas"),
-                            bronze_companies_by_delivery(companies), COMPANY_KEY)
-            deliveries.add(partners)
+            _load_both(spark, batch, wh.path("bronze.empresas"), deliveries)
         finally:
             batch.unpersist()
         if not available_now:
@@ -232,3 +246,52 @@ def stream_registry_report(spark: SparkSession, source_dir: str, root: str, chec
             refresh(run_ts_value(latest))
 
     return _start(both, write_batch, checkpoint, available_now, every, caught_up)
+
+
+def stream_report_history(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None):
+    """Load everything landed so far and append the changes of the report to its history.
+
+    Each change is stamped with the landing time of the delivery that caused it, so a
+    company's latest row at or before any time is its gold row then. Only companies that the
+    new deliveries name are computed again. Deliveries land in order of their time: a record
+    of a time whose changes are already recorded fails the stream. A run that stopped is
+    completed by the next one, which repeats no row. Returns the ended query.
+    """
+    from registrolake.plans.reports import report_changes
+    from registrolake.plans.warehouse import Warehouse
+
+    wh = Warehouse(spark, root)
+    deliveries = PartnerDeliveries(spark, f"{checkpoint}/waiting", wh.path("bronze.socios"))
+    recorded = wh.previous_snapshot(HISTORY, "9999-12-31 23:59:59")
+    until = F.lit(recorded[0] if recorded else "0001-01-01 00:00:00").cast("timestamp_ntz")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            late = batch.where(F.col("recebido_em") <= until).count()
+            if late:
+                raise LoadRejected(f"{HISTORY}: {late} records landed after the changes of "
+                                   f"their time were recorded (up to {recorded[0]})")
+            _load_both(spark, batch, wh.path("bronze.empresas"), deliveries)
+        finally:
+            batch.unpersist()
+
+    def caught_up() -> None:
+        deliveries.load()
+        companies, partners = wh.read("bronze.empresas"), wh.read("bronze.socios")
+        new = companies.select("cnpj", "data_ingestao").union(
+            partners.select("cnpj", "data_ingestao")).where(F.col("data_ingestao") > until)
+        latest = new.agg(F.max("data_ingestao").cast("string")).first()[0]
+        if latest is None:
+            return
+        named = new.select("cnpj").distinct()
+        changes = report_changes(companies.join(named, "cnpj", "left_semi"),
+                                 partners.join(named, "cnpj", "left_semi"))
+        stored = stored_rows(spark, wh.path(HISTORY), changes.schema, F.col("data_analise") > until)
+        written = append_monthly(new_rows(changes.where(F.col("data_analise") > until), stored,
+                                          ("cnpj", "data_analise")), wh.path(HISTORY))
+        wh.record_snapshot(HISTORY, latest, written)
+
+    return _start(_both_tables(spark, source_dir, max_files_per_trigger), write_batch, checkpoint,
+                  True, None, caught_up)

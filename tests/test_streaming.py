@@ -10,8 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from registrolake.plans import layers
+from registrolake.plans.jobs import run_streaming_report_history
+from registrolake.plans.warehouse import Warehouse
 from registrolake.sources.tables import read_table
-from registrolake.streaming.bronze import stream_bronze_companies, stream_bronze_partners
+from registrolake.streaming.bronze import (
+    HISTORY, stream_bronze_companies, stream_bronze_partners, stream_report_history,
+)
 
 
 def land(raw, folder, name, months):
@@ -148,3 +152,28 @@ def test_record_without_cnpj_fails_the_stream(spark, small_dir, scratch):
     with pytest.raises(Exception, match="cnpj_nulo"):
         stream_bronze_companies(spark, landing, target, os.path.join(scratch, "cp"))
     assert not os.path.exists(target)
+
+
+def test_report_history_across_a_restart(spark, small_dir, scratch):
+    """Deliveries landed in two parts give the changes of a single run, each once; a record
+    older than the recorded changes fails the stream."""
+    raw = {n: read_table(spark, small_dir, n) for n in ("empresas_brutas", "socios_brutos")}
+    landing = os.path.join(scratch, "landing")
+    root, checkpoint = os.path.join(scratch, "wh"), os.path.join(scratch, "cp")
+    os.makedirs(landing)
+    months = sorted(r[0] for r in raw["empresas_brutas"].select(
+        F.date_format("recebido_em", "yyyy_MM")).union(raw["socios_brutos"].select(
+            F.date_format("recebido_em", "yyyy_MM"))).distinct().collect())
+    half = len(months) // 2
+    for part, landed in (("a", months[:half]), ("b", months[half:])):
+        for name, table in raw.items():
+            land(table, landing, f"{name}_{part}", landed)
+        for _ in range(2):
+            stream_report_history(spark, landing, root, checkpoint, max_files_per_trigger=1)
+    stored = Warehouse(spark, root).read(HISTORY)
+    expected = run_streaming_report_history(spark, small_dir)
+    assert stored.count() == expected.count() > 0
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
+    land(raw["empresas_brutas"], landing, "empresas_brutas_late", months[:1])
+    with pytest.raises(Exception, match="landed after"):
+        stream_report_history(spark, landing, root, checkpoint)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +39,14 @@ def append_monthly(df: DataFrame, path: str, partition_col: str = "ano_mes",
 
 def observed_rows(obs: Observation, name: str = "rows") -> int:
     """The row count an observation collected; 0 when the plan proved its input empty
-    and adaptive execution removed the observed node."""
+    and adaptive execution removed the observed node. Any other error is raised."""
     try:
         return int(obs.get.get(name, 0) or 0)
-    except Exception:
-        return 0
+    except Py4JJavaError as error:
+        # What Spark raises for an observation without a row.
+        if error.java_exception.getClass().getName() == "java.lang.AssertionError":
+            return 0
+        raise
 
 
 def stored_rows(spark: SparkSession, path: str, schema, where=None) -> DataFrame | None:

@@ -27,16 +27,23 @@ HIDDEN = {"head", "script", "style", "template", "noscript", "title", "datalist"
           "object", "audio", "video", "canvas", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
+# What may stand in a head; anything else ends it, as both of its tags may be left out.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style",
+           "template", "title"}
+# Parts of a table and the elements that they stand in.
+_GROUPS = {"thead", "tbody", "tfoot"}
+PLACES = {"td": _GROUPS | {"table", "tr"}, "th": _GROUPS | {"table", "tr"},
+          "tr": _GROUPS | {"table"}, **{tag: {"table"} for tag in _GROUPS}}
 # A start tag ends open elements of the first set, looking no further than the second.
 _ROWS = {"tr", "td", "th"}
+_TABLE = {"table"} | HIDDEN
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol"}),
     "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "option": ({"option"}, {"select"}),
-    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-    "tr": (_ROWS, {"table"}),
-    **{tag: (_ROWS | {"thead", "tbody", "tfoot", "caption"}, {"table"})
-       for tag in ("thead", "tbody", "tfoot")},
+    "td": ({"td", "th"}, {"tr"} | _TABLE), "th": ({"td", "th"}, {"tr"} | _TABLE),
+    "tr": (_ROWS, _TABLE),
+    **{tag: (_ROWS | _GROUPS | {"caption"}, _TABLE) for tag in _GROUPS},
     "body": ({"head"}, set()),
 }
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -65,8 +72,11 @@ class _Element:
             self.blocks.append((text, False))
 
     def text(self) -> str:
-        """All blocks, one per line, with one blank line where a neighbour asks for it."""
+        """All blocks, one per line, with one blank line where a neighbour asks for it.
+        Rows come last: text of a table outside its cells stands above them."""
         self.end_line(self.tag == "pre")
+        if any(cell for row in self.rows for cell in row):
+            self.blocks.append((align_rows(self.rows), False))
         parts: list[str] = []
         for i, (text, spaced) in enumerate(self.blocks):
             if i:
@@ -98,6 +108,10 @@ class _Page(HTMLParser):
         ends, within = IMPLIED_END.get(tag, ({"p"}, {"td", "th", "li"}) if tag in BLOCKS else ((), ()))
         while self.close_open(ends, within):
             pass
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.render()
+        if tag in PLACES:
+            self.find_place(tag)
         top = self.open[-1]
         if tag in VOID:
             if tag == "br":
@@ -116,12 +130,24 @@ class _Page(HTMLParser):
         self.open.append(_Element(tag, hidden, number))
 
     def handle_endtag(self, tag: str) -> None:
-        self.close_open({tag}, {"table"} if tag not in BLOCKS else set())
+        self.close_open({tag}, {"table"})
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip(" \t\n\f\r"):
+            self.render()
         if not self.open[-1].hidden:
             self.open[-1].inline.append(data)
 
+    def find_place(self, tag: str) -> None:
+        """In a table, end what is open between a part of it and the place of that part, such
+        as a form around rows, and start the row of a cell that has none."""
+        if next((e.tag for e in reversed(self.open) if e.tag in _TABLE), None) != "table":
+            return
+        while self.open[-1].tag not in PLACES[tag]:
+            self.render()
+        if tag in ("td", "th") and self.open[-1].tag != "tr":
+            self.open.append(_Element("tr", self.open[-1].hidden))
+
     def close_open(self, tags, within) -> bool:
         """Close the nearest open element of ``tags``, and all inside it, unless one of
         ``within`` is nearer. Whether there was one."""
@@ -140,26 +166,27 @@ class _Page(HTMLParser):
         parent, tag = self.open[-1], done.tag
         if done.hidden:
             return
-        if tag in ("td", "th"):
-            parent.rows.append([done.text()])
-        elif tag == "tr":
-            parent.rows.append([cell for row in done.rows for cell in row] or [done.text()])
-        elif tag in ("thead", "tbody", "tfoot"):
-            parent.rows += done.rows
-        else:
-            if done.rows:
-                done.end_line()
-                done.blocks.append((align_rows(done.rows), False))
-            text = done.text()
-            if tag == "li":
-                mark = "- " if done.number is None else f"{done.number}. "
-                text = mark + text.replace("\n", "\n" + " " * len(mark))
-            elif tag in ("dd", "blockquote"):
-                text = "  " + text.replace("\n", "\n  ")
+        if parent.tag in PLACES.get(tag, ()):
+            if tag in ("td", "th"):
+                if not parent.rows:
+                    parent.rows.append([])
+                parent.rows[0].append(done.text())
+                return
+            done.end_line()
             parent.end_line()
-            if text.strip():
-                nested = tag in ("ul", "ol") and parent.tag == "li"
-                parent.blocks.append((text, tag in SPACED and not nested))
+            parent.blocks += done.blocks
+            parent.rows += done.rows
+            return
+        text = done.text()
+        if tag == "li":
+            mark = "- " if done.number is None else f"{done.number}. "
+            text = mark + text.replace("\n", "\n" + " " * len(mark))
+        elif tag in ("dd", "blockquote"):
+            text = "  " + text.replace("\n", "\n  ")
+        parent.end_line()
+        if text.strip():
+            nested = tag in ("ul", "ol") and parent.tag == "li"
+            parent.blocks.append((text, tag in SPACED and not nested))
 
 
 def render_page(html: str | None) -> str:

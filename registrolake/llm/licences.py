@@ -1,7 +1,8 @@
 """Licence scans: known sentences first, then rules over their order.
 
-A text is cut into sentences, each is normalised and looked up among known licence
-sentences, and the identifiers found, in text order, are matched against rules. Rules
+A text is reduced to its words and the ends of its sentences and lines. Known licence
+sentences are searched between those ends, over as many lines as they take, and the
+identifiers found, in text order, are matched against rules. Rules
 with more sentences come first and use up what they match, so a three-clause licence is
 not reported as a two-clause one. Only DataFrame functions are used, within the row: the
 sentence table is a constant of this module, and nothing is shuffled.
@@ -84,55 +85,55 @@ RULES = (
     ("proprietary", ("rights-reserved",)),
 )
 
-# A sentence ends at a mark before white space; a dot inside a number ends nothing. List
-# numbers such as "1." or "(a)" before a clause are cut off when sentences are compared.
-_SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n"
+# A licence sentence starts and ends where a sentence or line of the text does; inside, a line
+# may end after any word. A list number such as "(a)" may stand before a clause.
+_END = r"[.;:!?]\s|\n"
+_GAP = "[ \n]"
 
 
 def _normal(text: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", text.lower()).strip()
 
 
-def _split_known(sentence: str) -> list[str]:
-    return [part for part in (_normal(p) for p in re.split(_SENTENCE_END, sentence)) if part]
+def _any_of(sentences: list[list[str]], gap: str = "") -> str:
+    """Pattern of all sentences, given as words; those that begin alike share their
+    beginning, and the longest that fits is taken."""
+    following: dict[str, list[list[str]]] = {}
+    for words in sentences:
+        if words:
+            following.setdefault(words[0], []).append(words[1:])
+    options = [gap + word + _any_of(rest, _GAP) for word, rest in following.items()]
+    if [] in sentences:
+        options.append("(?=\n)")
+    return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
 
 
-# Identifier by normalised sentence. Entries above that hold several sentences give each its
-# own; a sentence that two entries share has one identifier.
+# Identifier by normalised sentence.
 _IDENTIFIERS: dict[str, str] = {}
 for _name, _text in SENTENCES.items():
-    for _i, _part in enumerate(_split_known(_text)):
-        _IDENTIFIERS.setdefault(_part, f"{_name}.{_i}" if _i else _name)
+    _IDENTIFIERS.setdefault(_normal(_text), _name)
+_KNOWN = f"\n(?:[a-z0-9]{_GAP})?({_any_of([key.split() for key in _IDENTIFIERS])})"
 
 
 def sentence_identifiers(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order.
 
-    A sentence may run over several lines. If it is unknown as a whole, its lines are
-    looked up one by one, since a line before a notice may lack its full stop.
+    A sentence may run over several lines, with comment marks before each, and the lines
+    around it may lack their full stops.
     """
     known = F.create_map(*[F.lit(x) for item in _IDENTIFIERS.items() for x in item])
-
-    def look_up(part: Column) -> Column:
-        plain = F.trim(F.regexp_replace(F.lower(part), r"[^a-z0-9]+", " "))
-        return F.get(F.transform(F.array(plain), lambda p: F.coalesce(
-            F.element_at(known, p), F.element_at(known, F.regexp_replace(p, r"^(\d|[a-z]) ", "")))), F.lit(0))
-
-    def of_sentence(sentence: Column) -> Column:
-        return F.get(F.transform(F.array(look_up(sentence)), lambda whole: F.when(
-            whole.isNotNull() | ~F.contains(sentence, F.lit("\n")), F.array(whole)).otherwise(
-            F.transform(F.split(sentence, "\n"), look_up))), F.lit(0))
-
-    sentences = F.split(F.coalesce(text, F.lit("")), _SENTENCE_END)
-    return F.filter(F.flatten(F.transform(sentences, of_sentence)), lambda x: x.isNotNull())
+    ends = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _END, "\n")
+    words = F.regexp_replace(ends, r"[^a-z0-9\n]+", " ")
+    lines = F.regexp_replace(F.concat(F.lit("\n"), words, F.lit("\n")), r" ?\n[ \n]*", "\n")
+    return F.transform(F.regexp_extract_all(lines, F.lit(_KNOWN), F.lit(1)),
+                       lambda found: F.element_at(known, F.translate(found, "\n", " ")))
 
 
 def match_rules(identifiers: Column) -> Column:
     """Sorted names of the licences whose sentences stand next to each other in
     ``identifiers``; each identifier serves one rule."""
     def sequence(names: tuple[str, ...]) -> str:
-        return "".join(f"<{_IDENTIFIERS[part]}>" for name in names
-                       for part in _split_known(SENTENCES[name]))
+        return "".join(f"<{_IDENTIFIERS[_normal(SENTENCES[name])]}>" for name in names)
 
     rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(sequence(names)).alias("sequence"))
                       for name, names in RULES])

@@ -149,13 +149,16 @@ def reject_low_quality(docs: DataFrame, labels: DataFrame,
                        keep_score: float = KEEP_SCORE) -> DataFrame:
     """Documents that score at least ``keep_score`` under a model fitted to all labels.
 
-    Null and empty texts are scored like any other; repeated rows are judged alike; an
-    empty label table keeps every document. Columns are those of ``docs``.
+    Null and empty texts are scored like any other; repeated rows are judged alike. If one
+    class has no labelled text, nothing tells good from bad and every document is kept.
+    Columns are those of ``docs``.
     """
     known = labels.select(F.col("doc_id").alias("labelled_id"), "quality")
     described = docs.select(F.col("doc_id").alias("described_id"),
                             statistics_of(F.col("text")).alias("statistics"))
     model = fit_quality_model(described.join(known, F.col("described_id") == F.col("labelled_id")))
+    if not model.means:
+        return docs
     return docs.where(quality_score(statistics_of(F.col("text")), model) >= keep_score)
 
 

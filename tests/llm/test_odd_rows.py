@@ -83,6 +83,11 @@ def test_quality_keeps_all_without_labels(docs, spark):
     assert kept.columns == docs.columns and kept.count() == docs.count()
 
 
+def test_quality_keeps_all_with_labels_of_one_class(docs, spark):
+    labels = spark.createDataFrame([(i, 0) for i in range(1, 7)], "doc_id long, quality int")
+    assert reject_low_quality(docs, labels).count() == docs.count()
+
+
 def test_row_wise_operators(docs):
     marks = docs.select("text", fingerprint_text(order_minhash(F.col("text"))).alias("mark")).collect()
     by_text = {}

@@ -17,7 +17,7 @@ from registrolake.sources.tables import read_table
 # A line on more than this share of a host's pages is boilerplate ...
 BOILERPLATE_RATIO = 0.2
 # ... if it is on at least so many of them; a host's only page has every line on all pages.
-MIN_PAGES = 3
+MIN_PAGES = 2
 
 
 def host_of(url: Column) -> Column:

@@ -103,6 +103,13 @@ def test_boilerplate_keeps_pages_without_lines_or_host(docs):
     assert drop_boilerplate(pages).count() == docs.count()
 
 
+def test_boilerplate_of_a_host_with_two_pages(spark):
+    pages = spark.createDataFrame([("a", ["menu", "x"]), ("a", ["menu", "y"]), ("b", ["menu", "z"])],
+                                  "host string, lines array<string>")
+    kept = sorted(r["kept"] for r in drop_boilerplate(pages).collect())
+    assert kept == [["menu", "z"], ["x"], ["y"]]
+
+
 def test_chat_of_null_roles_and_texts(docs):
     messages = docs.select(F.col("doc_id").alias("conv_id"), F.col("n_chars").alias("message"),
                            F.lit(None).cast("string").alias("role"), "text")

@@ -135,16 +135,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group stays, the one with the smallest ``doc_id``.
+    """One row of each group stays, the one with the smallest ``doc_id``.
 
-    Rows that share an id are one document, of which one row stays; rows without an id
-    belong to no document and all stay. Columns are those of ``docs``.
+    Rows are told apart by id and text, so different texts that share an id all stay, and
+    near copies without an id go like any other. Columns are those of ``docs``.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    groups = near_duplicate_groups(named.select("doc_id", "text"))
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(
-        docs.where(F.col("doc_id").isNull()))
+    # Rows without an id come last, so that a copy with an id is preferred.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"),
+                   F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"))
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(
+        F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,13 @@ def test_near_duplicates_keep_one_of_each_group(docs):
     assert ids(kept) == expected    # 3 is empty like 2; 4 copies 1; the row without id stays
 
 
+def test_near_duplicates_without_or_with_shared_ids(spark):
+    rows = [(7, "one text of its own"), (7, "and quite another one"), (8, "and quite another one"),
+            (None, "a copy without id"), (None, "a copy without id"), (None, "one text of its own")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted({rows[0], rows[1], rows[3]}, key=str)
+
+
 def test_groups_have_one_row_per_document(docs):
     assert near_duplicate_groups(docs).count() == docs.count()
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -35,8 +35,8 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 # Encoded pieces and pair answers that a Python process keeps. Both only save time.
-_KEPT_PIECES = 1 << 17
-_KEPT_PAIRS = 1 << 20
+_KEPT_PIECES = 1 << 18
+_KEPT_PAIRS = 1 << 18
 # Longer pieces are rare and not kept.
 _KEPT_LENGTH = 64
 
@@ -47,6 +47,21 @@ def read_ranks(lines: Iterator[bytes]) -> dict[bytes, int]:
             for token, rank in (line.split() for line in lines if line.strip())}
 
 
+class _KeptPieces(dict):
+    """Encoded pieces by their text. Missing ones are encoded; when full, it starts anew."""
+
+    def __init__(self, encode_piece: Callable[[str], tuple[int, ...]]):
+        self.encode_piece = encode_piece
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = self.encode_piece(piece)
+        if len(piece) <= _KEPT_LENGTH:
+            if len(self) >= _KEPT_PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class BytePairCodec:
     """Encoder and decoder for one vocabulary, in which a lower id is merged first."""
 
@@ -68,7 +83,7 @@ class BytePairCodec:
         self._merged: dict[tuple[int, int], int] = {}
         self._shorter: dict[int, int | None] = {}
         self.may_follow = lru_cache(_KEPT_PAIRS)(self._may_follow)
-        self._encode_kept = lru_cache(_KEPT_PIECES)(self._encode_piece)
+        self._kept = _KeptPieces(self._encode_piece)
         self._find_merges()
         self._automaton = ahocorasick.Automaton()
         for rank in self._parts:
@@ -143,10 +158,7 @@ class BytePairCodec:
 
     def encode(self, text: str) -> Iterator[int]:
         """Token ids of a whole text."""
-        kept, piece_ids = self._encode_kept, self._encode_piece
-        return chain.from_iterable(
-            kept(piece) if len(piece) <= _KEPT_LENGTH else piece_ids(piece)
-            for piece in self._split(text))
+        return chain.from_iterable(map(self._kept.__getitem__, self._split(text)))
 
     def decode(self, ids) -> bytes:
         """Bytes of token ids; an id that the vocabulary lacks raises ``KeyError``."""
@@ -172,7 +184,8 @@ def encode_column(spark: SparkSession, codec: BytePairCodec, text: Column) -> Co
         offsets = pa.array(np.cumsum(lengths), pa.int32())
         return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 
-    return F.arrow_udf(encode, "array<int>")(text)
+    # Spark repeats a deterministic function for each use of its result, this one never.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
 
 def decode_column(spark: SparkSession, codec: BytePairCodec, ids: Column) -> Column:
@@ -180,7 +193,7 @@ def decode_column(spark: SparkSession, codec: BytePairCodec, ids: Column) -> Col
     shared = spark.sparkContext.broadcast(codec)
 
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(row.values.to_numpy()) if row.is_valid else b""
+        return pa.array([shared.value.decode(row.as_py()) if row.is_valid else b""
                          for row in rows], pa.binary())
 
     return F.arrow_udf(decode, "binary")(ids)

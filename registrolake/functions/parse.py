@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits, optional point followed by digits.
 DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# The same with at most two decimal places, as a line validator wants it.
-DECIMAL_TEXT_2DP = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
 # An integer: optional sign and digits.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Eight digits, as in yyyyMMdd.
@@ -36,17 +34,11 @@ def decimal_comma_value(c: Column | str, precision: int = 18, scale: int = 2) ->
     return F.when(text.rlike(DECIMAL_TEXT), value)
 
 
-def is_valid_decimal_comma(c: Column | str, precision: int = 18, scale: int = 2,
-                           max_places: bool = False) -> Column:
-    """True when the text is NULL or a decimal-comma number that fits the type.
-
-    With ``max_places`` the text may not carry more than ``scale`` decimal places.
-    """
+def is_valid_decimal_comma(c: Column | str, precision: int = 18, scale: int = 2) -> Column:
+    """True when the text is NULL or a decimal-comma number that fits the type once it is
+    rounded to ``scale`` places."""
     c = _col(c)
-    text = decimal_comma_text(c)
-    pattern = DECIMAL_TEXT_2DP if max_places and scale == 2 else DECIMAL_TEXT
-    fits = text.try_cast(f"decimal({precision},{scale})").isNotNull()
-    return c.isNull() | (text.rlike(pattern) & fits)
+    return c.isNull() | decimal_comma_value(c, precision, scale).isNotNull()
 
 
 def parse_decimal_comma(c: Column | str, name: str = "capital_social",

@@ -111,7 +111,8 @@ def check_raw_lines(split: DataFrame) -> DataFrame:
     ``motivo`` is 'largura' for a line of the wrong width (and then nothing else);
     for company lines of the right width, 'capital_social', 'natureza_juridica' or
     'qualificacao_responsavel' when that field, after null tokens and surrounding
-    whitespace, is not a valid number for its column.
+    whitespace, is not a valid number for its column. Decimals beyond the second are
+    rounded by the load and never fail.
     """
     width = expected_width("arquivo")
     sized = split.where(width.isNotNull())
@@ -125,7 +126,7 @@ def check_raw_lines(split: DataFrame) -> DataFrame:
         return strip_whitespace(null_tokens(F.col("campos")[position[name]]))
 
     checks = F.array(
-        F.when(~is_valid_decimal_comma(field("capital_social"), max_places=True),
+        F.when(~is_valid_decimal_comma(field("capital_social")),
                F.lit("capital_social")),
         F.when(~is_valid_int(field("natureza_juridica")), F.lit("natureza_juridica")),
         F.when(~is_valid_int(field("qualificacao_responsavel")),

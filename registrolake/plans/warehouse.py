@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from registrolake.functions.codes import decode_size, is_foreign, is_target
-from registrolake.functions.text import null_tokens, printable_ascii
 from registrolake.functions.time import month_label_of, run_ts_text, run_ts_value, stamp_run
 from registrolake.operators.asof import first_event_at_or_after
 from registrolake.operators.relational import (
@@ -31,7 +30,7 @@ from registrolake.operators.relational import (
 from registrolake.plans import layers
 from registrolake.schemas import FILE_ORDER, LAYER_TABLES, POSITION_COLUMNS, ddl_schema, table_path
 from registrolake.sinks.append import (
-    LoadRejected, append_monthly, check_load, new_rows, observed_rows, skip_if_empty,
+    append_monthly, check_load, new_rows, observed_rows, reject_missing_ids, skip_if_empty,
     stored_rows,
 )
 from registrolake.sources.tables import (
@@ -172,9 +171,7 @@ def load_bronze_partners(wh: Warehouse, raw: DataFrame, run_ts,
     check, and it reads just the cnpj column.
     """
     name = "bronze.socios"
-    nulls = raw.where(printable_ascii(null_tokens("cnpj")).isNull()).count()
-    if nulls:
-        raise LoadRejected(f"{name}: load rejected, nothing written: {{'cnpj_nulo': {nulls}}}")
+    reject_missing_ids(raw, name)
     counted_raw, read_obs = _counted(raw)
     load = layers.bronze_partners(counted_raw, run_ts, keep, order)
     written = wh.append_new(name, _with_positions(load, keep), run_ts)
@@ -398,7 +395,8 @@ def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners:
     * gold: partners are counted per (company, snapshot) and joined to the company rows
       of the same snapshot.
 
-    Both bronze loads are checked before anything is written. Company and partner tables
+    Both bronze loads are checked before anything is written; rows that landed after the last
+    run belong to no load and cannot fail one. Company and partner tables
     are then filled side by side, since neither needs the other before gold. Restart rows
     of the schedule add nothing; a second backfill appends no rows, and completes one that
     failed.
@@ -413,10 +411,7 @@ def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners:
 
     bc = layers.bronze_companies(loads(raw_companies), run_ts=None)
     _reject_on_violations(bc, "bronze.empresas")
-    nulls = raw_partners.where(printable_ascii(null_tokens("cnpj")).isNull()).count()
-    if nulls:
-        raise LoadRejected(f"bronze.socios: load rejected, nothing written: "
-                           f"{{'cnpj_nulo': {nulls}}}")
+    reject_missing_ids(loads(raw_partners), "bronze.socios")
 
     def bronze_companies() -> StageCount:
         return StageCount("bronze.empresas", raw_companies.count(),

@@ -14,6 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from registrolake.functions.text import null_tokens
 from registrolake.operators.relational import anti_join_null_safe, dedup_keep_first
 from registrolake.sources.tables import path_exists
 
@@ -129,6 +130,14 @@ def check_load(df: DataFrame, table: str, keys: Sequence[str],
         raise LoadRejected(f"{table}: load rejected, nothing written: {broken}")
 
 
+def reject_missing_ids(raw: DataFrame, table: str) -> None:
+    """Raise :class:`LoadRejected` if the cnpj of any raw record is missing, which means NULL
+    or a null token; a blank one is a value."""
+    missing = raw.where(null_tokens("cnpj").isNull()).count()
+    if missing:
+        raise LoadRejected(f"{table}: load rejected, nothing written: {{'cnpj_nulo': {missing}}}")
+
+
 def append_checked(df: DataFrame, path: str, table: str, keys: Sequence[str],
                    stamp_col: str = "data_ingestao", partition_col: str = "ano_mes",
                    observation: Observation | None = None) -> int:

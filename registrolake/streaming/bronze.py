@@ -28,7 +28,9 @@ from registrolake.plans import layers
 from registrolake.schemas import (
     COMPANY_LAYOUT, PARTNER_LAYOUT, RAW_COMPANIES_SCHEMA, RAW_PARTNERS_SCHEMA,
 )
-from registrolake.sinks.append import LoadRejected, append_monthly, new_rows, stored_rows
+from registrolake.sinks.append import (
+    LoadRejected, append_monthly, new_rows, reject_missing_ids, stored_rows,
+)
 from registrolake.sources.tables import list_names, touch
 
 COMPANY_KEY = ("arquivo", "linha", "recebido_em")
@@ -49,13 +51,6 @@ def bronze_partners_by_delivery(batch: DataFrame) -> DataFrame:
                                   run_ts=None)
 
 
-def reject_missing_ids(raw: DataFrame, table: str) -> None:
-    """Raise :class:`LoadRejected` if any raw record has no cnpj."""
-    missing = raw.where(F.coalesce(printable_ascii(null_tokens("cnpj")), F.lit("")) == "").count()
-    if missing:
-        raise LoadRejected(f"{table}: load rejected, nothing written: {{'cnpj_nulo': {missing}}}")
-
-
 def append_new_keys(spark: SparkSession, path: str, rows: DataFrame,
                     key: tuple[str, ...]) -> int:
     """Append the rows whose key is not stored yet, probing only their months."""

@@ -85,7 +85,9 @@ def test_check_raw_lines_reasons(spark):
             encode_line(["1", "A", "x", "49", "1.000,50", "01", ""]),
             encode_line(["1", "A", "2062", "4 9", "abc", "01", ""]),
             encode_line(["1", "A", " 2062 ", "NA", " 10,5 ", "01", ""]),
-            encode_line(["1", "A", "2062", "49", "1,005", "01", ""]),
+            encode_line(["1", "A", "2062", "49", "10,005", "01", ""]),
+            encode_line(["1", "A", "2062", "49", "9999999999999999,994", "01", ""]),
+            encode_line(["1", "A", "2062", "49", "9999999999999999,995", "01", ""]),
         ],
         "SOCIOS01.D2601.K3.CSV": [encode_line(["1"] * 11), encode_line(["1"] * 12),
                                   encode_line(["1", "2", "X", "D", "4", "2023-02-30"] + ["z"] * 5)],
@@ -98,7 +100,7 @@ def test_check_raw_lines_reasons(spark):
         ("EMPRESAS", 3, "capital_social", 7),
         ("EMPRESAS", 4, "qualificacao_responsavel", 7),
         ("EMPRESAS", 4, "capital_social", 7),
-        ("EMPRESAS", 6, "capital_social", 7),
+        ("EMPRESAS", 8, "capital_social", 7),
         ("SOCIOS01", 2, "largura", 12),
     }
 

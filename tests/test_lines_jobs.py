@@ -30,14 +30,18 @@ def printable(v):
     return None if v is None else re.sub(r"[^\x20-\x7E]", "", v).strip(" ")
 
 
+def round_half_up(text):
+    return decimal.Decimal(text).quantize(decimal.Decimal("0.01"), decimal.ROUND_HALF_UP)
+
+
 def number_ok(v, places):
     if v is None:
         return True
     text = v.replace(",", ".")
-    pattern = r"[+-]?[0-9]+(\.[0-9]{1,2})?" if places else r"[+-]?[0-9]+"
+    pattern = r"[+-]?[0-9]+(\.[0-9]+)?" if places else r"[+-]?[0-9]+"
     if not re.fullmatch(pattern, text):
         return False
-    return abs(decimal.Decimal(text)) < 10 ** 16 if places else -2**31 <= int(text) < 2**31
+    return abs(round_half_up(text)) < 10 ** 16 if places else -2**31 <= int(text) < 2**31
 
 
 def landed(spark, data_dir):

@@ -36,6 +36,7 @@ from registrolake.plans.warehouse import (
 )
 from registrolake.schemas import (
     COMPANY_LAYOUT, FILE_ORDER, LAYER_TABLES, PARTNER_LAYOUT, POSITION_COLUMNS,
+    create_layer_tables, data_dictionary, refresh_layer_tables,
 )
 from registrolake.session import scratch_folder
 from registrolake.sinks.append import append_if_absent, load_violations
@@ -291,6 +292,19 @@ def run_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "etapa string, linhas_lidas bigint, linhas_gravadas bigint")
 
 
+def run_create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data dictionary of the layer tables, declared over the stored standard run."""
+    wh = registry_warehouse(spark, data_dir)
+    prefix = f"run_{uuid.uuid4().hex[:12]}_"
+    create_layer_tables(spark, wh.root, prefix)
+    refresh_layer_tables(spark, prefix)
+    dictionary = data_dictionary(spark, prefix)
+    # The tables are external, so only their declaration goes.
+    for layer in ("bronze", "silver", "gold"):
+        spark.sql(f"DROP SCHEMA {prefix}{layer} CASCADE")
+    return dictionary
+
+
 def run_project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze companies reduced to the columns silver stores."""
     bronze = _layers(spark, data_dir)["bronze.empresas"]

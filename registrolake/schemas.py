@@ -6,7 +6,8 @@ output format consumers expect.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Field order of a company record in the publisher's delimited file.
@@ -90,6 +91,78 @@ LAYER_TABLES = {
                       "Partner count, foreign-partner flag and target flag per company"),
     "gold.historico": (GOLD_COMPANIES_DDL, "data_analise", ("cnpj", "data_analise"),
                        "Changes of the gold rows, each stamped with the landing time that caused it"),
+    "gold.atualizacoes": (GOLD_COMPANIES_DDL, "data_analise", ("cnpj", "data_analise"),
+                          "Gold rows of the companies named by each refresh of the running stream"),
+}
+
+
+# Comments of the published tables and their columns, as users of the registry know them.
+TABLE_COMMENTS = {
+    "bronze.empresas": "Tabela bronze para armazenamento inicial dos dados de empresas.",
+    "bronze.socios": "Tabela bronze para armazenar os dados de sócios das empresas.",
+    "silver.empresas": "Tabela silver com dados de empresas tratados e normalizados.",
+    "silver.socios": "Tabela Silver para armazenar dados tratados de sócios das empresas.",
+    "gold.empresas": "Tabela gold consolidada para análise de dados de empresas.",
+}
+COLUMN_COMMENTS = {
+    "bronze.empresas": {
+        "cnpj": "Número único de registro da empresa (CNPJ).",
+        "razao_social": "Razão social ou nome empresarial da empresa.",
+        "natureza_juridica": "Código que define a natureza jurídica da empresa.",
+        "qualificacao_responsavel": "Código que define a qualificação do responsável.",
+        "capital_social": "Capital social declarado pela empresa.",
+        "cod_porte": "Código que define o porte da empresa.",
+        "data_ingestao": "Data e hora em que os dados foram ingeridos na camada bronze.",
+    },
+    "bronze.socios": {
+        "cnpj": "CNPJ da empresa à qual o sócio está vinculado.",
+        "tipo_socio": "Tipo do sócio, indicando seu papel na empresa.",
+        "nome_socio": "Nome ou razão social do sócio.",
+        "documento_socio": "CPF ou CNPJ do sócio (mascarado no arquivo original).",
+        "codigo_qualificacao_socio": "Código de qualificação do sócio.",
+        "data_entrada_sociedade": "Data em que o sócio entrou na empresa.",
+        "faixa_etaria": "Código da faixa etária do sócio.",
+        "pais": "País de origem do sócio.",
+        "representante_legal": "Nome do representante legal do sócio.",
+        "nome_representante": "Nome do representante legal do sócio (se houver).",
+        "qualificacao_representante": "Código da qualificação do representante do sócio.",
+        "data_ingestao": "Data e hora em que os dados foram ingeridos na camada bronze.",
+    },
+    "silver.empresas": {
+        "cnpj": "Número único de registro da empresa (CNPJ).",
+        "razao_social": "Razão social ou nome empresarial da empresa.",
+        "natureza_juridica": "Código que define a natureza jurídica da empresa.",
+        "capital_social": "Capital social declarado pela empresa.",
+        "porte_descricao": "Descrição textual do porte da empresa.",
+        "data_processamento": "Data e hora em que os dados foram processados na camada silver.",
+    },
+    "silver.socios": {
+        "cnpj": "CNPJ da empresa à qual o sócio está vinculado.",
+        "tipo_socio": "Tipo do sócio, indicando seu papel na empresa.",
+        "nome_socio": "Nome ou razão social do sócio.",
+        "documento_socio": "CPF ou CNPJ do sócio (normalizado e tratado).",
+        "codigo_qualificacao_socio": "Código de qualificação do sócio.",
+        "data_entrada_sociedade": "Data em que o sócio entrou na empresa.",
+        "faixa_etaria": "Código da faixa etária do sócio.",
+        "pais": "País de origem do sócio.",
+        "representante_legal": "Nome do representante legal do sócio.",
+        "nome_representante": "Nome do representante legal do sócio (se houver).",
+        "qualificacao_representante": "Código da qualificação do representante do sócio.",
+        "data_processamento": "Data e hora em que os dados foram processados na camada Silver.",
+    },
+    "gold.empresas": {
+        "cnpj": "Número único de registro da empresa (CNPJ).",
+        "razao_social": "Razão social ou nome empresarial da empresa.",
+        "capital_social": "Capital social declarado pela empresa.",
+        "total_socios": "Número total de sócios associados à empresa.",
+        "flag_socio_estrangeiro": "True se houver sócio estrangeiro, False caso contrário.",
+        "data_analise": "Data e hora em que os dados foram consolidados para análise.",
+    },
+}
+
+# Columns that are filled in where an insert leaves them out.
+COLUMN_DEFAULTS = {
+    "bronze.socios": {"data_ingestao": "localtimestamp()"},
 }
 
 
@@ -98,44 +171,56 @@ def ddl_schema(ddl: str) -> T.StructType:
     return T.StructType.fromDDL(ddl)
 
 
-def create_layer_tables(spark: SparkSession, root: str) -> list[str]:
+def _column_definitions(name: str) -> str:
+    """Columns of a layer table with their types, defaults and comments."""
+    comments, defaults = COLUMN_COMMENTS.get(name, {}), COLUMN_DEFAULTS.get(name, {})
+    return ", ".join(
+        f"{field.name} {field.dataType.simpleString()}"
+        + (f" DEFAULT {defaults[field.name]}" if field.name in defaults else "")
+        + (f" COMMENT '{comments[field.name]}'" if field.name in comments else "")
+        for field in ddl_schema(LAYER_TABLES[name][0]))
+
+
+def create_layer_tables(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
     """Declare the three layer schemas and the partitioned tables over ``root``.
 
     The tables are external Parquet tables partitioned by ``ano_mes``; the jobs write
-    to the same folders by path, so the catalog is a convenience for SQL users.
+    to the same folders by path, so the catalog is a convenience for SQL users. Tables and
+    columns carry comments, and a partner row inserted into bronze without its stamp gets
+    the current time. Declaring tables again keeps them and their rows. ``prefix`` goes
+    before the schema names, so that one catalog can hold several warehouses.
     Call :func:`refresh_layer_tables` after a run to register new partitions.
     """
     created = []
     for layer in ("bronze", "silver", "gold"):
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-    for name, (ddl, _stamp, _key, comment) in LAYER_TABLES.items():
-        location = table_path(root, name)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer}")
+    for name, (_ddl, _stamp, _key, comment) in LAYER_TABLES.items():
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet "
-            f"PARTITIONED BY (ano_mes) LOCATION '{location}' COMMENT '{comment}'"
+            f"CREATE TABLE IF NOT EXISTS {prefix}{name} ({_column_definitions(name)}) USING parquet "
+            f"PARTITIONED BY (ano_mes) LOCATION '{table_path(root, name)}' "
+            f"COMMENT '{TABLE_COMMENTS.get(name, comment)}'"
         )
         created.append(name)
-    spark.sql(REPORT_VIEW_SQL)
+    spark.sql(REPORT_VIEW_SQL.format(prefix=prefix))
     return created
 
 
 # The documented report over the latest gold snapshot, for SQL users of the catalog.
-REPORT_VIEW = "gold.relatorio"
-REPORT_VIEW_SQL = f"""
-CREATE OR REPLACE VIEW {REPORT_VIEW} AS
+REPORT_VIEW_SQL = """
+CREATE OR REPLACE VIEW {prefix}gold.relatorio AS
 SELECT cnpj, total_socios AS qtde_socios, flag_socio_estrangeiro, doc_alvo, data_analise
-FROM gold.empresas
-WHERE ano_mes = (SELECT max(ano_mes) FROM gold.empresas)
-  AND data_analise = (SELECT max(data_analise) FROM gold.empresas)
+FROM {prefix}gold.empresas
+WHERE ano_mes = (SELECT max(ano_mes) FROM {prefix}gold.empresas)
+  AND data_analise = (SELECT max(data_analise) FROM {prefix}gold.empresas)
 """
 
 
-def refresh_layer_tables(spark: SparkSession) -> None:
+def refresh_layer_tables(spark: SparkSession, prefix: str = "") -> None:
     """Register partitions that the jobs added by path since the tables were declared.
     Tables that no job has written yet have none."""
     from registrolake.sources.tables import path_exists
 
-    for name in LAYER_TABLES:
+    for name in (f"{prefix}{name}" for name in LAYER_TABLES):
         if not spark.catalog.tableExists(name):
             continue
         location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
@@ -143,6 +228,20 @@ def refresh_layer_tables(spark: SparkSession) -> None:
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
+def data_dictionary(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Type, comment and number of nulls of every commented column of the declared tables."""
+    rows = []
+    for name in COLUMN_COMMENTS:
+        table = spark.table(f"{prefix}{name}")
+        documented = [f for f in table.schema if "comment" in f.metadata]
+        nulls = table.agg(*[F.count_if(F.col(f.name).isNull()).alias(f.name)
+                            for f in documented]).first()
+        rows += [(name, f.name, f.dataType.simpleString(), f.metadata["comment"], nulls[f.name])
+                 for f in documented]
+    return spark.createDataFrame(rows, "tabela string, coluna string, tipo string, "
+                                       "comentario string, nulos bigint")
+
+
 def table_path(root: str, name: str) -> str:
     """Folder of a stored layer table: ``root/layer/table``."""
     layer, table = name.split(".")

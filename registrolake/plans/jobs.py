@@ -46,7 +46,7 @@ from registrolake.sources.tables import (
     path_exists, read_layer, read_table, spread_small_input, table_files,
 )
 from registrolake.streaming.bronze import (
-    HISTORY, stream_bronze_companies, stream_bronze_partners, stream_registry_report,
+    HISTORY, current_report, stream_bronze_companies, stream_bronze_partners, stream_registry_report,
     stream_report_history,
 )
 
@@ -646,12 +646,12 @@ def run_streaming_bronze_partners(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_streaming_registry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report kept current by one stream of both landing tables: the newest gold
-    snapshot once the stream has caught up."""
+    """The report kept current by one stream of both landing tables, once the stream has
+    caught up."""
     wh = Warehouse(spark, scratch_folder(spark, "stream"))
     stream_registry_report(spark, data_dir, wh.root, f"{wh.root}/_checkpoints/report") \
         .awaitTermination()
-    return layers.registry_report(wh.latest("gold.empresas", "9999-12-31 23:59:59"))
+    return current_report(wh)
 
 
 def run_streaming_report_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from registrolake.functions.text import null_tokens, printable_ascii
-from registrolake.functions.time import run_ts_text, run_ts_value
+from registrolake.functions.text import null_tokens, printable_ascii, strip_whitespace
+from registrolake.functions.time import month_label_of, run_ts_text, run_ts_value, stamp_run
 from registrolake.plans import layers
+from registrolake.plans.reports import report_changes
+from registrolake.plans.warehouse import STAGES, Warehouse, run_registry_job
 from registrolake.schemas import (
     COMPANY_LAYOUT, PARTNER_LAYOUT, RAW_COMPANIES_SCHEMA, RAW_PARTNERS_SCHEMA,
 )
@@ -37,6 +39,10 @@ COMPANY_KEY = ("arquivo", "linha", "recebido_em")
 PARTNER_KEY = ("cnpj", "documento_socio", "data_ingestao")
 # Stored table of all changes of the report.
 HISTORY = "gold.historico"
+# Stored table of the gold rows that a running stream has computed again.
+UPDATES = "gold.atualizacoes"
+# A stamp after all others.
+LAST_STAMP = "9999-12-31 23:59:59"
 
 
 def bronze_companies_by_delivery(batch: DataFrame) -> DataFrame:
@@ -104,6 +110,25 @@ class PartnerDeliveries:
                 touch(self.spark, f"{self.waiting}/loaded/{end['lote']}")
         return written
 
+    def unreported(self) -> tuple[DataFrame, list[str]]:
+        """Companies (``cnpj``) that lots not yet reported name, and those of the lots that
+        are loaded."""
+        reported = set(list_names(self.spark, f"{self.waiting}/reported"))
+        lots = [name.partition("=")[2] for name in list_names(self.spark, f"{self.waiting}/lotes")
+                if name.startswith("lote=") and name.partition("=")[2] not in reported]
+        loaded = set(list_names(self.spark, f"{self.waiting}/loaded"))
+        schema = T.StructType([*RAW_PARTNERS_SCHEMA.fields, T.StructField("lote", T.StringType())])
+        landed = stored_rows(self.spark, f"{self.waiting}/lotes", schema)
+        named = (self.spark.createDataFrame([], "cnpj string") if landed is None else
+                 landed.where(F.col("lote").isin(lots))
+                 .select(printable_ascii(null_tokens("cnpj")).alias("cnpj")).distinct())
+        return named, sorted(loaded.intersection(lots))
+
+    def mark_reported(self, lots: list[str]) -> None:
+        """Note that the companies of ``lots`` are in the report."""
+        for lot in lots:
+            touch(self.spark, f"{self.waiting}/reported/{lot}")
+
 
 def _landed_files(spark: SparkSession, source_dir: str, file_glob: str, schema,
                   max_files_per_trigger: int | None) -> DataFrame:
@@ -194,30 +219,59 @@ def _load_both(spark: SparkSession, batch: DataFrame, companies_path: str,
     deliveries.add(partners)
 
 
+def _newest_stamp(wh: Warehouse) -> dt.datetime:
+    """Stamp of the newest snapshot or update of the report."""
+    found = [wh.previous_snapshot(name, LAST_STAMP) for name in ("silver.empresas", UPDATES)]
+    return max((run_ts_value(entry[0]) for entry in found if entry), default=dt.datetime.min)
+
+
+def current_report(wh: Warehouse) -> DataFrame:
+    """The newest gold row of every company: its last update since the newest snapshot, or
+    else its row there."""
+    snapshot = wh.latest("gold.empresas", LAST_STAMP)
+    built = wh.previous_snapshot("silver.empresas", LAST_STAMP)
+    updates = wh.read(UPDATES)
+    if built:
+        updates = updates.where((F.col("ano_mes") >= month_label_of(built[0]))
+                                & (F.col("data_analise") > stamp_run(built[0])))
+    rows = snapshot.unionByName(updates)
+    newest = F.max_by(F.struct(*rows.columns), "data_analise").alias("row")
+    return layers.registry_report(rows.groupBy("cnpj").agg(newest).select("row.*"))
+
+
+def update_report(wh: Warehouse, named: DataFrame, run_ts: str) -> int:
+    """Compute the gold rows of the companies that ``named`` (``cnpj``) lists from all of
+    bronze and append them as updates stamped ``run_ts``. Returns their number."""
+    companies, partners = (wh.read(name).join(named, "cnpj", "left_semi")
+                           for name in ("bronze.empresas", "bronze.socios"))
+    rows = layers.gold_companies(layers.silver_companies(companies, run_ts),
+                                 layers.silver_partners(partners, run_ts), run_ts)
+    written = append_monthly(rows, wh.path(UPDATES))
+    wh.record_snapshot(UPDATES, run_ts, written)
+    return written
+
+
 def stream_registry_report(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                            max_files_per_trigger: int | None = None,
                            available_now: bool = True, every: str | None = None):
     """One stream of both landing tables that keeps the report current.
 
     Micro-batches load their deliveries into the two bronze tables. A running stream then
-    refreshes silver and gold as of the latest landing time; ``every`` sets how often that
-    happens. With ``available_now`` they are refreshed once, when everything landed so far
-    has been loaded. Either way the newest gold snapshot is the report. Returns the query.
+    computes the companies again that the new records name, and appends only their rows;
+    ``every`` sets how often that happens. With ``available_now`` whole silver and gold
+    snapshots are built once, when everything landed so far has been loaded.
+    :func:`current_report` reads the report either way. Returns the query.
     """
-    from registrolake.plans.warehouse import STAGES, Warehouse, run_registry_job
-
     wh = Warehouse(spark, root)
     deliveries = PartnerDeliveries(spark, f"{checkpoint}/waiting", wh.path("bronze.socios"))
 
     both = _both_tables(spark, source_dir, max_files_per_trigger)
 
-    def refresh(latest: dt.datetime) -> None:
-        # Each refresh is a new snapshot stamped after the previous one, even when a
-        # late file lands rows older than the last refresh.
-        previous = wh.previous_snapshot("silver.empresas", "9999-12-31 23:59:59")
-        if previous and run_ts_value(previous[0]) >= latest:
-            latest = run_ts_value(previous[0]) + dt.timedelta(microseconds=1)
-        run_registry_job(wh, None, None, run_ts_text(latest), stages=STAGES[2:])
+    def next_stamp(latest: str) -> str:
+        # Each refresh is stamped after the previous one, even when a late file lands rows
+        # older than the last refresh.
+        return run_ts_text(max(run_ts_value(latest),
+                               _newest_stamp(wh) + dt.timedelta(microseconds=1)))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -226,11 +280,15 @@ def stream_registry_report(spark: SparkSession, source_dir: str, root: str, chec
             if latest is None:
                 return
             _load_both(spark, batch, wh.path("bronze.empresas"), deliveries)
+            if not available_now:
+                deliveries.load(hold_newest=True)
+                partners_of, lots = deliveries.unreported()
+                named = _from_fields(batch, "empresas", COMPANY_LAYOUT).select(
+                    strip_whitespace(null_tokens("cnpj")).alias("cnpj"))
+                update_report(wh, named.union(partners_of).distinct(), next_stamp(latest))
+                deliveries.mark_reported(lots)
         finally:
             batch.unpersist()
-        if not available_now:
-            deliveries.load(hold_newest=True)
-            refresh(run_ts_value(latest))
 
     def caught_up() -> None:
         deliveries.load()
@@ -238,7 +296,8 @@ def stream_registry_report(spark: SparkSession, source_dir: str, root: str, chec
             wh.read("bronze.socios").select("data_ingestao")).agg(
             F.max("data_ingestao").cast("string")).first()[0]
         if latest is not None:
-            refresh(run_ts_value(latest))
+            run_registry_job(wh, None, None, next_stamp(latest), stages=STAGES[2:])
+            deliveries.mark_reported(deliveries.unreported()[1])
 
     return _start(both, write_batch, checkpoint, available_now, every, caught_up)
 
@@ -253,12 +312,9 @@ def stream_report_history(spark: SparkSession, source_dir: str, root: str, check
     of a time whose changes are already recorded fails the stream. A run that stopped is
     completed by the next one, which repeats no row. Returns the ended query.
     """
-    from registrolake.plans.reports import report_changes
-    from registrolake.plans.warehouse import Warehouse
-
     wh = Warehouse(spark, root)
     deliveries = PartnerDeliveries(spark, f"{checkpoint}/waiting", wh.path("bronze.socios"))
-    recorded = wh.previous_snapshot(HISTORY, "9999-12-31 23:59:59")
+    recorded = wh.previous_snapshot(HISTORY, LAST_STAMP)
     until = F.lit(recorded[0] if recorded else "0001-01-01 00:00:00").cast("timestamp_ntz")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

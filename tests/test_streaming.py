@@ -14,7 +14,8 @@ from registrolake.plans.jobs import run_streaming_report_history
 from registrolake.plans.warehouse import Warehouse
 from registrolake.sources.tables import read_table
 from registrolake.streaming.bronze import (
-    HISTORY, stream_bronze_companies, stream_bronze_partners, stream_report_history,
+    HISTORY, UPDATES, current_report, stream_bronze_companies, stream_bronze_partners,
+    stream_registry_report, stream_report_history,
 )
 
 
@@ -90,6 +91,56 @@ def test_report_stream_stays_current_and_restarts(spark, small_dir, scratch):
     assert current.exceptAll(expected).isEmpty() and expected.exceptAll(current).isEmpty()
 
 
+def test_running_report_writes_only_named_companies(spark, small_dir, scratch):
+    """A running report stream on top of a stored report: each micro-batch appends rows of the
+    companies that it names, and the report is that of all records."""
+    c = read_table(spark, small_dir, "empresas_brutas")
+    p = read_table(spark, small_dir, "socios_brutos")
+    landing, checkpoint = os.path.join(scratch, "landing"), os.path.join(scratch, "cp")
+    os.makedirs(landing)
+    months = sorted(r[0] for r in c.select(F.date_format("recebido_em", "yyyy_MM"))
+                    .distinct().collect())
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    land(c, landing, "empresas_brutas_a", months[:-3])
+    land(p, landing, "socios_brutos_a", months[:-3])
+    stream_registry_report(spark, landing, wh.root, checkpoint)
+    last = F.date_format("recebido_em", "yyyy_MM").isin(months[-3:])
+    named = c.where(last).select("cnpj").union(p.where(last).select("cnpj")).distinct().count()
+    query = stream_registry_report(spark, landing, wh.root, checkpoint, available_now=False)
+    try:
+        land(c, landing, "empresas_brutas_b", months[-3:])
+        land(p, landing, "socios_brutos_b", months[-3:])
+        query.processAllAvailable()
+        # The newest delivery of partners waits until a later one lands.
+        late = p.orderBy(F.desc("recebido_em")).limit(1).selectExpr(
+            "* EXCEPT (recebido_em)", "recebido_em + INTERVAL 40 DAYS AS recebido_em")
+        late.select(*p.columns).coalesce(1).write.parquet(os.path.join(landing, "socios_brutos_c.parquet"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    updated = wh.read(UPDATES).select("cnpj").distinct().count()
+    assert 0 < updated <= named < c.select("cnpj").distinct().count() / 2
+    assert wh.read("gold.empresas").select("data_analise").distinct().count() == 1
+    run_ts = "2026-01-01 00:00:00"
+    bc = layers.bronze_companies(c.withColumn("data_ingestao", F.col("recebido_em")), None)
+    bp = layers.bronze_partners(p.withColumn("data_ingestao", F.col("recebido_em")), None)
+    expected = layers.registry_report(layers.gold_companies(
+        layers.silver_companies(bc, run_ts), layers.silver_partners(bp, run_ts), run_ts))
+    current = current_report(wh)
+    assert current.exceptAll(expected).isEmpty() and expected.exceptAll(current).isEmpty()
+
+
+def test_blank_cnpj_is_a_value_as_in_a_batch(spark, small_dir, scratch):
+    for table, load in (("empresas_brutas", stream_bronze_companies),
+                        ("socios_brutos", stream_bronze_partners)):
+        landing, target = os.path.join(scratch, table), os.path.join(scratch, f"{table}_bronze")
+        # Made up: the given records all have an id.
+        raw = read_table(spark, small_dir, table).limit(1).withColumn("cnpj", F.lit(" "))
+        raw.write.parquet(f"{landing}/{table}.parquet")
+        load(spark, landing, target, os.path.join(scratch, f"{table}_cp"))
+        assert [r["cnpj"] for r in spark.read.parquet(target).collect()] == [""]
+
+
 def test_running_company_stream_processes_new_files(spark, small_dir, scratch):
     raw = read_table(spark, small_dir, "empresas_brutas")
     landing = os.path.join(scratch, "landing")

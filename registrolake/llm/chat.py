@@ -54,13 +54,20 @@ def unescape(text: str) -> str:
 
 def fold_message(events: Iterable[dict], cut: int | None) -> tuple[str, str, int | None] | None:
     """Role and text that the events of one message, in order, leave behind, and the last
-    ``seq`` of a regeneration; events before ``cut`` are void. None if nothing is left."""
-    role, parts, begun, regenerated = None, [], False, None
+    ``seq`` of a regeneration. None if nothing is left.
+
+    Events before ``cut``, when the message was dropped, are void, and so are later ones until
+    it begins anew."""
+    role, parts, begun, dropped, regenerated = None, [], False, False, None
     for event in events:
-        if event["kind"] == "regenerate":
-            regenerated = event["seq"]
         if cut is not None and event["seq"] < cut:
+            dropped = True
+        elif event["kind"] == "message":
+            dropped = False
+        if dropped:
             continue
+        if event["kind"] == "regenerate":
+            regenerated = event["seq"]
         if event["kind"] != "delta":
             parts.clear()
         begun = True

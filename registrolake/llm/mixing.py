@@ -2,7 +2,8 @@
 
 Every document gets a random but reproducible key. In key order within its source, the
 running total of sizes tells which documents fit the source's budget; a budget larger
-than the source takes whole epochs of it first and cuts the last one.
+than the source takes whole epochs of it first and cuts the last one. The document at the end of
+a budget is cut there, so every source takes its budget to the word.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from registrolake.llm.prefix import running_totals, uniform_key
+from registrolake.session import stored_copy
 from registrolake.sources.tables import read_table
 
 SEED = 29
@@ -60,11 +62,12 @@ def source_targets(sources: DataFrame, max_epochs: int = MAX_EPOCHS) -> DataFram
 def plan_mix(docs: DataFrame, size: str, weigh=cyclic_weights, source: str = "source",
              identity: tuple[str, ...] = ("doc_id",), seed: int = SEED,
              max_epochs: int = MAX_EPOCHS) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``copies`` (how often the mix takes a row).
+    """Add ``source_size``, ``target``, ``copies`` (how often the mix takes a row whole) and
+    ``part`` (what it takes of the row besides, less than its size).
 
-    ``weigh`` adds ``weight`` to the table of sources. Documents are taken whole: the one
-    at the end of a budget is taken if more than half of it fits, so each source misses
-    its target by half a document at most. ``identity`` names the columns that the random
+    ``weigh`` adds ``weight`` to the table of sources. Only the document at the end of a
+    budget has a part, so each source takes its target, rounded to a whole number.
+    ``identity`` names the columns that the random
     order hashes; rows equal in all of them are taken in any order. Empty documents cost
     nothing and are taken once per begun epoch. Null sources are one source.
     """
@@ -79,20 +82,33 @@ def plan_mix(docs: DataFrame, size: str, weigh=cyclic_weights, source: str = "so
     epochs = F.when(F.col("source_size") > 0,
                     F.floor(F.col("target") / F.col("source_size"))).otherwise(1)
     left = F.col("target") - epochs * F.col("source_size")
-    fits = (F.col("_taken") + F.col(size) / 2.0 < left).cast("int")
+    room = F.round(left).cast("long") - F.col("_taken")
+    whole = (room > 0) & (room >= F.col(size))
     return (placed.join(budgets, F.struct(F.col(source).alias("source")) == F.col("_budget_of"))
-            .withColumn("copies", (epochs + fits).cast("int"))
+            .withColumns({"copies": (epochs + whole.cast("int")).cast("int"),
+                          "part": F.when(whole, 0).otherwise(F.greatest(room, F.lit(0)))})
             .drop("_key", "_taken", "_taken_of_group", "_budget_of"))
 
 
+def first_words(text: Column, n: Column) -> Column:
+    """The text up to the end of its ``n``-th word."""
+    words = F.regexp_extract_all(text, F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
+    return F.array_join(F.slice(words, F.lit(1), n), "")
+
+
 def mix_sources(docs: DataFrame) -> DataFrame:
-    """The mixed corpus: each document as often as the plan takes it, columns unchanged."""
+    """The mixed corpus: each document as often as the plan takes it, columns unchanged. At
+    most one document per source comes with only the beginning of its ``text``."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     packed = docs.select(row.alias("row"), F.col("source"), F.col("doc_id"),
                          count_words(F.col("text")).alias("size"))
-    return (plan_mix(packed, "size")
-            .withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-            .select("row.*"))
+    part = F.col("part").cast("int")
+    copies = F.concat(F.array_repeat(F.lit(0), F.col("copies")),
+                      F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<int>")))
+    cut = F.when(F.col("words") > 0, first_words(F.col("row.text"), F.col("words"))) \
+        .otherwise(F.col("row.text"))
+    return (plan_mix(packed, "size").withColumn("words", F.explode(copies))
+            .select(F.col("row").withField("text", cut).alias("row")).select("row.*"))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +117,8 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     Sources weigh 5, 2, 1, repeating, in code-point order; the mix has as many words as
     all documents together and repeats no source more than three times.
     """
-    docs = read_table(spark, data_dir, "documents").select(
-        "doc_id", "source", count_words(F.col("text")).alias("size"))
-    return plan_mix(docs, "size").select(
+    sizes = stored_copy(read_table(spark, data_dir, "documents").select(
+        "doc_id", "source", count_words(F.col("text")).alias("size")), "sizes")
+    return plan_mix(sizes, "size").select(
         "doc_id", "size", "source_size", "target",
-        (F.col("size") * F.col("copies")).alias("taken"))
+        (F.col("size") * F.col("copies") + F.col("part")).alias("taken"))

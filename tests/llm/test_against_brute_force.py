@@ -18,7 +18,9 @@ from registrolake.llm.decontamination import contamination
 from registrolake.llm.fingerprints import likeness, order_minhash
 from registrolake.llm.html_text import render_page
 from registrolake.llm.licences import SENTENCES, scan_licences
-from registrolake.llm.mixing import mix_documents, source_targets
+from registrolake.llm.mixing import (
+    count_words, mix_documents, mix_sources, plan_mix, source_targets,
+)
 from registrolake.llm.quality import score_documents
 from registrolake.llm.sharding import assign_shards
 from registrolake.llm.simhash import near_links
@@ -104,19 +106,36 @@ def test_targets_share_the_excess(spark):
     assert target[None] == pytest.approx(987.5)
 
 
+def test_mix_cuts_the_last_document_of_a_budget(spark):
+    """Made-up sources: one long document, short ones, and one source that is repeated."""
+    rows = [(1, "a " * 1000, "long")] + [(10 + i, f"w{i} x  y\n", "short") for i in range(200)] \
+        + [(500 + i, " p q ", "small") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    plan = plan_mix(docs.withColumn("size", count_words(F.col("text"))), "size",
+                    lambda s: s.withColumn("weight", F.lit(1.0))).collect()
+    texts, taken, targets = {r[0]: r[1] for r in rows}, Counter(), {}
+    for r in plan:
+        taken[r["source"]] += r["size"] * r["copies"] + r["part"]
+        targets[r["source"]] = r["target"]
+    assert targets["small"] == 18 and all(abs(taken[s] - t) <= 0.5 for s, t in targets.items())
+    mixed = mix_sources(docs).collect()
+    assert all(texts[r["doc_id"]].startswith(r["text"]) for r in mixed)
+    assert sum(r["text"] != texts[r["doc_id"]] for r in mixed) <= 3
+    assert sum(len(r["text"].split()) for r in mixed) == pytest.approx(1606, abs=3)
+
+
 def test_mix_comes_near_its_targets_and_repeats(spark, small_dir):
     rows = mix_documents(spark, small_dir).collect()
     assert rows and sorted(rows) == sorted(mix_documents(spark, small_dir).collect())
     assert all(0 <= r["taken"] <= 3 * r["size"] for r in rows)
     total = sum(r["size"] for r in rows)
-    largest = max(r["size"] for r in rows)
     sources = {r["doc_id"]: r["source"] for r in read_table(spark, small_dir, "documents").collect()}
     taken, targets = Counter(), {}
     for r in rows:
         taken[sources[r["doc_id"]]] += r["taken"]
         targets[sources[r["doc_id"]]] = r["target"]
     assert sum(targets.values()) == pytest.approx(total)
-    assert all(abs(taken[s] - t) <= largest / 2 + 1 for s, t in targets.items())
+    assert all(abs(taken[s] - t) <= 0.5 for s, t in targets.items())
 
 
 def test_every_shard_has_the_mixture(spark):
@@ -203,6 +222,18 @@ def test_events_fold_into_final_messages(spark):
     assert learned == ["", "Good day</s>", ""]
 
 
+def test_late_events_of_a_dropped_message(spark):
+    """A made-up log: a delta and an edit arrive after their message was dropped."""
+    log = [(1, 0, 1, "message", "assistant", "Hi"), (1, 1, 2, "message", "user", "gone"),
+           (1, 2, 3, "message", "user", "old"), (1, 0, 4, "regenerate", None, None),
+           (1, 1, 5, "delta", None, " late"), (1, 2, 6, "edit", None, "late"),
+           (1, 0, 7, "delta", None, "Hello"), (1, 2, 8, "message", "user", "new"),
+           (1, 2, 9, "delta", None, "er")]
+    events = spark.createDataFrame(log, "conv_id long, message long, seq long, kind string, role string, text string")
+    rows = sorted(format_conversations(events).collect(), key=lambda r: r["turn"])
+    assert [parse_turn(r["formatted"]) for r in rows] == [("assistant", "Hello"), ("user", "newer")]
+
+
 def test_pipeline_stages(spark, small_dir):
     import corpus_pipeline
 

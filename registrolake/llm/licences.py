@@ -212,11 +212,12 @@ _END = r"[.;:!?]\s|\n"
 _GAP = "[ \n]"
 
 
-# Wording before a licence's name, and the names of holders, each with its placeholder.
-_UNDER = ("(?:spdx license identifier|(?:(?:this|the) [a-z]+ (?:is|are) )?(?:licensed|released|"
+# Wording before a licence's name, which may begin with that of the project, and the names of
+# holders, each with its placeholder.
+_UNDER = ("(?:spdx license identifier|(?:(?:[a-z0-9]+ ){1,6}?(?:is|are) )?(?:licensed|released|"
           "distributed|available|published|provided) under(?: the| an?)?(?: terms of(?: the| an?)?)?)")
-_HOLDER = "((?:neither )?the names? of )(?:[a-z0-9]+ ){1,16}?(nor the names? of |may not be used )"
-_PLACEHOLDERS = {"<under>": _UNDER, "<holder>": "[a-z0-9]+(?: [a-z0-9]+){0,15}?"}
+_HOLDER = "((?:neither )?the names? of )[a-z0-9 ]+? (nor the names? of |may not be used )"
+_PLACEHOLDERS = {"<under>": _UNDER.replace(" ", _GAP), "<holder>": "[a-z0-9 \n]+?"}
 
 
 def _normal(text: str) -> str:
@@ -232,10 +233,10 @@ def _any_of(sentences: list[list[str]], gap: str = "") -> str:
     for words in sentences:
         if words:
             following.setdefault(words[0], []).append(words[1:])
-    options = [gap + _PLACEHOLDERS.get(word, word).replace(" ", _GAP) + _any_of(rest, _GAP)
+    options = [gap + _PLACEHOLDERS.get(word, word) + _any_of(rest, _GAP)
                for word, rest in following.items()]
     if [] in sentences:
-        options.append("(?=\n)")
+        options.append(f"(?=\n|{_GAP}(?:see|which|a copy) )")
     return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
 
 
@@ -254,7 +255,7 @@ def sentence_identifiers(text: Column) -> Column:
     """Identifiers of the known licence sentences of a text, in order.
 
     A sentence may run over several lines, with comment marks before each, and the lines
-    around it may lack their full stops.
+    around it may lack their full stops. A remark such as "see the LICENSE file" may follow.
     """
     known = F.str_to_map(F.lit("\n".join(map("=".join, _IDENTIFIERS.items()))), F.lit("\n"), F.lit("="))
     plain = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("+"), F.lit(" or later "))
@@ -271,7 +272,8 @@ def sentence_identifiers(text: Column) -> Column:
 
 def match_rules(identifiers: Column) -> Column:
     """Sorted names of the licences whose sentences stand next to each other in
-    ``identifiers``; each identifier serves one rule."""
+    ``identifiers``; each identifier serves one rule. Reserved rights alone are 'proprietary';
+    beside a licence they say nothing of their own."""
     def sequence(names: tuple[str, ...]) -> str:
         return "".join(f"<{_IDENTIFIERS[_normal(SENTENCES[name])]}>" for name in names)
 
@@ -283,7 +285,9 @@ def match_rules(identifiers: Column) -> Column:
         F.contains(state["rest"], rule["sequence"]),
         F.struct(F.replace(state["rest"], rule["sequence"], F.lit("|")).alias("rest"),
                  F.array_append(state["found"], rule["name"]).alias("found"))).otherwise(state))
-    return F.when(F.size(identifiers) > 0, F.sort_array(F.array_distinct(matched["found"]))) \
+    names = F.sort_array(F.array_distinct(matched["found"]))
+    granted = F.array_remove(names, "proprietary")
+    return F.when(F.size(identifiers) > 0, F.when(F.size(granted) > 0, granted).otherwise(names)) \
         .otherwise(F.array().cast("array<string>"))
 
 

@@ -47,3 +47,17 @@ def test_common_licences(spark):
         "This project is licensed under the MIT License": "MIT",
         "Available under the terms of the Eclipse Public License, Version 1.0.": "EPL-1.0"}
     assert licences(spark, *texts) == [[name] for name in texts.values()]
+
+
+def test_project_names_remarks_and_long_holders(spark):
+    mit = " ".join(SENTENCES[k] for k in ("mit-grant", "mit-notice"))
+    holder = " ".join(f"Partner{i}" for i in range(40)) + " Inc."
+    bsd = [SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary")]
+    bsd.append(SENTENCES["bsd-endorse"].replace("the copyright holder", holder))
+    assert licences(
+        spark,
+        "This project is licensed under the MIT License - see the LICENSE file for details.",
+        "Foo is released under the MIT License.", "My nice\ntool is licensed under the MIT\nlicense",
+        "All rights reserved.", f"Copyright Jane Doe. All rights reserved.\n{mit}", "\n".join(bsd),
+        "A paper about the MIT License and others.", "neither the name of " + "x " * 200_000,
+    ) == [["MIT"], ["MIT"], ["MIT"], ["proprietary"], ["MIT"], ["BSD-3-Clause"], [], []]

@@ -68,3 +68,64 @@ def steps_to_reach(links: DataFrame, goals: DataFrame) -> DataFrame:
             .withColumn("steps", F.lit(steps)).checkpoint())
         found = found.union(latest).checkpoint()
     return found
+
+
+def _in_circles(links: DataFrame) -> DataFrame:
+    """Links without those that cannot be part of a circle, as an end of theirs has no link
+    in or no link out. Each round takes the outermost ones off."""
+    n_links = links.count()
+    while n_links:
+        inner = (links.join(links.select(F.col("b").alias("a")).distinct(), "a", "left_semi")
+                 .join(links.select(F.col("a").alias("b")).distinct(), "b", "left_semi")
+                 .select("a", "b").checkpoint())
+        left = inner.count()
+        if left == n_links:
+            break
+        links, n_links = inner, left
+    return links
+
+
+def _lowest_before(links: DataFrame) -> DataFrame:
+    """Rows (``node``, ``low``): the smallest node from which each node is reached, itself
+    included."""
+    lows = links.select("a").union(links.select("b")).distinct().select(
+        F.col("a").alias("node"), F.col("a").alias("low")).checkpoint()
+    while True:
+        ahead = links.join(lows, F.col("a") == F.col("node")).groupBy(F.col("b").alias("to")) \
+            .agg(F.min("low").alias("new"))
+        lows = (lows.join(ahead, F.col("node") == F.col("to"), "left")
+                .select("node", F.least("low", F.coalesce("new", "low")).alias("low"),
+                        F.coalesce(F.col("new") < F.col("low"), F.lit(False)).alias("moved"))
+                .checkpoint())
+        moved = not lows.where("moved").isEmpty()
+        lows = lows.select("node", "low")
+        if not moved:
+            return lows
+
+
+def strong_components(links: DataFrame) -> DataFrame:
+    """Rows (``node``, ``component``) for every largest set of two or more nodes that all
+    reach each other along links from ``a`` to ``b``; ``component`` is its smallest node.
+
+    Nodes take the smallest node that reaches them; those that lead back to it without leaving
+    its followers form its component. What is left is searched again. Rounds grow with the
+    longest way inside a tangle of circles and to it.
+    """
+    checkpoint_root(links.sparkSession)
+    rest = _in_circles(links.where("a != b").select("a", "b").distinct().checkpoint())
+    found = rest.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
+    while not rest.isEmpty():
+        lows = _lowest_before(rest)
+        inside = (rest.join(lows.toDF("a", "low_a"), "a").join(lows.toDF("b", "low_b"), "b")
+                  .where("low_a = low_b").select("a", "b").checkpoint())
+        back = steps_to_reach(inside, lows.where("node = low"))
+        members = lows.join(back, "node").select("node", F.col("low").alias("component"))
+        # A node that nothing leads back to is a set of one.
+        sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        found = found.union(members.join(sizes, "component", "left_semi").select(
+            "node", "component")).checkpoint()
+        done = members.select(F.col("node").alias("a"))
+        rest = _in_circles(rest.join(done, "a", "left_anti")
+                           .join(done.withColumnRenamed("a", "b"), "b", "left_anti")
+                           .select("a", "b").checkpoint())
+    return found

@@ -444,6 +444,83 @@ FROM (SELECT arquivo, recebido_em, count(*) AS linhas_brutas FROM socios_brutos
 LEFT JOIN (SELECT arquivo, recebido_em, count(*) AS n FROM bp GROUP BY arquivo, recebido_em) b
   ON r.arquivo = b.arquivo AND r.recebido_em = b.recebido_em"""
 
+# Shares are compared per row with those of all earlier months of the table.
+RELEASE_DRIFT_SQL = f"""WITH landed AS (
+  SELECT 'empresas' AS tabela, '20' || regexp_extract(arquivo, '\\.D([0-9]{{2}})([0-9]{{2}})', 1) || '_'
+         || regexp_extract(arquivo, '\\.D([0-9]{{2}})([0-9]{{2}})', 2) AS mes_lote, campo, valor
+  FROM empresas_brutas UNPIVOT INCLUDE NULLS (
+    valor FOR campo IN (COLUMNS(* EXCLUDE (arquivo, linha, recebido_em))))
+  UNION ALL
+  SELECT 'socios', '20' || regexp_extract(arquivo, '\\.D([0-9]{{2}})([0-9]{{2}})', 1) || '_'
+         || regexp_extract(arquivo, '\\.D([0-9]{{2}})([0-9]{{2}})', 2), campo, valor
+  FROM socios_brutos UNPIVOT INCLUDE NULLS (
+    valor FOR campo IN (COLUMNS(* EXCLUDE (arquivo, linha, recebido_em))))),
+profile AS (
+  SELECT tabela, mes_lote, campo, count(*) AS linhas, count(*) - count({nt('valor')}) AS ausentes,
+         count(DISTINCT {nt('valor')}) AS distintos
+  FROM landed WHERE mes_lote <> '20_' GROUP BY ALL)
+SELECT p.*, COALESCE((SELECT p.ausentes * sum(e.linhas) > 2 * sum(e.ausentes) * p.linhas FROM profile e
+                      WHERE e.tabela = p.tabela AND e.campo = p.campo AND e.mes_lote < p.mes_lote),
+                     FALSE) AS alerta
+FROM profile p"""
+
+# Every version at every run at which it is valid.
+REGISTRY_TIMELINE_SQL = standard_run() + f""", listed AS (
+  SELECT * FROM bc WHERE cnpj IS NOT NULL AND razao_social IS NOT NULL AND natureza_juridica IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cnpj, recebido_em ORDER BY arquivo DESC, linha DESC) = 1),
+versions AS (
+  SELECT cnpj, recebido_em AS de, lead(recebido_em) OVER (PARTITION BY cnpj ORDER BY recebido_em) AS ate,
+         {size_label('cod_porte')} AS porte, COALESCE(capital_social, 0) AS capital FROM listed),
+runs AS (SELECT run_ts, lag(run_ts) OVER (ORDER BY run_ts) AS antes
+         FROM (SELECT DISTINCT run_ts FROM execucoes)),
+valid AS (SELECT r.*, v.* FROM runs r JOIN versions v ON v.de <= run_ts AND (v.ate IS NULL OR v.ate > run_ts))
+SELECT n.run_ts, n.porte AS porte_descricao, count(*) AS empresas,
+       CAST(sum(n.capital) AS DECIMAL(28,2)) AS capital_total,
+       count(*) FILTER (WHERE o.cnpj IS NULL) AS novas, count(*) FILTER (WHERE o.porte <> n.porte) AS migradas
+FROM valid n LEFT JOIN valid o ON o.cnpj = n.cnpj AND o.run_ts = n.antes GROUP BY n.run_ts, n.porte"""
+
+CAPITAL_OUTLIERS_SQL = standard_run() + """, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY natureza_juridica, porte_descricao ORDER BY capital_social) AS k,
+         count(*) OVER (PARTITION BY natureza_juridica, porte_descricao) AS pares
+  FROM sc WHERE capital_social > 0),
+medians AS (SELECT natureza_juridica, porte_descricao, capital_social AS mediana_pares
+            FROM ranked WHERE k = (pares + 1) // 2)
+SELECT cnpj, natureza_juridica, porte_descricao, capital_social, mediana_pares, pares
+FROM ranked JOIN medians USING (natureza_juridica, porte_descricao)
+WHERE capital_social > 100 * mediana_pares"""
+
+_LINKS = standard_run().replace("WITH ", "WITH RECURSIVE ", 1) + """, links AS (
+  SELECT DISTINCT p.cnpj AS a, b.cnpj AS b FROM sp p JOIN sc a ON a.cnpj = p.cnpj
+  JOIN sc b ON regexp_full_match(p.documento_socio, '[0-9]{14}') AND b.cnpj = substr(p.documento_socio, 1, 8)
+  WHERE a.cnpj <> b.cnpj),
+reach AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a)
+"""
+CIRCULAR_OWNERSHIP_SQL = _LINKS + """
+SELECT x.a AS cnpj, min(x.b) AS circulo, count(*) AS empresas
+FROM reach x JOIN reach y ON x.b = y.a AND y.b = x.a GROUP BY x.a HAVING count(*) > 1"""
+# All ways of up to 60 links, which is more than the tables hold.
+ULTIMATE_OWNERS_SQL = _LINKS + """, ways AS (
+  SELECT cnpj AS a, cnpj AS b, 0 AS passos FROM sc
+  UNION SELECT w.a, l.b, passos + 1 FROM ways w JOIN links l ON w.b = l.a WHERE passos < 60)
+SELECT w.a AS cnpj, p.cnpj AS cnpj_final, p.documento_socio, p.nome_socio, CAST(min(passos) AS INTEGER) AS passos
+FROM ways w JOIN sp p ON p.cnpj = w.b
+WHERE NOT COALESCE(regexp_full_match(p.documento_socio, '[0-9]{14}')
+                   AND substr(p.documento_socio, 1, 8) IN (SELECT cnpj FROM sc), FALSE)
+GROUP BY ALL"""
+
+SAME_PERSON_SQL = standard_run().replace("WITH ", "WITH RECURSIVE ", 1) + """, people AS (
+  SELECT cnpj, documento_socio AS doc, cnpj || '/' || documento_socio AS id,
+         upper(regexp_replace(nome_socio, ' +', ' ', 'g')) AS name,
+         CASE WHEN length(documento_socio) = 6 THEN documento_socio ELSE substr(documento_socio, 4, 6) END AS digits
+  FROM sp WHERE tipo_socio = '2' AND regexp_full_match(documento_socio, '[0-9]{6}|[0-9]{11}')),
+matches AS (
+  SELECT a.id AS a, b.id AS b FROM people a JOIN people b ON a.digits = b.digits
+  WHERE a.name <> '' AND b.name <> '' AND levenshtein(a.name, b.name) <= 2
+    AND (a.doc = b.doc OR length(a.doc) = 6 OR length(b.doc) = 6)),
+reach AS (SELECT id AS a, id AS b FROM people UNION SELECT r.a, m.b FROM reach r JOIN matches m ON r.b = m.a)
+SELECT p.cnpj, p.doc AS documento_socio, min(r.b) AS pessoa, count(DISTINCT split_part(r.b, '/', 1)) AS empresas
+FROM people p JOIN reach r ON r.a = p.id GROUP BY p.cnpj, p.doc"""
+
 # Job name -> statement.
 STATEMENTS = {
     "null_tokens": NULL_TOKENS_SQL,
@@ -500,4 +577,10 @@ STATEMENTS = {
     "size_summary": SIZE_SUMMARY_SQL,
     "partner_age_profile": PARTNER_AGE_PROFILE_SQL,
     "delivery_audit": DELIVERY_AUDIT_SQL,
+    "release_drift": RELEASE_DRIFT_SQL,
+    "registry_timeline": REGISTRY_TIMELINE_SQL,
+    "capital_outliers": CAPITAL_OUTLIERS_SQL,
+    "circular_ownership": CIRCULAR_OWNERSHIP_SQL,
+    "ultimate_owners": ULTIMATE_OWNERS_SQL,
+    "same_person": SAME_PERSON_SQL,
 }

@@ -28,7 +28,7 @@ from registrolake.operators.relational import (
     any_foreign, attach_partners, count_partners, dedup_keep_first, group_by_company,
     partner_summary,
 )
-from registrolake.plans import layers, reports
+from registrolake.plans import layers, ownership, people, reports, trends
 from registrolake.plans.releases import RELEASE_ORDER, accepted_members
 from registrolake.plans.warehouse import (
     STAGES, Warehouse, backfill_run_schedule, build_gold, build_silver_companies,
@@ -511,6 +511,46 @@ def run_indirect_foreign_partners(spark: SparkSession, data_dir: str) -> DataFra
                                              lay["silver.socios"])
 
 
+def run_circular_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies of the standard run that own each other in a circle."""
+    lay = _layers(spark, data_dir)
+    return ownership.circular_ownership(lay["silver.empresas"], lay["silver.socios"])
+
+
+def run_company_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Influence of every silver company through chains of partner companies."""
+    lay = _layers(spark, data_dir)
+    return ownership.company_influence(lay["silver.empresas"], lay["silver.socios"])
+
+
+def run_ultimate_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People and outside entities at the end of every company's chains of partners."""
+    lay = _layers(spark, data_dir)
+    return ownership.ultimate_owners(lay["silver.empresas"], lay["silver.socios"])
+
+
+def run_same_person(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind every partner row of a natural person of the standard run."""
+    return people.same_person(_layers(spark, data_dir)["silver.socios"])
+
+
+def run_release_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness of every field of every release, with alerts."""
+    return trends.release_drift(_raw(spark, data_dir, "empresas_brutas"),
+                                _raw(spark, data_dir, "socios_brutos"))
+
+
+def run_registry_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies, capital and moves between size classes at every scheduled run."""
+    return trends.registry_timeline(_layers(spark, data_dir)["bronze.empresas"],
+                                    _raw(spark, data_dir, "execucoes"))
+
+
+def run_capital_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies with capital out of proportion to that of their peers."""
+    return trends.capital_outliers(_layers(spark, data_dir)["silver.empresas"])
+
+
 def run_gold_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies new, gone or changed between two replayed gold snapshots."""
     wh = replay_warehouse(spark, data_dir)

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import re
+import time
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from registrolake.llm.html_text import render_page
 
@@ -21,3 +26,43 @@ from registrolake.llm.html_text import render_page
 ])
 def test_no_visible_text_is_lost(html, text):
     assert render_page(html) == text
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<table><td><h1>Head</h1><p>one</p><p>two</p><ul><li>a<li>b</ul></table>",
+     "Head\n\none\n\ntwo\n\n- a\n- b"),
+    ("<table><tr><td>a<br>long<td>b<tr><td>c<td>d</table>", "a     b\nlong\nc     d"),
+    ("<table><tr><td colspan=2>ab<td>c<tr><td>1<td>2<td>3</table>", "ab    c\n1  2  3"),
+    ("<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>", "a  b\n   c\nd  e"),
+    ("<table><tr><td colspan=1000>wide text<td>b<tr><td>1</table>", "wide text  b\n1"),
+    ("<div hidden/>secret</div>text", "text"),
+    ("<script src='x.js'/>var a=1;</script>text", "text"),
+])
+def test_layout_of_cells_and_slashes(html, text):
+    assert render_page(html) == text
+
+
+@pytest.mark.parametrize("tag", ["div", "ul><li", "blockquote", "table><tr><td", "p><b", "dl><dd"])
+def test_deep_nesting_takes_linear_time(tag):
+    begin = time.process_time()
+    text = render_page(f"<{tag}>x " * 30_000 + "end")
+    assert text.count("x") == 30_000 and text.endswith("end")
+    assert len(text) < 60 * 30_000 and time.process_time() - begin < 20
+
+
+def plain_text(html):
+    """Words of a page without its tags, for pages that hide nothing."""
+    return re.sub("<[^>]*>", " ", html).split()
+
+
+TAGS = ["p", "div", "ul", "li", "ol", "table", "tr", "td", "th", "tbody", "b", "h1", "dl", "dd", "br",
+        "blockquote", "pre", "form", "td colspan=3", "td rowspan=2"]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.sampled_from([f"<{t}>" for t in TAGS] + [f"</{t.split()[0]}>" for t in TAGS]),
+                max_size=40))
+def test_every_word_comes_out_once(tags):
+    html = "".join(f"{tag} w{i} " for i, tag in enumerate(tags))
+    words = [w for w in render_page(html).split() if w.startswith("w")]
+    assert sorted(words) == sorted(plain_text(html))

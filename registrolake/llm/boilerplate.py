@@ -8,6 +8,8 @@ partial counts, so a host or line that is everywhere costs one row per task.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,18 +28,50 @@ def host_of(url: Column) -> Column:
     return F.when(host != "", F.lower(host))
 
 
+# Inside of a tag: attribute values may hold a ">".
+_INSIDE = r"""[^>"']*+(?:"[^"]*+"[^>"']*+|'[^']*+'[^>"']*+)*+"""
+_UNSEEN = (r"(?is)<!--.*?-->|<(script|style|title|template|noscript)\b" + _INSIDE + r">.*?</\1\s*>"
+           r"""|<([a-z][a-z0-9]*)\b(?=[^>]*?\s(?:hidden[\s>=/]|style\s*=\s*["'][^"'>]*"""
+           r"(?:display\s*:\s*none|visibility\s*:\s*hidden)))" + _INSIDE + r">.*?</\2\s*>")
+_BREAK = (r"(?i)</?(?:p|div|li|ul|ol|dl|dt|dd|h[1-6]|br|hr|tr|table|article|section|nav|header|"
+          r"footer|main|aside|body|blockquote|pre)\b" + _INSIDE + ">")
+# A reference to a character by name or number, other than to "&" itself.
+_REFERENCE = r"&(?!amp;)(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z]+[0-9]*);"
+
+
+def decode_references(text: Column) -> Column:
+    """Text with character references (HTML 4 names and all numbers) as characters."""
+    names = F.create_map(*[F.lit(v) for name, code in name2codepoint.items() for v in (name, chr(code))])
+
+    def decoded(part: Column) -> Column:
+        name = F.substring_index(part, ";", 1)
+        code = F.when(F.lower(F.substring(name, 1, 2)) == "#x", F.conv(F.substring(name, 3, 8), 16, 10)) \
+            .otherwise(F.substring(name, 2, 8)).cast("long")
+        # Numbers that name no character stand for U+FFFD.
+        known = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        char = F.decode(F.unhex(F.lpad(F.hex(F.when(known, code).otherwise(0xFFFD)), 8, "0")), "UTF-32")
+        found = F.when(name.startswith("#"), char).otherwise(F.try_element_at(names, name))
+        return F.coalesce(F.concat(found, F.substr(part, F.length(name) + 2)), F.concat(F.lit("&"), part))
+
+    # A zero byte marks the references, as pages cannot hold one.
+    parts = F.split(F.regexp_replace(F.replace(text, F.lit("\0"), F.lit("")), f"({_REFERENCE})", "\0$1"), "\0&")
+    others = F.concat(F.get(parts, F.lit(0)), F.array_join(
+        F.transform(F.slice(parts, F.lit(2), F.size(parts)), decoded), ""))
+    return F.replace(F.when(text.rlike(_REFERENCE), others).otherwise(text), F.lit("&amp;"), F.lit("&"))
+
+
 def html_lines(html: Column) -> Column:
     """Text lines of a page: one per block element, without markup, hidden parts or empty
-    lines. Null gives none."""
-    shown = F.regexp_replace(html, r"(?is)<(script|style|title|template)\b.*?</\1\s*>|<!--.*?-->", "")
-    broken = F.regexp_replace(
-        shown, r"(?i)</?(?:p|div|li|ul|ol|dl|dt|dd|h[1-6]|br|hr|tr|table|article|section|nav|"
-               r"header|footer|main|aside|body|blockquote|pre)\b[^>]*>", "\n")
-    text = F.regexp_replace(broken, r"<[^>]*>", "")
-    for entity, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
-                         ("&#39;", "'"), ("&copy;", "©"), ("&middot;", "·"), ("&amp;", "&")):
-        text = F.replace(text, F.lit(entity), F.lit(char))
-    return F.filter(F.split(text, r"\s*\n\s*"), lambda line: F.trim(line) != "")
+    lines; line breaks of the source are spaces. Null gives none.
+
+    A hidden element ends at the first end tag of its name, so where elements of that name
+    stand inside it, the rest of it stays.
+    """
+    shown = F.regexp_replace(html, _UNSEEN, "")
+    broken = F.regexp_replace(F.regexp_replace(shown, r"\s+", " "), _BREAK, "\n")
+    text = F.regexp_replace(broken, "</?[a-zA-Z!?]" + _INSIDE + ">", "")
+    lines = F.split(F.translate(decode_references(text), "\u00a0", " "), r"\s*\n\s*")
+    return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
 
 
 def boilerplate_lines(pages: DataFrame, ratio: float = BOILERPLATE_RATIO,
@@ -66,7 +100,8 @@ def drop_boilerplate(pages: DataFrame, ratio: float = BOILERPLATE_RATIO,
     """Replace ``lines`` by ``kept``, the lines that are not boilerplate of the ``host``,
     in order, and add ``n_dropped``.
 
-    Repeated lines of one page count once but go together. Pages without a host lose
+    A line that stands on fewer than ``min_pages`` pages stays, whatever its share. Repeated
+    lines of one page count once but go together. Pages without a host lose
     nothing; null lines are treated as none. The small table of boilerplate is stored in
     the shared folder first, so that Spark knows its size when it plans the join.
     """

@@ -521,6 +521,31 @@ reach AS (SELECT id AS a, id AS b FROM people UNION SELECT r.a, m.b FROM reach r
 SELECT p.cnpj, p.doc AS documento_socio, min(r.b) AS pessoa, count(DISTINCT split_part(r.b, '/', 1)) AS empresas
 FROM people p JOIN reach r ON r.a = p.id GROUP BY p.cnpj, p.doc"""
 
+UNPAIRED_DELIVERIES_SQL = """WITH landed AS (
+  SELECT DISTINCT 'empresas' AS tabela, arquivo, recebido_em,
+         CASE WHEN starts_with(arquivo, 'EMPRESAS') THEN substr(arquivo, 9) END AS membro FROM empresas_brutas
+  UNION ALL SELECT DISTINCT 'socios', arquivo, recebido_em,
+         CASE WHEN starts_with(arquivo, 'SOCIOS') THEN substr(arquivo, 7) END FROM socios_brutos)
+SELECT tabela, arquivo, recebido_em FROM landed a
+WHERE recebido_em + INTERVAL 7 DAY < least((SELECT max(recebido_em) FROM empresas_brutas),
+                                           (SELECT max(recebido_em) FROM socios_brutos))
+  AND (SELECT count(DISTINCT tabela) FROM landed) = 2
+  AND NOT EXISTS (SELECT 1 FROM landed b WHERE b.tabela <> a.tabela AND b.membro = a.membro
+                  AND b.recebido_em BETWEEN a.recebido_em - INTERVAL 7 DAY AND a.recebido_em + INTERVAL 7 DAY)"""
+
+_TRIPLES = "list_distinct([substr(name, CAST(i AS INTEGER), 3) FOR i IN range(1, length(name) - 1)])"
+MATCH_PARTNER_COMPANIES_SQL = standard_run() + f""", asked AS (
+  SELECT cnpj, documento_socio, nome_socio, upper(regexp_replace(nome_socio, ' +', ' ', 'g')) AS name FROM bp
+  WHERE tipo_socio = '1' AND nome_socio IS NOT NULL
+    AND NOT COALESCE(regexp_full_match(documento_socio, '[0-9]{{14}}'), FALSE)),
+known AS (SELECT cnpj, upper(regexp_replace({pa('razao_social')}, ' +', ' ', 'g')) AS name FROM sc),
+a AS (SELECT DISTINCT name, {_TRIPLES} AS t FROM asked), k AS (SELECT cnpj, {_TRIPLES} AS t FROM known),
+pairs AS (SELECT name, cnpj, len(list_intersect(a.t, k.t)) AS n, len(a.t) + len(k.t) - n AS m FROM a, k),
+best AS (SELECT name, cnpj, n / m AS semelhanca FROM pairs WHERE m > 0 AND 10 * n >= 7 * m
+         QUALIFY row_number() OVER (PARTITION BY name ORDER BY n / m DESC, cnpj) = 1)
+SELECT q.cnpj, documento_socio, nome_socio, b.cnpj AS cnpj_candidato, semelhanca
+FROM asked q LEFT JOIN best b ON q.name = b.name"""
+
 # Job name -> statement.
 STATEMENTS = {
     "null_tokens": NULL_TOKENS_SQL,
@@ -583,4 +608,6 @@ STATEMENTS = {
     "circular_ownership": CIRCULAR_OWNERSHIP_SQL,
     "ultimate_owners": ULTIMATE_OWNERS_SQL,
     "same_person": SAME_PERSON_SQL,
+    "match_partner_companies": MATCH_PARTNER_COMPANIES_SQL,
+    "unpaired_deliveries": UNPAIRED_DELIVERIES_SQL,
 }

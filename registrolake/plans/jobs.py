@@ -49,6 +49,7 @@ from registrolake.streaming.bronze import (
     HISTORY, current_report, stream_bronze_companies, stream_bronze_partners, stream_registry_report,
     stream_report_history,
 )
+from registrolake.streaming.pairing import stream_unpaired_deliveries, unpaired_deliveries
 
 log = logging.getLogger(__name__)
 
@@ -534,6 +535,12 @@ def run_same_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.same_person(_layers(spark, data_dir)["silver.socios"])
 
 
+def run_match_partner_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered company most like each partner company without a full tax id."""
+    lay = _layers(spark, data_dir)
+    return people.match_partner_companies(lay["bronze.socios"], lay["silver.empresas"])
+
+
 def run_release_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completeness of every field of every release, with alerts."""
     return trends.release_drift(_raw(spark, data_dir, "empresas_brutas"),
@@ -701,6 +708,13 @@ def run_streaming_report_history(spark: SparkSession, data_dir: str) -> DataFram
     return wh.read(HISTORY)
 
 
+def run_unpaired_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries whose other half did not land in time, found while both tables stream in."""
+    folder = scratch_folder(spark, "pairing")
+    stream_unpaired_deliveries(spark, data_dir, f"{folder}/found", f"{folder}/checkpoint")
+    return unpaired_deliveries(spark, f"{folder}/found")
+
+
 # ---------------------------------------------------------------- further reports
 
 def run_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
-"""Finding the same people behind partner rows with masked documents and varying names."""
+"""Finding who partners are: the same people behind masked documents and varying names, and
+the registered companies behind partner companies without a tax id."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from registrolake.functions.text import printable_ascii
 from registrolake.operators.graph import connected_components
 from registrolake.session import checkpoint_root
 
+# Least likeness of a partner company's name to that of a registered one, in tenths.
+MIN_TENTHS = 7
 # Single-character edits that may turn one spelling of a name into another.
 MAX_EDITS = 2
 
@@ -90,3 +94,61 @@ def same_person(silver_partners: DataFrame) -> DataFrame:
     people = (placed.groupBy("person", "cnpj").agg(F.min(row_id).alias("first"))
               .groupBy("person").agg(F.min("first").alias("pessoa"), F.count(F.lit(1)).alias("empresas")))
     return placed.join(people, "person").select("cnpj", "documento_socio", "pessoa", "empresas")
+
+
+def _triples(name: Column) -> Column:
+    """Distinct substrings of three characters; shorter names have none."""
+    starts = F.when(F.length(name) >= 3, F.sequence(F.lit(1), F.length(name) - 2)) \
+        .otherwise(F.array().cast("array<int>"))
+    return F.array_distinct(F.transform(starts, lambda i: F.substring(name, i, 3)))
+
+
+def most_alike(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """For every ``name`` in ``asked`` the most alike ``name`` in ``known``: (``name``, ``id``,
+    ``likeness``), the smallest ``id`` of equals; names without a match are left out.
+
+    Likeness is the share of three-character substrings that both have. Names that are alike
+    enough share one of the few rarest substrings of each, so only those are joined. Names are
+    printable ASCII, so there are at most 95 ** 3 substrings, and their counts are broadcast.
+    """
+    checkpoint_root(asked.sparkSession)
+    sides = [df.select("name", *extra, _triples(F.col("name")).alias("all")).where("size(all) > 0")
+             for df, extra in ((asked.select("name").distinct(), ()),
+                               (known.groupBy("name").agg(F.min("id").alias("id")), ("id",)))]
+    counts = (sides[1].select(F.explode("all").alias("triple")).groupBy("triple")
+              .agg(F.count(F.lit(1)).alias("n")).checkpoint())
+
+    def rarest(side: DataFrame) -> DataFrame:
+        ranked = (side.select("name", F.explode("all").alias("triple"))
+                  .join(F.broadcast(counts), "triple", "left").groupBy("name")
+                  .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)), "triple")))
+                       .alias("order")))
+        size = F.size("order")
+        needed = F.ceil(size * MIN_TENTHS / 10).cast("int")
+        return ranked.select("name", F.explode(F.slice("order.triple", F.lit(1), size - needed + 1))
+                             .alias("triple"))
+
+    pairs = (rarest(sides[0]).join(rarest(sides[1]).withColumnRenamed("name", "other"), "triple")
+             .select("name", "other").distinct())
+    both = F.size(F.array_intersect("all", "all_other"))
+    either = F.size("all") + F.size("all_other") - F.col("both")
+    return (pairs.join(sides[0], "name")
+            .join(sides[1].toDF("other", "id", "all_other"), "other")
+            .withColumn("both", both).where(F.col("both") * 10 >= either * MIN_TENTHS)
+            .withColumn("likeness", F.col("both") / either)
+            .groupBy("name").agg(F.min(F.struct((-F.col("likeness")).alias("unlike"), "id")).alias("best"))
+            .select("name", F.col("best.id").alias("id"), (-F.col("best.unlike")).alias("likeness")))
+
+
+def match_partner_companies(bronze_partners: DataFrame, silver_companies: DataFrame) -> DataFrame:
+    """The registered company whose name is most like that of each partner company without a
+    full tax id; null where none is alike enough."""
+    unnamed = ~F.coalesce(F.col("documento_socio").rlike("^[0-9]{14}$"), F.lit(False))
+    asked = (bronze_partners.where((F.col("tipo_socio") == "1") & F.col("nome_socio").isNotNull() & unnamed)
+             .select("cnpj", "documento_socio", "nome_socio", name_text(F.col("nome_socio")).alias("name")))
+    known = silver_companies.select(name_text(printable_ascii("razao_social")).alias("name"),
+                                    F.col("cnpj").alias("id"))
+    best = most_alike(asked, known)
+    return asked.join(best, "name", "left").select(
+        "cnpj", "documento_socio", "nome_socio", F.col("id").alias("cnpj_candidato"),
+        F.col("likeness").alias("semelhanca"))

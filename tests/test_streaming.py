@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from registrolake.plans import layers
-from registrolake.plans.jobs import run_streaming_report_history
+from registrolake.plans.jobs import run_streaming_report_history, run_unpaired_deliveries
 from registrolake.plans.warehouse import Warehouse
 from registrolake.sources.tables import read_table
 from registrolake.streaming.bronze import (
     HISTORY, UPDATES, current_report, stream_bronze_companies, stream_bronze_partners,
     stream_registry_report, stream_report_history,
 )
+from registrolake.streaming.pairing import stream_unpaired_deliveries, unpaired_deliveries
 
 
 def land(raw, folder, name, months):
@@ -228,3 +229,20 @@ def test_report_history_across_a_restart(spark, small_dir, scratch):
     land(raw["empresas_brutas"], landing, "empresas_brutas_late", months[:1])
     with pytest.raises(Exception, match="landed after"):
         stream_report_history(spark, landing, root, checkpoint)
+
+
+def test_unpaired_deliveries_across_restarts(spark, small_dir, scratch):
+    """Landings in two parts, with a run that finds nothing new, give each finding once."""
+    raw = {n: read_table(spark, small_dir, n) for n in ("empresas_brutas", "socios_brutos")}
+    landing, found = os.path.join(scratch, "landing"), os.path.join(scratch, "found")
+    os.makedirs(landing)
+    months = sorted(r[0] for r in raw["empresas_brutas"].select(F.date_format("recebido_em", "yyyy_MM"))
+                    .distinct().collect())
+    for part, when in (("a", months[:9]), ("b", months[9:]), (None, None)):
+        if part:
+            for name, table in raw.items():
+                land(table, landing, f"{name}_{part}", when)
+        stream_unpaired_deliveries(spark, landing, found, os.path.join(scratch, "cp"))
+    stored = unpaired_deliveries(spark, found)
+    expected = run_unpaired_deliveries(spark, small_dir)
+    assert stored.count() == expected.count() > 0 and stored.exceptAll(expected).isEmpty()

@@ -38,6 +38,9 @@ _BREAK = (r"(?i)</?(?:p|div|li|ul|ol|dl|dt|dd|h[1-6]|br|hr|tr|table|article|sect
 # A reference to a character by name or number, other than to "&" itself.
 _REFERENCE = r"&(?!amp;)(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[a-zA-Z]+[0-9]*);"
 
+# Those that are looked for first, as most pages have no others.
+_FREQUENT = ("nbsp", "lt", "gt", "quot", "copy", "middot")
+
 
 def decode_references(text: Column) -> Column:
     """Text with character references (HTML 4 names and all numbers) as characters."""
@@ -53,11 +56,17 @@ def decode_references(text: Column) -> Column:
         found = F.when(name.startswith("#"), char).otherwise(F.try_element_at(names, name))
         return F.coalesce(F.concat(found, F.substr(part, F.length(name) + 2)), F.concat(F.lit("&"), part))
 
-    # A zero byte marks the references, as pages cannot hold one.
-    parts = F.split(F.regexp_replace(F.replace(text, F.lit("\0"), F.lit("")), f"({_REFERENCE})", "\0$1"), "\0&")
-    others = F.concat(F.get(parts, F.lit(0)), F.array_join(
-        F.transform(F.slice(parts, F.lit(2), F.size(parts)), decoded), ""))
-    return F.replace(F.when(text.rlike(_REFERENCE), others).otherwise(text), F.lit("&amp;"), F.lit("&"))
+    def others(rest: Column) -> Column:
+        # A zero byte marks the references, as pages cannot hold one.
+        marked = F.regexp_replace(F.replace(rest, F.lit("\0"), F.lit("")), f"({_REFERENCE})", "\0$1")
+        return F.array_join(F.transform(F.split(marked, "\0&"), lambda part, i: F.when(
+            i == 0, part).otherwise(decoded(part))), "")
+
+    for name in _FREQUENT:
+        text = F.replace(text, F.lit(f"&{name};"), F.lit(chr(name2codepoint[name])))
+    # Inside the function the text is a value, which is not computed again for each use.
+    return F.transform(F.array(text), lambda rest: F.replace(F.when(
+        rest.rlike(_REFERENCE), others(rest)).otherwise(rest), F.lit("&amp;"), F.lit("&")))[0]
 
 
 def html_lines(html: Column) -> Column:

@@ -3,10 +3,11 @@
 A text's 64-bit fingerprint is the bitwise majority of the hashes of its word shingles.
 Two fingerprints that differ in at most two bits agree in at least six of their eight
 bytes. An index of single bytes would list 1/256 of all fingerprints under each entry,
-so entries here name four bytes at once (two of the four byte pairs); agreeing in six
-bytes guarantees a shared entry. Pairs that share an entry are tallied by the positions
-where their bytes agree, those below the guaranteed number are dropped, and the rest are
-verified by their bit distance.
+so entries here name the values at four byte positions at once. The 14 sets of positions
+(``POSITION_SETS``) hold every three positions exactly once together. A pair that agrees
+in six bytes therefore shares exactly three entries, one that agrees in fewer shares at
+most one. So the shared entries of each pair are tallied, pairs below the guaranteed
+number are dropped, and the rest are verified by their bit distance.
 
 Fingerprints of many near copies of one text crowd the same entries. There, listing all
 pairs would grow with the square of the group, so entries longer than ``LONG_ENTRY`` are
@@ -18,6 +19,7 @@ fingerprints around it, all of them linked, so a chain through them loses no lin
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -31,9 +33,12 @@ from registrolake.session import checkpoint_root
 from registrolake.sources.tables import read_table
 
 SHINGLE_WORDS = 3
-# Bits in which linked fingerprints may differ, and the bytes that then agree at least.
+# Bits in which linked fingerprints may differ.
 MAX_BITS = 2
-MIN_SHARED_BYTES = 8 - MAX_BITS
+# Sets of four byte positions whose numbers cancel out under exclusive or.
+POSITION_SETS = [p for p in combinations(range(8), 4) if p[0] ^ p[1] ^ p[2] ^ p[3] == 0]
+# Entries that two fingerprints share at least if at most two of their bytes differ.
+MIN_SHARED_ENTRIES = 3
 # Fingerprints per index entry up to which pairs are listed.
 LONG_ENTRY = 32
 
@@ -81,27 +86,25 @@ def _byte(mark: Column, position: int) -> Column:
     return F.shiftrightunsigned(mark, 8 * position).bitwiseAND(F.lit(255))
 
 
-def shared_bytes(a: Column, b: Column) -> Column:
-    """Number of byte positions in which two fingerprints agree."""
-    return sum(((_byte(a, i) == _byte(b, i)).cast("int") for i in range(8)), F.lit(0))
-
-
 def near_links(marks: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct values of ``fingerprint`` within
     ``MAX_BITS`` bits of each other, directly or through other such links."""
-    halves = [F.shiftrightunsigned("fingerprint", 16 * i).bitwiseAND(F.lit(0xFFFF))
-              for i in range(4)]
-    keys = F.array(*[F.struct(F.lit(n).alias("bytes"),
-                              F.shiftleft(halves[i], 16).bitwiseOR(halves[j]).alias("value"))
-                     for n, (i, j) in enumerate(combinations(range(4), 2))])
+    keys = F.array(*[
+        F.struct(F.lit(n).alias("positions"), reduce(
+            Column.bitwiseOR, [F.shiftleft(_byte(F.col("fingerprint"), position), 8 * place)
+                               for place, position in enumerate(positions)]).alias("bytes"))
+        for n, positions in enumerate(POSITION_SETS)])
     index = marks.select("fingerprint", F.explode(keys).alias("entry"))
     sizes = index.groupBy("entry").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     listed = index.join(sizes.where(F.col("n") <= LONG_ENTRY), "entry")
     members = listed.groupBy("entry").agg(F.sort_array(F.collect_list("fingerprint")).alias("all"))
+    # Pairs with a crowded entry may miss the number here; the chains below link them.
     pairs = (members.select("all", F.explode("all").alias("a"))
              .select("a", F.explode("all").alias("b")).where("a < b")
-             .where(shared_bytes(F.col("a"), F.col("b")) >= MIN_SHARED_BYTES)
-             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
+             .where(F.col("shared") >= MIN_SHARED_ENTRIES)
+             .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS)
+             .select("a", "b"))
     crowded = index.join(sizes.where(F.col("n") > LONG_ENTRY), "entry", "left_semi") \
         .select("fingerprint").distinct()
     flips = F.array(F.lit(0).cast("long"),

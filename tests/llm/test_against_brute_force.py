@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from registrolake.llm import simhash as simhash_module
 from registrolake.llm.boilerplate import drop_boilerplate, host_of
@@ -23,7 +24,7 @@ from registrolake.llm.mixing import (
 )
 from registrolake.llm.quality import score_documents
 from registrolake.llm.sharding import assign_shards
-from registrolake.llm.simhash import near_links
+from registrolake.llm.simhash import near_links, with_fingerprint
 from registrolake.operators.graph import connected_components
 from registrolake.sources.tables import read_table
 
@@ -59,6 +60,23 @@ def test_fingerprint_links_lose_no_connection(spark, monkeypatch, long_entry):
     assert plain_components(signed, links) == plain_components(signed, wanted)
 
 
+def test_fingerprint_bits(spark, small_dir):
+    """Each bit by its own count over the shingle hashes, repeats included."""
+    def plain(text):
+        words = re.findall("[^ \\x09-\\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
+        hashes = [xxh64_intdigest(s.encode(), 42) for s in shingles]
+        return sum(1 << bit for bit in range(64)
+                   if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+    odd = spark.createDataFrame([(-1, None), (-2, ""), (-3, " \t"), (-4, "One"), (-5, "a b c a b c a"),
+                                 (-6, "É\u00a0x\x1fy z")], "doc_id long, text string")
+    docs = read_table(spark, small_dir, "documents").select("doc_id", "text").union(odd)
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    for row in with_fingerprint(docs).collect():
+        assert row["fingerprint"] % (1 << 64) == plain(texts[row["doc_id"]]), row["doc_id"]
+
+
 def test_components_of_paths_stars_and_loops(spark):
     rng = random.Random(5)
     edges = [(i, i + 1) for i in range(60)] + [(100, 200 + i) for i in range(50)] + [(7, 7), (301, 300)] \

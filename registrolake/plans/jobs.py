@@ -29,6 +29,7 @@ from registrolake.operators.relational import (
     partner_summary,
 )
 from registrolake.plans import layers, ownership, people, reports, trends
+from registrolake.plans.corrections import prune_snapshots, withdraw_release
 from registrolake.plans.releases import RELEASE_ORDER, accepted_members
 from registrolake.plans.warehouse import (
     STAGES, Warehouse, backfill_run_schedule, build_gold, build_silver_companies,
@@ -66,6 +67,8 @@ OLD_SNAPSHOT = "2025-12-02 03:00:00"
 NEW_SNAPSHOT = RUN_TS
 # The run after which the schedule's first load is stored late.
 LATE_LOAD_AFTER = "2025-06-02 03:00:00"
+# Release month that is withdrawn from the replayed tables.
+WITHDRAWN_RELEASE = "2025_06"
 # Landing time before which no raw row exists: a load of earlier rows is empty.
 EMPTY_BEFORE = "2024-01-01 00:00:00"
 
@@ -463,6 +466,23 @@ def run_backfill_run_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_warehouse(spark, data_dir).read("gold.empresas")
 
 
+def run_withdraw_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All gold snapshots of the replayed schedule after a faulty release is withdrawn."""
+    corrected, withdrawn = withdraw_release(
+        replay_warehouse(spark, data_dir), _raw_to_load(spark, data_dir, "socios_brutos"),
+        WITHDRAWN_RELEASE, scratch_folder(spark, "withdrawn"))
+    log.info("release %s: rows withdrawn %s", WITHDRAWN_RELEASE, withdrawn)
+    return corrected.read("gold.empresas")
+
+
+def run_prune_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold snapshots left when each year keeps only its latest."""
+    pruned, dropped = prune_snapshots(replay_warehouse(spark, data_dir),
+                                      scratch_folder(spark, "pruned"))
+    log.info("rows of pruned snapshots: %s", dropped)
+    return pruned.read("gold.empresas")
+
+
 def run_incremental_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both silver snapshots of the schedule's last run, built snapshot from snapshot while
     the first load is stored late, after the run of ``LATE_LOAD_AFTER``."""

@@ -39,6 +39,9 @@ from registrolake.sources.tables import (
 
 log = logging.getLogger(__name__)
 
+# Which row of a key is the first over all loads.
+LOAD_ORDER = ("data_ingestao",) + FILE_ORDER
+
 STAGES = ("bronze.empresas", "bronze.socios", "silver.empresas", "silver.socios",
           "gold.empresas")
 
@@ -52,18 +55,25 @@ class StageCount:
 
 
 class Warehouse:
-    """Layer tables stored as month-partitioned Parquet folders under one root."""
+    """Layer tables stored as month-partitioned Parquet folders under one root.
+
+    The bronze tables may stand under a root of their own, ``bronze_root``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bronze_root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bronze_root = (bronze_root or root).rstrip("/")
+
+    def root_of(self, name: str) -> str:
+        return self.bronze_root if name.startswith("bronze.") else self.root
 
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        return table_path(self.root_of(name), name)
 
     def read(self, name: str) -> DataFrame:
         """All stored rows of a table (every snapshot and load)."""
-        return read_stored(self.spark, self.root, name)
+        return read_stored(self.spark, self.root_of(name), name)
 
     def snapshot(self, name: str, stamp: str | dt.datetime) -> DataFrame:
         """Rows of one snapshot (or bronze load) of a table, partition-pruned."""
@@ -71,7 +81,7 @@ class Warehouse:
 
     def latest(self, name: str, as_of: str | dt.datetime) -> DataFrame:
         """The latest snapshot at or before ``as_of``; empty when there is none."""
-        stamp = latest_stamp(self.spark, self.root, name, as_of)
+        stamp = latest_stamp(self.spark, self.root_of(name), name, as_of)
         if stamp is None:
             return self.read(name).where(F.lit(False))
         return self.snapshot(name, run_ts_text(stamp))
@@ -94,7 +104,8 @@ class Warehouse:
     def _ledger(self, name: str) -> str:
         return f"{self.root}/_ledger/{name}"
 
-    def _ledger_entries(self, name: str) -> list[tuple[str, int]]:
+    def complete_snapshots(self, name: str) -> list[tuple[str, int]]:
+        """Stamp and source rows of each snapshot that the ledger records as complete."""
         entries = []
         for marker in list_names(self.spark, self._ledger(name)):
             stamp, _, rows = marker.partition("__")
@@ -111,13 +122,13 @@ class Warehouse:
     def previous_snapshot(self, name: str, run_ts: str) -> tuple[str, int] | None:
         """The latest complete snapshot of ``name`` stamped before ``run_ts``."""
         now = run_ts_value(run_ts)
-        earlier = [e for e in self._ledger_entries(name) if run_ts_value(e[0]) < now]
+        earlier = [e for e in self.complete_snapshots(name) if run_ts_value(e[0]) < now]
         return max(earlier, key=lambda e: (run_ts_value(e[0]), e[1])) if earlier else None
 
     def is_complete(self, name: str, run_ts: str) -> bool:
         """Whether the ledger records the snapshot of ``run_ts`` as complete."""
         now = run_ts_value(run_ts)
-        return any(run_ts_value(e[0]) == now for e in self._ledger_entries(name))
+        return any(run_ts_value(e[0]) == now for e in self.complete_snapshots(name))
 
     def rows_at_or_before(self, name: str, stamp: str) -> int:
         """Rows of a bronze table stamped at or before ``stamp``. Older months are
@@ -335,7 +346,15 @@ def replay_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners: D
     return counts
 
 
-def _runs_literal(runs: DataFrame) -> F.Column:
+def into_loads(raw: DataFrame, runs: DataFrame) -> DataFrame:
+    """Raw rows with the ``data_ingestao`` of their load, the first ``run_ts`` at or after they
+    landed. Rows that landed after the last run belong to no load and are left out."""
+    tagged = first_event_at_or_after(raw, "recebido_em", runs, "run_ts", [])
+    return tagged.where(F.col("run_ts").isNotNull()).withColumnRenamed("run_ts", "data_ingestao")
+
+
+def runs_array(runs: DataFrame) -> F.Column:
+    """The distinct ``run_ts`` of a schedule, one row per run, as an array literal in order."""
     ordered = (runs.select(F.col("run_ts").cast("string").alias("t")).where(F.col("t").isNotNull())
                .distinct().orderBy("t").collect())
     return F.array(*[F.lit(r["t"]).cast("timestamp_ntz") for r in ordered]) \
@@ -365,23 +384,59 @@ def _record_backfilled(wh: Warehouse, silver: str, bronze: str, runs: DataFrame)
             wh.record_snapshot(silver, run_ts_text(stamp), total)
 
 
-def _store_silver(wh: Warehouse, silver: str, bronze: str, rows: DataFrame,
-                  runs: DataFrame) -> StageCount:
+def store_silver(wh: Warehouse, silver: str, bronze: str, rows: DataFrame,
+                 runs: DataFrame) -> StageCount:
+    """Append many snapshots of a silver table, and record them as complete if they are
+    its first. ``runs`` holds the ``run_ts`` of every snapshot."""
     # Snapshots completed over older ones are no base for later runs: see _build_silver.
     in_one_go = not path_exists(wh.spark, wh.path(silver))
-    written = _append_all(wh, silver, rows)
+    written = append_all(wh, silver, rows)
     if in_one_go:
         _record_backfilled(wh, silver, bronze, runs)
     return StageCount(silver, wh.read(bronze).count(), written)
 
 
-def _append_all(wh: Warehouse, name: str, rows: DataFrame) -> int:
+def append_all(wh: Warehouse, name: str, rows: DataFrame) -> int:
+    """Append the rows of many loads or snapshots whose key is not stored yet."""
     stored = wh.read(name) if path_exists(wh.spark, wh.path(name)) else None
     # All rows of a month meet in few tasks, each of which writes one file per month.
     todo = new_rows(rows, stored, LAYER_TABLES[name][2]).hint("rebalance", "ano_mes")
     return append_monthly(todo, wh.path(name))
 
 
+def silver_company_snapshots(bronze: DataFrame, runs: F.Column) -> DataFrame:
+    """Silver company rows of every snapshot in the array ``runs``, from all of bronze."""
+    companies = dedup_keep_first(require_fields(bronze, COMPANY_REQUIRED), ("cnpj",), LOAD_ORDER)
+    return (_into_snapshots(companies, runs, "data_processamento")
+            .withColumn("capital_social",
+                        F.coalesce("capital_social", F.lit(0).cast("decimal(18,2)")))
+            .withColumn("porte_descricao", decode_size("cod_porte"))
+            .select(*layers.SILVER_COMPANY_COLUMNS))
+
+
+def silver_partner_snapshots(bronze: DataFrame, runs: F.Column) -> DataFrame:
+    """Silver partner rows of every snapshot in the array ``runs``, from all of bronze."""
+    partners = dedup_keep_first(layers.unmask_partners(bronze), ("cnpj", "documento_socio"),
+                                LOAD_ORDER)
+    return _into_snapshots(partners, runs, "data_processamento") \
+        .select(*layers.SILVER_PARTNER_COLUMNS)
+
+
+def gold_snapshots(companies: DataFrame, partners: DataFrame) -> DataFrame:
+    """Gold rows of every snapshot in the silver rows given."""
+    key = ["cnpj", "data_processamento"]
+    summary = (partners.groupBy(*key)
+               .agg(F.count(F.lit(1)).cast("int").alias("total_socios"),
+                    F.bool_or(is_foreign("pais")).alias("algum_estrangeiro")))
+    return (companies.select(*key, "razao_social", "capital_social", "cod_porte", "ano_mes")
+            .join(summary, key, "left")
+            .withColumn("total_socios", F.coalesce("total_socios", F.lit(0)))
+            .withColumn("flag_socio_estrangeiro", F.coalesce("algum_estrangeiro", F.lit(False)))
+            .withColumn("doc_alvo", is_target("cod_porte", "total_socios"))
+            .withColumnRenamed("data_processamento", "data_analise")
+            .select(*layers.GOLD_COLUMNS))
+
+
 def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners: DataFrame,
                           runs: DataFrame) -> list[StageCount]:
     """Store exactly the tables that replaying the schedule run by run stores, with one
@@ -402,62 +457,35 @@ def backfill_run_schedule(wh: Warehouse, raw_companies: DataFrame, raw_partners:
     failed.
     """
     distinct = runs.select("run_ts").where(F.col("run_ts").isNotNull()).distinct()
-    run_list = _runs_literal(distinct)
-
-    def loads(raw: DataFrame) -> DataFrame:
-        tagged = first_event_at_or_after(raw, "recebido_em", distinct, "run_ts", [])
-        return tagged.where(F.col("run_ts").isNotNull()) \
-            .withColumnRenamed("run_ts", "data_ingestao")
+    run_list = runs_array(distinct)
 
-    bc = layers.bronze_companies(loads(raw_companies), run_ts=None)
+    bc = layers.bronze_companies(into_loads(raw_companies, distinct), run_ts=None)
     _reject_on_violations(bc, "bronze.empresas")
-    reject_missing_ids(loads(raw_partners), "bronze.socios")
+    reject_missing_ids(into_loads(raw_partners, distinct), "bronze.socios")
 
     def bronze_companies() -> StageCount:
         return StageCount("bronze.empresas", raw_companies.count(),
-                          _append_all(wh, "bronze.empresas", bc))
+                          append_all(wh, "bronze.empresas", bc))
 
     def bronze_partners() -> StageCount:
-        bp = layers.bronze_partners(loads(raw_partners), run_ts=None)
+        bp = layers.bronze_partners(into_loads(raw_partners, distinct), run_ts=None)
         return StageCount("bronze.socios", raw_partners.count(),
-                          _append_all(wh, "bronze.socios", bp))
-
-    order = ("data_ingestao",) + FILE_ORDER
+                          append_all(wh, "bronze.socios", bp))
 
     def silver_companies() -> StageCount:
-        companies = dedup_keep_first(require_fields(wh.read("bronze.empresas"),
-                                                    COMPANY_REQUIRED), ("cnpj",), order)
-        sc = (_into_snapshots(companies, run_list, "data_processamento")
-              .withColumn("capital_social",
-                          F.coalesce("capital_social", F.lit(0).cast("decimal(18,2)")))
-              .withColumn("porte_descricao", decode_size("cod_porte"))
-              .select(*layers.SILVER_COMPANY_COLUMNS))
-        return _store_silver(wh, "silver.empresas", "bronze.empresas", sc, distinct)
+        rows = silver_company_snapshots(wh.read("bronze.empresas"), run_list)
+        return store_silver(wh, "silver.empresas", "bronze.empresas", rows, distinct)
 
     def silver_partners() -> StageCount:
-        partners = dedup_keep_first(layers.unmask_partners(wh.read("bronze.socios")),
-                                    ("cnpj", "documento_socio"), order)
-        sp = _into_snapshots(partners, run_list, "data_processamento") \
-            .select(*layers.SILVER_PARTNER_COLUMNS)
-        return _store_silver(wh, "silver.socios", "bronze.socios", sp, distinct)
+        rows = silver_partner_snapshots(wh.read("bronze.socios"), run_list)
+        return store_silver(wh, "silver.socios", "bronze.socios", rows, distinct)
 
     chains = ((bronze_companies, silver_companies), (bronze_partners, silver_partners))
     with ThreadPoolExecutor(len(chains)) as pool:
         filled = list(pool.map(lambda chain: [step() for step in chain], chains))
     counts = [count for layer in zip(*filled) for count in layer]
 
-    key = ["cnpj", "data_processamento"]
-    summary = (wh.read("silver.socios").groupBy(*key)
-               .agg(F.count(F.lit(1)).cast("int").alias("total_socios"),
-                    F.bool_or(is_foreign("pais")).alias("algum_estrangeiro")))
-    gold = (wh.read("silver.empresas").select(*key, "razao_social", "capital_social",
-                                              "cod_porte", "ano_mes")
-            .join(summary, key, "left")
-            .withColumn("total_socios", F.coalesce("total_socios", F.lit(0)))
-            .withColumn("flag_socio_estrangeiro", F.coalesce("algum_estrangeiro", F.lit(False)))
-            .withColumn("doc_alvo", is_target("cod_porte", "total_socios"))
-            .withColumnRenamed("data_processamento", "data_analise")
-            .select(*layers.GOLD_COLUMNS))
+    gold = gold_snapshots(wh.read("silver.empresas"), wh.read("silver.socios"))
     counts.append(StageCount("gold.empresas", wh.read("silver.empresas").count(),
-                             _append_all(wh, "gold.empresas", gold)))
+                             append_all(wh, "gold.empresas", gold)))
     return counts

@@ -181,23 +181,26 @@ def _column_definitions(name: str) -> str:
         for field in ddl_schema(LAYER_TABLES[name][0]))
 
 
-def create_layer_tables(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+def create_layer_tables(spark: SparkSession, root: str, prefix: str = "",
+                        bronze_root: str | None = None) -> list[str]:
     """Declare the three layer schemas and the partitioned tables over ``root``.
 
     The tables are external Parquet tables partitioned by ``ano_mes``; the jobs write
     to the same folders by path, so the catalog is a convenience for SQL users. Tables and
     columns carry comments, and a partner row inserted into bronze without its stamp gets
     the current time. Declaring tables again keeps them and their rows. ``prefix`` goes
-    before the schema names, so that one catalog can hold several warehouses.
+    before the schema names, so that one catalog can hold several warehouses. The bronze tables
+    may stand under a root of their own, ``bronze_root``.
     Call :func:`refresh_layer_tables` after a run to register new partitions.
     """
     created = []
     for layer in ("bronze", "silver", "gold"):
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer}")
     for name, (_ddl, _stamp, _key, comment) in LAYER_TABLES.items():
+        folder = table_path(bronze_root or root if name.startswith("bronze.") else root, name)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {prefix}{name} ({_column_definitions(name)}) USING parquet "
-            f"PARTITIONED BY (ano_mes) LOCATION '{table_path(root, name)}' "
+            f"PARTITIONED BY (ano_mes) LOCATION '{folder}' "
             f"COMMENT '{TABLE_COMMENTS.get(name, comment)}'"
         )
         created.append(name)

@@ -39,3 +39,16 @@ def test_cli_backfill_replay(small_dir, scratch):
     counts = {c["etapa"]: c["linhas_gravadas"] for c in
               json.loads(done.stdout.strip().splitlines()[-1])}
     assert counts["gold.empresas"] == counts["silver.empresas"] > 0
+
+
+def test_cli_prune(small_dir, scratch):
+    old, new = os.path.join(scratch, "wh"), os.path.join(scratch, "pruned")
+    for stamp in ("2025-12-01 00:00:00", "2025-12-31 00:00:00"):
+        done = cli("run", "--data", small_dir, "--warehouse", old, "--run-ts", stamp)
+        assert done.returncode == 0, done.stderr[-2000:]
+    done = cli("prune", "--warehouse", old, "--into", new)
+    assert done.returncode == 0, done.stderr[-2000:]
+    report = json.loads(done.stdout.strip().splitlines()[-1])
+    assert report["warehouse"] == new and report["bronze_warehouse"] == old
+    assert {(d["table"], d["snapshot"]) for d in report["dropped"]} == {
+        (name, "2025-12-01 00:00:00") for name in ("silver.empresas", "silver.socios", "gold.empresas")}

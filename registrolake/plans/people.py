@@ -33,28 +33,32 @@ def near_names(names: DataFrame, block: str, name: str) -> DataFrame:
 
     So few edits leave one of three pieces of the shorter name whole, and at most two places
     off in the longer one. Only names that share such a piece are compared, so a block of
-    many unlike names gives few pairs.
+    many unlike names gives few pairs. Spark does not foresee how many pieces a name gives, so
+    the join is told to shuffle them rather than to gather one side.
     """
     length = F.length(name)
+
+    def piece(length: Column, number: int, start: Column, size: Column) -> Column:
+        return F.xxhash64(length, F.lit(number), F.substring(name, start + 1, size))
+
     own, sought = [], []
     for number in range(MAX_EDITS + 1):
-        start, size = _piece(number, length)
-        own.append(F.struct(length.alias("length"), F.lit(number).alias("number"),
-                            F.substring(name, start + 1, size).alias("piece")))
+        own.append(piece(length, number, *_piece(number, length)))
         for shorter in range(MAX_EDITS + 1):
             start, size = _piece(number, length - shorter)
-            for shift in range(-MAX_EDITS, MAX_EDITS + 1):
+            # A piece with more edits before or after it than these places allow leaves another
+            # piece whole that has fewer.
+            after = MAX_EDITS - number
+            for shift in range(max(-number, shorter - after), min(number, shorter + after) + 1):
                 fits = (length >= shorter) & (start + shift >= 0) & (start + shift + size <= length)
-                sought.append(F.when(fits, F.struct(
-                    (length - shorter).alias("length"), F.lit(number).alias("number"),
-                    F.substring(name, start + shift + 1, size).alias("piece"))))
+                sought.append(F.when(fits, piece(length - shorter, number, start + shift, size)))
     filed = names.select(F.col(block).alias("block"), F.col(name).alias("a"),
                          F.explode(F.array(*own)).alias("piece"))
     asked = names.select(F.col(block).alias("block"), F.col(name).alias("b"), F.explode(
         F.array_distinct(F.array_compact(F.array(*sought)))).alias("piece"))
     # Of two names of one length, only the order a < b counts.
     once = (F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))
-    return (filed.join(asked, ["block", "piece"]).where((F.col("a") != F.col("b")) & once)
+    return (filed.join(asked.hint("merge"), ["block", "piece"]).where((F.col("a") != F.col("b")) & once)
             .select("block", "a", "b").distinct()
             .where(F.levenshtein("a", "b", MAX_EDITS) >= 0))
 
@@ -76,24 +80,27 @@ def same_person(silver_partners: DataFrame) -> DataFrame:
     row_id = F.concat_ws("/", "cnpj", "documento_socio")
     # Rows alike in digits, document and name are one node; those without a name stand alone.
     node = F.when(F.col("name") == "", row_id).otherwise(F.concat_ws("|", "digits", "full", "name"))
+    # The sides of the joins below grow with the partners, but look small to Spark, as it judges
+    # them by the compressed files they come from. So none may be gathered on the driver.
     rows = rows.withColumn("node", node).checkpoint()
     nodes = rows.where("name <> ''").select("node", "digits", "full", "name").distinct().checkpoint()
     names = nodes.select("digits", "name").distinct()
     several = names.groupBy("digits").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = near_names(names.join(several, "digits", "left_semi"), "digits", "name")
+    pairs = near_names(names.join(several.hint("merge"), "digits", "left_semi"), "digits", "name")
     alike = pairs.toDF("digits", "name", "other").union(
         names.select("digits", "name", F.col("name").alias("other")))
     others = nodes.select("digits", F.col("name").alias("other"), F.col("full").alias("other_full"),
                           F.col("node").alias("b"))
     agree = (F.col("full") == "") | (F.col("other_full") == "") | (F.col("full") == F.col("other_full"))
-    links = (alike.join(nodes, ["digits", "name"]).join(others, ["digits", "other"])
+    links = (alike.join(nodes.hint("merge"), ["digits", "name"])
+             .join(others.hint("merge"), ["digits", "other"])
              .where(agree).select(F.col("node").alias("a"), "b"))
     groups = connected_components(links).withColumnRenamed("node", "of")
-    placed = rows.join(groups, F.col("node") == F.col("of"), "left").select(
+    placed = rows.join(groups.hint("merge"), F.col("node") == F.col("of"), "left").select(
         "cnpj", "documento_socio", F.coalesce("component", "node").alias("person"))
     people = (placed.groupBy("person", "cnpj").agg(F.min(row_id).alias("first"))
               .groupBy("person").agg(F.min("first").alias("pessoa"), F.count(F.lit(1)).alias("empresas")))
-    return placed.join(people, "person").select("cnpj", "documento_socio", "pessoa", "empresas")
+    return placed.join(people.hint("merge"), "person").select("cnpj", "documento_socio", "pessoa", "empresas")
 
 
 def _triples(name: Column) -> Column:

@@ -107,6 +107,12 @@ def test_near_names(spark):
     assert {(r["block"], frozenset((r["a"], r["b"]))) for r in rows} == expected
 
 
+def test_near_names_gathers_no_side_of_its_join(spark):
+    names = spark.range(2).selectExpr("'p' AS digits", "concat('ANA', id) AS name")
+    plan = near_names(names, "digits", "name")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_medians_of_large_and_small_groups(spark):
     rng = random.Random(4)
     values = {g: [rng.choice([1, 5, rng.randrange(10**6)]) for _ in range(k)]

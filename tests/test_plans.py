@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from registrolake.operators.relational import attach_partners, dedup_keep_first, partner_summary
 from registrolake.plans import layers
-from registrolake.plans.warehouse import Warehouse, run_registry_job
+from registrolake.plans.warehouse import (
+    Warehouse, first_companies, first_partners, gold_snapshots, partner_history, run_registry_job,
+    silver_company_snapshots, silver_partner_snapshots,
+)
 from registrolake.sources.tables import read_table
 
 
@@ -96,3 +99,17 @@ def test_hot_company_is_split_in_the_join(spark):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_rows_are_copied_into_snapshots_without_a_shuffle(spark, small_dir):
+    loaded, later = "2026-01-01 00:00:00", "2026-02-01 00:00:00"
+    run = layers.registry_run(read_table(spark, small_dir, "empresas_brutas"),
+                              read_table(spark, small_dir, "socios_brutos"), loaded)
+    companies, partners = first_companies(run["bronze.empresas"]), first_partners(run["bronze.socios"])
+    stamps = [loaded, later]
+    gold = gold_snapshots(partner_history(companies, partners), stamps)
+    for df in (silver_company_snapshots(companies, stamps), silver_partner_snapshots(partners, stamps), gold):
+        assert "Exchange" not in plan_text(df) and "Sort" not in plan_text(df)
+    first = gold.where(f"data_analise = timestamp_ntz'{loaded}'")
+    assert first.exceptAll(run["gold.empresas"]).isEmpty() and first.count() == run["gold.empresas"].count()
+    assert gold.count() == 2 * first.count()

@@ -3,15 +3,20 @@ the registered companies behind partner companies without a tax id."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrolake.functions.text import printable_ascii
 from registrolake.operators.graph import connected_components
-from registrolake.session import checkpoint_root
+from registrolake.session import checkpoint_root, stored_copy
 
-# Least likeness of a partner company's name to that of a registered one, in tenths.
-MIN_TENTHS = 7
+# Likeness of a partner company's name to that of a registered one, in tenths: each is sought
+# for the names without a match at the one before, and the last is the least that counts.
+TENTHS = (10, 8, 7)
+# Tasks over which names that share a substring are spread.
+SPREAD = 16
 # Single-character edits that may turn one spelling of a name into another.
 MAX_EDITS = 2
 
@@ -110,41 +115,77 @@ def _triples(name: Column) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.substring(name, i, 3)))
 
 
+def _marks(triples: Column, half: int) -> Column:
+    """64 bits that tell most sets of substrings apart: every substring sets one bit of one half."""
+    def add(bits: Column, triple: Column) -> Column:
+        place = F.hash(triple).bitwiseAND(127)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63))
+        return F.when(F.floor(place / 64) == half, bits.bitwiseOR(bit)).otherwise(bits)
+
+    return F.aggregate(triples, F.lit(0).cast("bigint"), add)
+
+
+def _alike_pairs(asked: DataFrame, known: DataFrame, tenths: int) -> DataFrame:
+    """Names of both sides whose likeness is at least ``tenths``: (``name``, ``id``, ``likeness``).
+
+    Such names share one of the few rarest substrings of each. Their marks differ in no more bits
+    than the names in substrings, so nearly all other pairs end inside the join and are never stored.
+    """
+    def by_rarest(side: DataFrame, key: str, parts: Column) -> DataFrame:
+        size = F.size("all")
+        rarest = F.slice("all", F.lit(1), size - F.ceil(size * tenths / 10).cast("int") + 1)
+        return (side.select(key, size.alias("size"), "low", "high", parts.alias("part"), rarest.alias("rarest"))
+                .select(key, "size", "low", "high", "part", F.explode("rarest").alias("triple")))
+
+    # Names with a frequent substring are spread over several tasks.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    a = by_rarest(asked, "name", parts).alias("a")
+    k = by_rarest(known, "id", F.pmod(F.hash("id"), F.lit(SPREAD))).alias("k")
+    apart = F.bit_count(F.col("a.low").bitwiseXOR(F.col("k.low"))) \
+        + F.bit_count(F.col("a.high").bitwiseXOR(F.col("k.high")))
+    near = apart * (10 + tenths) <= (F.col("a.size") + F.col("k.size")) * (10 - tenths)
+    pairs = (k.join(a.hint("shuffle_hash"), (F.col("a.triple") == F.col("k.triple"))
+                    & (F.col("a.part") == F.col("k.part")) & near)
+             .select("name", "id").distinct())
+    both = F.size(F.array_intersect("all", "all_known"))
+    either = F.size("all") + F.size("all_known") - F.col("both")
+    return (pairs.join(asked.select("name", "all"), "name")
+            .join(known.select("id", F.col("all").alias("all_known")), "id")
+            .withColumn("both", both).where(F.col("both") * 10 >= either * tenths)
+            .select("name", "id", (F.col("both") / either).alias("likeness")))
+
+
 def most_alike(asked: DataFrame, known: DataFrame) -> DataFrame:
     """For every ``name`` in ``asked`` the most alike ``name`` in ``known``: (``name``, ``id``,
     ``likeness``), the smallest ``id`` of equals; names without a match are left out.
 
-    Likeness is the share of three-character substrings that both have. Names that are alike
-    enough share one of the few rarest substrings of each, so only those are joined. Names are
-    printable ASCII, so there are at most 95 ** 3 substrings, and their counts are broadcast.
+    Likeness is the share of three-character substrings that both have. Close matches are sought
+    first, and only names without one are compared more widely, so a name that is like very many
+    others gives few pairs. Names are printable ASCII, so there are at most 95 ** 3 substrings, and
+    their counts are broadcast. No ``id`` has two names.
     """
-    checkpoint_root(asked.sparkSession)
-    sides = [df.select("name", *extra, _triples(F.col("name")).alias("all")).where("size(all) > 0")
-             for df, extra in ((asked.select("name").distinct(), ()),
-                               (known.groupBy("name").agg(F.min("id").alias("id")), ("id",)))]
-    counts = (sides[1].select(F.explode("all").alias("triple")).groupBy("triple")
-              .agg(F.count(F.lit(1)).alias("n")).checkpoint())
-
-    def rarest(side: DataFrame) -> DataFrame:
-        ranked = (side.select("name", F.explode("all").alias("triple"))
-                  .join(F.broadcast(counts), "triple", "left").groupBy("name")
+    sides = [stored_copy(df.withColumn("all", _triples(F.col("name"))).where("size(all) > 0"), "triples")
+             for df in (asked.select("name").distinct(), known.groupBy("name").agg(F.min("id").alias("id")))]
+    counts = stored_copy(sides[1].select(F.explode("all").alias("triple")).groupBy("triple")
+                         .agg(F.count(F.lit(1)).alias("n")), "counts")
+
+    def rarest_first(side: DataFrame, key: str) -> DataFrame:
+        ranked = (side.select(key, F.explode("all").alias("triple"))
+                  .join(F.broadcast(counts), "triple", "left").groupBy(key)
                   .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(0)), "triple")))
-                       .alias("order")))
-        size = F.size("order")
-        needed = F.ceil(size * MIN_TENTHS / 10).cast("int")
-        return ranked.select("name", F.explode(F.slice("order.triple", F.lit(1), size - needed + 1))
-                             .alias("triple"))
-
-    pairs = (rarest(sides[0]).join(rarest(sides[1]).withColumnRenamed("name", "other"), "triple")
-             .select("name", "other").distinct())
-    both = F.size(F.array_intersect("all", "all_other"))
-    either = F.size("all") + F.size("all_other") - F.col("both")
-    return (pairs.join(sides[0], "name")
-            .join(sides[1].toDF("other", "id", "all_other"), "other")
-            .withColumn("both", both).where(F.col("both") * 10 >= either * MIN_TENTHS)
-            .withColumn("likeness", F.col("both") / either)
-            .groupBy("name").agg(F.min(F.struct((-F.col("likeness")).alias("unlike"), "id")).alias("best"))
-            .select("name", F.col("best.id").alias("id"), (-F.col("best.unlike")).alias("likeness")))
+                       .alias("order")).select(key, F.col("order.triple").alias("all")))
+        return stored_copy(ranked.withColumns({"low": _marks(F.col("all"), 0),
+                                               "high": _marks(F.col("all"), 1)}), "rarest")
+
+    left, companies = rarest_first(sides[0], "name"), rarest_first(sides[1], "id")
+    found = []
+    for tenths in TENTHS:
+        best = F.min(F.struct((-F.col("likeness")).alias("unlike"), "id")).alias("best")
+        found.append(stored_copy(
+            _alike_pairs(left, companies, tenths).groupBy("name").agg(best)
+            .select("name", F.col("best.id").alias("id"), (-F.col("best.unlike")).alias("likeness")), "alike"))
+        left = left.join(found[-1], "name", "left_anti")
+    return reduce(DataFrame.unionByName, found)
 
 
 def match_partner_companies(bronze_partners: DataFrame, silver_companies: DataFrame) -> DataFrame:
